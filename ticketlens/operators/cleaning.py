@@ -15,6 +15,8 @@ the input rows. All three are narrow transformations: no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,17 +85,18 @@ def type_violations(raw: DataFrame) -> DataFrame:
     return raw.filter(is_kept()).select(*[_typed_column(f.source, f.name) for f in VIOLATION_FIELDS])
 
 
-def clean_violations(raw: DataFrame) -> DataFrame:
+def clean_violations(raw: DataFrame, date_parser: Callable[[Column], Column] = parse_issue_date) -> DataFrame:
     """Raw text rows to the 16-column clean table that every report counts.
 
     The issue date is the M/d/yyyy date at the start of the text, at midnight
     in the session time zone; day, month and calendar year come from it and
-    are null with it. A missing description becomes ``NA``.
+    are null with it. A missing description becomes ``NA``. ``date_parser``
+    reads another date layout (the JSON feed's).
     """
     kept = [f for f in VIOLATION_FIELDS if f.kept and f.name != "issueDate"]
     parsed = raw.filter(is_kept()).select(
         *[_typed_column(f.source, f.name) for f in kept],
-        parse_issue_date(F.col("issue_date")).alias("issueDate"),
+        date_parser(F.col("issue_date")).alias("issueDate"),
     )
     parts = date_parts("issueDate")
     return parsed.select(

@@ -35,7 +35,7 @@ from ticketlens.operators.counting import (
     sort_by_count_desc,
     sort_by_year_desc,
 )
-from ticketlens.operators.joins import DEFAULT_BROADCAST_ROWS, row_count_at_most
+from ticketlens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, row_count_at_most
 from ticketlens.sinks.json import write_sorted_json
 from ticketlens.schemas import REPORT_ROWS_SCHEMA
 
@@ -164,35 +164,72 @@ def dimension_counts(clean: DataFrame) -> DataFrame:
     return exploded.groupBy("issueYear", "dimension", "key").agg(F.count(F.lit(1)).alias("count"))
 
 
-def _dimension(dc: DataFrame, dimension: str, year: int | None) -> DataFrame:
+_LOOKUP_KEYS = {"plate_types": ("plateType", "description"), "states": ("code", "state"), "codes": ("code", "definition")}
+
+# Per lookup dimension: the clean column counted, the lookup, the name of the
+# all-years report and the prefix of the per-year reports.
+_LABELLED = (
+    ("plateType", "plate_types", "violation_by_plate_type_all", "violation_by_plate_type_fy"),
+    ("registrationState", "states", "violation_count_by_registration_state", "violation_count_by_registration_state_fy"),
+    ("violationCode", "codes", "violation_count_by_violation_definition", "violation_count_by_violation_definition_fy"),
+)
+
+
+def _labelled_rows(dc, dimension, lookup, lookup_name, all_name, year_prefix, years, small):
     rows = dc.filter(F.col("dimension") == dimension)
-    if year is not None:
-        rows = rows.filter(F.col("issueYear") == year)
-    return rows
-
-
-def report_from_counts(
-    report: Report, dc: DataFrame, lookups: dict[str, DataFrame], small: dict[str, bool] | None = None
-) -> tuple[DataFrame, list[Column]]:
-    """One report computed from dimension counts, with its sort order."""
-    small = small or {}
-    if report.dimension == "issueYear":
-        rows = filter_year_range(_dimension(dc, "violationCode", None))
-        out = rows.groupBy("issueYear").agg(F.sum("count").cast("long").alias("count"))
-        return out, [F.desc_nulls_last("issueYear")]
-    rows = _dimension(dc, report.dimension, report.year)
-    key = F.col("key").cast("int") if report.dimension == "violationCode" else F.col("key")
-    counts = rows.groupBy(key.alias("_key")).agg(F.sum("count").cast("long").alias("count"))
-    if report.lookup is None:
-        out = counts.select(F.col("_key").alias(report.key), "count")
-    else:
-        lookup_key, label = {"plate_types": ("plateType", "description"), "states": ("code", "state"), "codes": ("code", "definition")}[report.lookup]
-        out = label_counts(counts, "_key", lookups[report.lookup], lookup_key, label, report.key, small_lookup=small.get(report.lookup))
-    return out, [F.desc("count"), F.asc_nulls_last(report.key)]
+    key = F.col("key").cast("int") if dimension == "violationCode" else F.col("key")
+    rows = rows.select("issueYear", key.alias("_key"), "count")
+    lookup_key, label = _LOOKUP_KEYS[lookup_name]
+    lk = bounded_broadcast(lookup.select(F.col(lookup_key).alias("_lk"), F.col(label).alias("_label")), small=small)
+    joined = rows.join(lk, rows["_key"] == lk["_lk"], "inner")
+    wanted = sorted(set(years))
+    # One aggregation yields the all-years sums and the per-year sums.
+    sums = joined.groupingSets([["_label"], ["issueYear", "_label"]], "issueYear", "_label").agg(
+        F.grouping("issueYear").alias("_all"), F.sum("count").cast("long").alias("count")
+    )
+    sums = sums.filter((F.col("_all") == 1) | F.col("issueYear").isin(wanted))
+    name = F.when(F.col("_all") == 1, F.lit(all_name)).otherwise(F.concat(F.lit(year_prefix), F.col("issueYear").cast("string")))
+    return sums.select(name.alias("report"), F.col("_label").alias("key"), "count")
+
+
+def report_rows(
+    clean: DataFrame, plate_types: DataFrame, states: DataFrame, codes: DataFrame, years=REPORT_YEARS
+) -> DataFrame:
+    """All reports as one lazy table ``(report, key, count)``, without writing files.
+
+    ``report`` is the output name without ``.json`` and ``key`` the report's
+    key as text. The violations are aggregated once into dimension counts;
+    five small branches over that table produce the 23 reports.
+    """
+    lookups = {"plate_types": plate_types, "states": states, "codes": codes}
+    small = {k: row_count_at_most(v, DEFAULT_BROADCAST_ROWS) for k, v in lookups.items()}
+    dc = dimension_counts(clean)
+    parts = [
+        _labelled_rows(dc, dim, lookups[lk], lk, all_name, prefix, years, small[lk])
+        for dim, lk, all_name, prefix in _LABELLED
+    ]
+    codes_rows = dc.filter(F.col("dimension") == "violationCode")
+    parts.append(
+        codes_rows.groupBy("key").agg(F.sum("count").cast("long").alias("count"))
+        .select(F.lit("violation_count_by_violation_code").alias("report"), "key", "count")
+    )
+    first, last = min(years), max(years)
+    parts.append(
+        filter_year_range(codes_rows, first, last)
+        .groupBy("issueYear").agg(F.sum("count").cast("long").alias("count"))
+        .select(F.lit("violation_count_by_year").alias("report"), F.col("issueYear").cast("string").alias("key"), "count")
+    )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+_KEY_TYPES = {"issueYear": "int", "violationCode": "int"}
 
 
 def save_shared(df: DataFrame) -> DataFrame:
-    """Materialise a small intermediate once for many reports.
+    """Materialise a small intermediate once for many jobs.
 
     With a checkpoint folder set on the cluster, the rows are written there and
     lineage is cut, so a lost executor does not send later jobs back to the
@@ -201,7 +238,7 @@ def save_shared(df: DataFrame) -> DataFrame:
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir():
         return df.checkpoint(eager=True)
-    log.warning("no checkpoint folder set; caching shared counts instead")
+    log.warning("no checkpoint folder set; caching a shared intermediate instead")
     return df.persist()
 
 
@@ -218,17 +255,22 @@ def write_report_suite(
 ) -> list[str]:
     """Write all reports under ``destination`` as ``<name>.json``; returns their paths.
 
-    The violations are counted once (see :func:`dimension_counts`); each report
-    is written sorted in at most ``partitions`` files. Reports are independent
-    small jobs and are submitted concurrently.
+    The violations are scanned and counted once; the resulting report rows
+    (a few thousand at most) are saved, and each report is a filter of them,
+    written sorted in at most ``partitions`` files. Reports are independent
+    small jobs and are submitted concurrently. A report without rows is
+    written empty.
     """
-    lookups = {"plate_types": plate_types, "states": states, "codes": codes}
-    small = {k: row_count_at_most(v, DEFAULT_BROADCAST_ROWS) for k, v in lookups.items()}
-    dc = save_shared(dimension_counts(clean))
+    rows = save_shared(report_rows(clean, plate_types, states, codes, years))
     base = destination.rstrip("/")
     jobs = []
     for report in report_catalog(years):
-        df, order = report_from_counts(report, dc, lookups, small)
+        key = F.col("key").cast(_KEY_TYPES.get(report.key, "string")).alias(report.key)
+        df = rows.filter(F.col("report") == report.name).select(key, "count")
+        if report.dimension == "issueYear":
+            order = [F.desc_nulls_last("issueYear")]
+        else:
+            order = [F.desc("count"), F.asc_nulls_last(report.key)]
         jobs.append((f"{base}/{report.name}.json", df, order))
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -236,8 +278,8 @@ def write_report_suite(
             for f in futures:
                 f.result()
     finally:
-        if dc.is_cached:
-            dc.unpersist()
+        if rows.is_cached:
+            rows.unpersist()
     return [path for path, _, _ in jobs]
 
 
@@ -256,3 +298,4 @@ def read_report_suite(spark: SparkSession, destination: str) -> DataFrame:
     key = F.coalesce(*[F.col(c).cast("string") for c in _KEY_COLUMNS])
     out = df.select(name.alias("report"), key.alias("key"), F.col("count"))
     return out.select(*[F.col(f.name).cast(f.dataType) for f in REPORT_ROWS_SCHEMA.fields])
+
