@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketlens.operators import cleaning
 from ticketlens.operators.counting import filter_by_years as _filter_by_years
-from ticketlens.plans import reports
+from ticketlens.plans import reports, sql_text
 from ticketlens.sources import tables
 
 
@@ -83,3 +83,61 @@ def report_year_month(spark: SparkSession, folder: str) -> DataFrame:
 def filter_by_years(spark: SparkSession, folder: str, years=(2019, 2017, 2015)) -> DataFrame:
     """Clean violations of the listed calendar years, newest year first."""
     return _filter_by_years(_clean(spark, folder), years)
+
+
+# DuckDB SQL stating what each job returns, over the stored tables (see sql_text).
+REJECTED_VIOLATIONS_SQL = f"""
+SELECT * FROM (
+  SELECT nullif(summons_number, '') AS summons_number, nullif(violation_code, '') AS violation_code,
+         nullif(vehicle_year, '') AS vehicle_year, nullif(source_file, '') AS source_file,
+         CASE WHEN nullif(summons_number, '') IS NULL THEN 'null_summons'
+              WHEN {sql_text.whole_number_sql('summons_number', 'long')} IS NULL THEN 'bad_summons'
+              WHEN {sql_text.unreadable_sql('violation_code', 'int')} THEN 'bad_violation_code'
+              WHEN {sql_text.unreadable_sql('vehicle_year', 'int')} THEN 'bad_vehicle_year' END AS reason
+  FROM violation_rows) WHERE reason IS NOT NULL
+"""
+
+VIOLATIONS_BY_PLATE_TYPE_SQL = sql_text.with_clean("""
+SELECT p.description AS plateType, count(*) AS count FROM clean c JOIN plate_codes p ON c.plateType = p.plate_type
+GROUP BY p.description ORDER BY count DESC, plateType ASC NULLS LAST""")
+
+VIOLATIONS_BY_STATE_SQL = sql_text.with_clean("""
+SELECT s.state, count(*) AS count FROM clean c JOIN state_codes s ON c.registrationState = s.code
+GROUP BY s.state ORDER BY count DESC, state ASC NULLS LAST""")
+
+VIOLATIONS_BY_YEAR_SQL = sql_text.with_clean("""
+SELECT issueYear, count(*) AS count FROM clean WHERE issueYear BETWEEN 2014 AND 2019
+GROUP BY issueYear ORDER BY issueYear DESC""")
+
+VIOLATIONS_BY_CODE_SQL = sql_text.with_clean("""
+SELECT violationCode, count(*) AS count FROM clean GROUP BY violationCode
+ORDER BY count DESC, violationCode ASC NULLS LAST""")
+
+VIOLATIONS_BY_DEFINITION_SQL = sql_text.with_clean("""
+SELECT d.definition, count(*) AS count FROM clean c JOIN codes d ON c.violationCode = d.code
+GROUP BY d.definition ORDER BY count DESC, definition ASC NULLS LAST""")
+
+VIOLATIONS_BY_PLATE_TYPE_PER_YEAR_SQL = sql_text.with_clean("""
+SELECT c.issueYear, p.description AS plateType, count(*) AS count FROM clean c
+JOIN plate_codes p ON c.plateType = p.plate_type WHERE c.issueYear BETWEEN 2014 AND 2019
+GROUP BY c.issueYear, p.description ORDER BY issueYear DESC, count DESC, plateType ASC NULLS LAST""")
+
+VIOLATIONS_BY_STATE_PER_YEAR_SQL = sql_text.with_clean("""
+SELECT c.issueYear, s.state, count(*) AS count FROM clean c
+JOIN state_codes s ON c.registrationState = s.code WHERE c.issueYear BETWEEN 2014 AND 2019
+GROUP BY c.issueYear, s.state ORDER BY issueYear DESC, count DESC, state ASC NULLS LAST""")
+
+VIOLATIONS_BY_DEFINITION_PER_YEAR_SQL = sql_text.with_clean("""
+SELECT c.issueYear, d.definition, count(*) AS count FROM clean c
+JOIN codes d ON c.violationCode = d.code WHERE c.issueYear BETWEEN 2014 AND 2019
+GROUP BY c.issueYear, d.definition ORDER BY issueYear DESC, count DESC, definition ASC NULLS LAST""")
+
+VIOLATIONS_BY_CODE_PER_YEAR_SQL = sql_text.with_clean("""
+SELECT issueYear, violationCode, count(*) AS count FROM clean WHERE issueYear BETWEEN 2014 AND 2019
+GROUP BY issueYear, violationCode ORDER BY issueYear DESC, count DESC, violationCode ASC NULLS LAST""")
+
+VIOLATIONS_BY_YEAR_MONTH_SQL = sql_text.with_clean("""
+SELECT issueYear, issueMonth, count(*) AS count FROM clean GROUP BY issueYear, issueMonth""")
+
+VIOLATIONS_OF_2019_2017_2015_SQL = sql_text.with_clean("""
+SELECT * FROM clean WHERE issueYear IN (2019, 2017, 2015) ORDER BY issueYear DESC""")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ticketlens.functions.parsing import parse_feed_issue_date, whole_number
 from ticketlens.operators.cleaning import clean_violations
 from ticketlens.operators.counting import count_by, count_by_lookup
-from ticketlens.plans import reports
+from ticketlens.plans import reports, sql_text
 from ticketlens.schemas import RAW_NAMES
 from ticketlens.sources import tables
 from ticketlens.sources.json import flatten_feed_payloads, read_feed_payloads
@@ -131,3 +131,50 @@ def report_suite_from_feed(spark: SparkSession, folder: str) -> DataFrame:
         tables.read_states(spark, folder),
         tables.read_violation_codes(spark, folder),
     )
+
+
+def _feed_fields_sql() -> str:
+    from ticketlens.schemas import FEED_FIELDS
+
+    return ", ".join(f"t ->> '{n}' AS {n}" for n in FEED_FIELDS)
+
+
+# DuckDB SQL stating what the feed jobs return, over the stored tables.
+FEED_TICKETS_SQL = (
+    "SELECT payload_id, fiscal_year, " + _feed_fields_sql()
+    + " FROM feed_payloads, unnest(CAST(payload AS JSON[])) AS u(t)"
+)
+
+
+def with_feed(body: str) -> str:
+    """``body`` with ``clean``, ``codes`` and ``feed`` defined."""
+    return f"WITH clean AS ({sql_text.CLEAN_VIOLATIONS_SQL}), codes AS ({sql_text.VIOLATION_CODES_SQL}), feed AS ({FEED_TICKETS_SQL}) {body}"
+
+
+FEED_BY_STATE_SQL = with_feed("""
+SELECT f.fiscal_year, s.state, count(*) AS count FROM feed f JOIN state_codes s ON f.registration_state = s.code
+GROUP BY f.fiscal_year, s.state""")
+
+FEED_BY_PLATE_TYPE_SQL = with_feed("""
+SELECT f.fiscal_year, p.description AS plateType, count(*) AS count FROM feed f JOIN plate_codes p ON f.plate_type = p.plate_type
+GROUP BY f.fiscal_year, p.description""")
+
+FEED_BY_DEFINITION_SQL = with_feed(f"""
+SELECT f.fiscal_year, d.definition, count(*) AS count FROM feed f
+JOIN codes d ON {sql_text.whole_number_sql('f.violation_code', 'int')} = d.code
+GROUP BY f.fiscal_year, d.definition""")
+
+FEED_BY_CODE_SQL = with_feed(f"""
+SELECT fiscal_year, {sql_text.whole_number_sql('violation_code', 'int')} AS violationCode, count(*) AS count
+FROM feed GROUP BY ALL""")
+
+SUMMONS_RECONCILIATION_SQL = with_feed(f"""
+, n AS (
+  SELECT coalesce(c.n, f.n) AS n, c.n IS NOT NULL AS in_csv, f.n IS NOT NULL AS in_feed
+  FROM (SELECT DISTINCT summonsNumber AS n FROM clean) c
+  FULL OUTER JOIN (SELECT DISTINCT {sql_text.whole_number_sql('summons_number', 'long')} AS n FROM feed) f
+  ON c.n = f.n WHERE coalesce(c.n, f.n) IS NOT NULL)
+SELECT s.status, CAST(coalesce(count(n.n), 0) AS BIGINT) AS tickets
+FROM (VALUES ('both'), ('csv_only'), ('feed_only')) s(status)
+LEFT JOIN n ON s.status = CASE WHEN in_csv AND in_feed THEN 'both' WHEN in_csv THEN 'csv_only' ELSE 'feed_only' END
+GROUP BY s.status ORDER BY s.status""").replace(") , n AS (", "), n AS (")

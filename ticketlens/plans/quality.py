@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ticketlens.operators.cleaning import clean_violations
 from ticketlens.operators.counting import count_by
 from ticketlens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, row_count_at_most
+from ticketlens.plans import sql_text
 from ticketlens.plans.reports import save_shared
 from ticketlens.schemas import CLEAN_VIOLATION_SCHEMA
 from ticketlens.sources import tables
@@ -115,3 +116,23 @@ def approx_plates_per_state(clean: DataFrame, states: DataFrame) -> DataFrame:
 
 def approx_distinct_plates_per_state(spark: SparkSession, folder: str) -> DataFrame:
     return approx_plates_per_state(_clean(spark, folder), tables.read_states(spark, folder))
+
+
+# DuckDB SQL stating what the exact data-quality jobs return, over the stored tables.
+TOP_20_PLATES_SQL = sql_text.with_clean("""
+SELECT plateId, count(*) AS count, CAST(row_number() OVER (ORDER BY count(*) DESC, plateId ASC) AS INTEGER) AS rank
+FROM clean WHERE plateId IS NOT NULL GROUP BY plateId ORDER BY count DESC, plateId ASC LIMIT 20""")
+
+UNMATCHED_LOOKUP_KEYS_SQL = sql_text.with_clean("""
+SELECT 'plate_type' AS lookup, plateType AS key, count(*) AS count FROM clean c
+WHERE NOT EXISTS (SELECT 1 FROM plate_codes p WHERE p.plate_type = c.plateType) GROUP BY plateType
+UNION ALL
+SELECT 'state', registrationState, count(*) FROM clean c
+WHERE NOT EXISTS (SELECT 1 FROM state_codes s WHERE s.code = c.registrationState) GROUP BY registrationState
+UNION ALL
+SELECT 'violation_code', CAST(violationCode AS VARCHAR), count(*) FROM clean c
+WHERE NOT EXISTS (SELECT 1 FROM codes d WHERE d.code = c.violationCode) GROUP BY violationCode""")
+
+DUPLICATE_SUMMONSES_SQL = sql_text.with_clean("""
+SELECT summonsNumber, CAST(sum(n) AS BIGINT) AS count, count(*) AS versions
+FROM (SELECT *, count(*) AS n FROM clean GROUP BY ALL) GROUP BY summonsNumber HAVING sum(n) >= 2""")

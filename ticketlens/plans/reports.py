@@ -192,18 +192,12 @@ def _labelled_rows(dc, dimension, lookup, lookup_name, all_name, year_prefix, ye
     return sums.select(name.alias("report"), F.col("_label").alias("key"), "count")
 
 
-def report_rows(
-    clean: DataFrame, plate_types: DataFrame, states: DataFrame, codes: DataFrame, years=REPORT_YEARS
+def report_rows_from_counts(
+    dc: DataFrame, plate_types: DataFrame, states: DataFrame, codes: DataFrame, years=REPORT_YEARS
 ) -> DataFrame:
-    """All reports as one lazy table ``(report, key, count)``, without writing files.
-
-    ``report`` is the output name without ``.json`` and ``key`` the report's
-    key as text. The violations are aggregated once into dimension counts;
-    five small branches over that table produce the 23 reports.
-    """
+    """All reports as ``(report, key, count)`` from dimension counts (see :func:`dimension_counts`)."""
     lookups = {"plate_types": plate_types, "states": states, "codes": codes}
     small = {k: row_count_at_most(v, DEFAULT_BROADCAST_ROWS) for k, v in lookups.items()}
-    dc = dimension_counts(clean)
     parts = [
         _labelled_rows(dc, dim, lookups[lk], lk, all_name, prefix, years, small[lk])
         for dim, lk, all_name, prefix in _LABELLED
@@ -225,6 +219,18 @@ def report_rows(
     return out
 
 
+def report_rows(
+    clean: DataFrame, plate_types: DataFrame, states: DataFrame, codes: DataFrame, years=REPORT_YEARS
+) -> DataFrame:
+    """All reports as one lazy table ``(report, key, count)``, without writing files.
+
+    ``report`` is the output name without ``.json`` and ``key`` the report's
+    key as text. The violations are aggregated once into dimension counts;
+    five small branches over that table produce the 23 reports.
+    """
+    return report_rows_from_counts(dimension_counts(clean), plate_types, states, codes, years)
+
+
 _KEY_TYPES = {"issueYear": "int", "violationCode": "int"}
 
 
@@ -242,26 +248,20 @@ def save_shared(df: DataFrame) -> DataFrame:
     return df.persist()
 
 
-def write_report_suite(
-    clean: DataFrame,
-    plate_types: DataFrame,
-    states: DataFrame,
-    codes: DataFrame,
+def write_report_rows(
+    rows: DataFrame,
     destination: str = ".",
     partitions: int = 1,
     overwrite: bool = False,
     parallelism: int = 8,
     years=REPORT_YEARS,
 ) -> list[str]:
-    """Write all reports under ``destination`` as ``<name>.json``; returns their paths.
+    """Write saved report rows ``(report, key, count)`` as one sorted JSON output per report.
 
-    The violations are scanned and counted once; the resulting report rows
-    (a few thousand at most) are saved, and each report is a filter of them,
-    written sorted in at most ``partitions`` files. Reports are independent
-    small jobs and are submitted concurrently. A report without rows is
-    written empty.
+    Each report is a filter of ``rows``, written sorted in at most
+    ``partitions`` files; a report without rows is written empty. Reports are
+    independent small jobs and are submitted concurrently.
     """
-    rows = save_shared(report_rows(clean, plate_types, states, codes, years))
     base = destination.rstrip("/")
     jobs = []
     for report in report_catalog(years):
@@ -272,15 +272,36 @@ def write_report_suite(
         else:
             order = [F.desc("count"), F.asc_nulls_last(report.key)]
         jobs.append((f"{base}/{report.name}.json", df, order))
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [pool.submit(write_sorted_json, df, path, order, partitions, overwrite) for path, df, order in jobs]
+        for f in futures:
+            f.result()
+    return [path for path, _, _ in jobs]
+
+
+def write_report_suite(
+    clean: DataFrame,
+    plate_types: DataFrame,
+    states: DataFrame,
+    codes: DataFrame,
+    destination: str = ".",
+    partitions: int = 1,
+    overwrite: bool = False,
+    parallelism: int = 8,
+    years=REPORT_YEARS,
+) -> list[str]:
+    """Write all reports under ``destination`` as ``<name>.json``; returns their paths.
+
+    The violations are scanned and counted once; the resulting report rows
+    (their number depends on the distinct keys, not on the violations) are
+    saved once, so the 23 writes never go back to the violations.
+    """
+    rows = save_shared(report_rows(clean, plate_types, states, codes, years))
     try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            futures = [pool.submit(write_sorted_json, df, path, order, partitions, overwrite) for path, df, order in jobs]
-            for f in futures:
-                f.result()
+        return write_report_rows(rows, destination, partitions, overwrite, parallelism, years)
     finally:
         if rows.is_cached:
             rows.unpersist()
-    return [path for path, _, _ in jobs]
 
 
 _KEY_COLUMNS = ("plateType", "state", "issueYear", "violationCode", "definition")
@@ -299,3 +320,31 @@ def read_report_suite(spark: SparkSession, destination: str) -> DataFrame:
     out = df.select(name.alias("report"), key.alias("key"), F.col("count"))
     return out.select(*[F.col(f.name).cast(f.dataType) for f in REPORT_ROWS_SCHEMA.fields])
 
+
+
+def _suite_sql() -> str:
+    from ticketlens.plans.sql_text import with_clean
+
+    years = ", ".join(str(y) for y in sorted(REPORT_YEARS))
+    lookups = (
+        ("plate_codes p ON c.plateType = p.plate_type", "p.description", "violation_by_plate_type"),
+        ("state_codes s ON c.registrationState = s.code", "s.state", "violation_count_by_registration_state"),
+        ("codes d ON c.violationCode = d.code", "d.definition", "violation_count_by_violation_definition"),
+    )
+    parts = []
+    for join, label, name in lookups:
+        all_name = name + ("_all" if name == "violation_by_plate_type" else "")
+        parts.append(f"SELECT '{all_name}' AS report, {label} AS key, count(*) AS count FROM clean c JOIN {join} GROUP BY {label}")
+        parts.append(
+            f"SELECT '{name}_fy' || CAST(c.issueYear AS VARCHAR), {label}, count(*) FROM clean c JOIN {join}"
+            f" WHERE c.issueYear IN ({years}) GROUP BY c.issueYear, {label}"
+        )
+    parts.append("SELECT 'violation_count_by_violation_code', CAST(violationCode AS VARCHAR), count(*) FROM clean GROUP BY violationCode")
+    parts.append(
+        f"SELECT 'violation_count_by_year', CAST(issueYear AS VARCHAR), count(*) FROM clean WHERE issueYear IN ({years}) GROUP BY issueYear"
+    )
+    return with_clean(" UNION ALL ".join(parts))
+
+
+# DuckDB SQL for all report rows as (report, key, count), over the stored tables.
+REPORT_SUITE_SQL = _suite_sql()
