@@ -164,59 +164,68 @@ def dimension_counts(clean: DataFrame) -> DataFrame:
     return exploded.groupBy("issueYear", "dimension", "key").agg(F.count(F.lit(1)).alias("count"))
 
 
-_LOOKUP_KEYS = {"plate_types": ("plateType", "description"), "states": ("code", "state"), "codes": ("code", "definition")}
-
-# Per lookup dimension: the clean column counted, the lookup, the name of the
-# all-years report and the prefix of the per-year reports.
-_LABELLED = (
-    ("plateType", "plate_types", "violation_by_plate_type_all", "violation_by_plate_type_fy"),
-    ("registrationState", "states", "violation_count_by_registration_state", "violation_count_by_registration_state_fy"),
-    ("violationCode", "codes", "violation_count_by_violation_definition", "violation_count_by_violation_definition_fy"),
-)
-
-
-def _labelled_rows(dc, dimension, lookup, lookup_name, all_name, year_prefix, years, small):
-    rows = dc.filter(F.col("dimension") == dimension)
-    key = F.col("key").cast("int") if dimension == "violationCode" else F.col("key")
-    rows = rows.select("issueYear", key.alias("_key"), "count")
-    lookup_key, label = _LOOKUP_KEYS[lookup_name]
-    lk = bounded_broadcast(lookup.select(F.col(lookup_key).alias("_lk"), F.col(label).alias("_label")), small=small)
-    joined = rows.join(lk, rows["_key"] == lk["_lk"], "inner")
-    wanted = sorted(set(years))
-    # One aggregation yields the all-years sums and the per-year sums.
-    sums = joined.groupingSets([["_label"], ["issueYear", "_label"]], "issueYear", "_label").agg(
-        F.grouping("issueYear").alias("_all"), F.sum("count").cast("long").alias("count")
-    )
-    sums = sums.filter((F.col("_all") == 1) | F.col("issueYear").isin(wanted))
-    name = F.when(F.col("_all") == 1, F.lit(all_name)).otherwise(F.concat(F.lit(year_prefix), F.col("issueYear").cast("string")))
-    return sums.select(name.alias("report"), F.col("_label").alias("key"), "count")
+# Per dimension: the lookup that labels it, the all-years report and the
+# prefix of the per-year reports named after it.
+_LABELLED = {
+    "plateType": ("violation_by_plate_type_all", "violation_by_plate_type_fy"),
+    "registrationState": ("violation_count_by_registration_state", "violation_count_by_registration_state_fy"),
+    "violationCode": ("violation_count_by_violation_definition", "violation_count_by_violation_definition_fy"),
+}
+_LABELS_TYPE = "array<struct<label:string>>"
+
+
+def _labels_by_key(plate_types: DataFrame, states: DataFrame, codes: DataFrame) -> DataFrame:
+    """``(dimension, key, labels)``: every label a key gets from its lookup, repeats kept.
+
+    Gathering a key's labels into one row lets the counts join the lookups
+    without multiplying rows; a code listed twice gives two labels. Null
+    labels are kept (as struct fields), null keys are dropped.
+    """
+    parts = [
+        plate_types.select(F.lit("plateType").alias("dimension"), F.col("plateType").alias("key"), F.col("description").alias("label")),
+        states.select(F.lit("registrationState").alias("dimension"), F.col("code").alias("key"), F.col("state").alias("label")),
+        codes.select(F.lit("violationCode").alias("dimension"), F.col("code").cast("string").alias("key"), F.col("definition").alias("label")),
+    ]
+    union = parts[0].unionByName(parts[1]).unionByName(parts[2]).filter(F.col("key").isNotNull())
+    return union.groupBy("dimension", "key").agg(F.collect_list(F.struct("label")).alias("labels"))
 
 
 def report_rows_from_counts(
     dc: DataFrame, plate_types: DataFrame, states: DataFrame, codes: DataFrame, years=REPORT_YEARS
 ) -> DataFrame:
-    """All reports as ``(report, key, count)`` from dimension counts (see :func:`dimension_counts`)."""
-    lookups = {"plate_types": plate_types, "states": states, "codes": codes}
-    small = {k: row_count_at_most(v, DEFAULT_BROADCAST_ROWS) for k, v in lookups.items()}
-    parts = [
-        _labelled_rows(dc, dim, lookups[lk], lk, all_name, prefix, years, small[lk])
-        for dim, lk, all_name, prefix in _LABELLED
-    ]
-    codes_rows = dc.filter(F.col("dimension") == "violationCode")
-    parts.append(
-        codes_rows.groupBy("key").agg(F.sum("count").cast("long").alias("count"))
-        .select(F.lit("violation_count_by_violation_code").alias("report"), "key", "count")
-    )
-    first, last = min(years), max(years)
-    parts.append(
-        filter_year_range(codes_rows, first, last)
-        .groupBy("issueYear").agg(F.sum("count").cast("long").alias("count"))
-        .select(F.lit("violation_count_by_year").alias("report"), F.col("issueYear").cast("string").alias("key"), "count")
-    )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """All reports as ``(report, key, count)`` from dimension counts (see :func:`dimension_counts`).
+
+    Each dimension-count row is joined once with the combined lookups and
+    expanded into the report entries it feeds (its all-years report, its
+    year's report when the year is reported, and for violation codes the code
+    and year reports); one aggregation then sums every report. The plan reads
+    ``dc`` once, so no sharing or caching is needed to scan the violations once.
+    """
+    labels = _labels_by_key(plate_types, states, codes)
+    small = row_count_at_most(labels, DEFAULT_BROADCAST_ROWS)
+    joined = dc.join(bounded_broadcast(labels, small=small), ["dimension", "key"], "left")
+    wanted = sorted({int(y) for y in years})
+    in_range = F.col("issueYear").isin(wanted)
+    year_text = F.col("issueYear").cast("string")
+    found = F.coalesce(F.col("labels"), F.array().cast(_LABELS_TYPE))
+
+    def entry(report, key, keep):
+        return F.struct(report.alias("report"), key.alias("key"), keep.alias("keep"))
+
+    def per_label(report, keep):
+        return F.transform(found, lambda x: entry(report, x["label"], keep))
+
+    entries = []
+    for dimension, (all_name, prefix) in _LABELLED.items():
+        is_dim = F.col("dimension") == dimension
+        entries.append(per_label(F.lit(all_name), is_dim))
+        entries.append(per_label(F.concat(F.lit(prefix), year_text), is_dim & in_range))
+    is_code = F.col("dimension") == "violationCode"
+    entries.append(F.array(entry(F.lit("violation_count_by_violation_code"), F.col("key"), is_code)))
+    entries.append(F.array(entry(F.lit("violation_count_by_year"), year_text, is_code & in_range)))
+    kept = F.filter(F.concat(*entries), lambda e: F.coalesce(e["keep"], F.lit(False)))
+    exploded = joined.select("count", F.inline(kept))
+    return exploded.groupBy("report", "key").agg(F.sum("count").cast("long").alias("count"))
 
 
 def report_rows(
