@@ -85,3 +85,27 @@ def date_parts(ts: str | Column) -> dict[str, Column]:
 def normalize_code(c: str | Column) -> Column:
     """A violation code as an int: spaces trimmed, ``04`` gives 4, ``37-38`` gives null."""
     return whole_number(c, "int")
+
+
+# A violation time: two-digit hour (01-12, 00 read as 12), two-digit minute and A or P.
+VIOLATION_TIME_PATTERN = r"^ *([0-9]{2})([0-5][0-9])([AaPp]) *$"
+
+
+def violation_hour(c: str | Column) -> Column:
+    """Hour of the day, 0-23, of an ``hhmmA``/``hhmmP`` violation time, or null.
+
+    ``1230P`` is 12, ``1230A`` is 0, ``0000A`` is 0; ``9999``, ``12:30`` and
+    hours above 12 give null.
+    """
+    col = _col(c)
+    hh = F.regexp_extract(col, VIOLATION_TIME_PATTERN, 1)
+    ap = F.upper(F.regexp_extract(col, VIOLATION_TIME_PATTERN, 3))
+    h = hh.try_cast("int")
+    base = F.when(h.between(0, 12), h % 12)
+    return F.when(ap == "A", base).when(ap == "P", base + 12).cast("int")
+
+
+def fiscal_year(ts: str | Column) -> Column:
+    """Fiscal year of a date: fiscal year N runs from July 1 of N-1 to June 30 of N."""
+    t = _col(ts)
+    return (F.year(t) + F.when(F.month(t) >= 7, 1).otherwise(0)).cast("int")

@@ -22,6 +22,18 @@ REPORT_FIRST_YEAR = 2014
 REPORT_LAST_YEAR = 2019
 
 
+def year_in_range(year: Column, first: int, last: int) -> Column:
+    """``first <= year <= last`` written with a single reference to ``year``.
+
+    The issue year is derived from parsing the issue date. Catalyst pushes
+    year filters down to the scan by inlining that derivation into the
+    predicate, once per reference, so ``between`` would parse every date two
+    extra times. ``|2y - (first + last)| <= last - first`` tests the same
+    range exactly with one reference. A null year gives null (not kept).
+    """
+    return F.abs(year * 2 - (int(first) + int(last))) <= (int(last) - int(first))
+
+
 def filter_by_year(df: DataFrame, year: int) -> DataFrame:
     """Rows of one calendar issue year; null years never match."""
     return df.filter(F.col("issueYear") == F.lit(int(year)))
@@ -34,7 +46,9 @@ def filter_by_years(df: DataFrame, years: Iterable[int]) -> DataFrame:
     """
     wanted = sorted({int(y) for y in years})
     cond = F.col("issueYear").isin(wanted) if wanted else F.lit(False)
-    return df.filter(cond).orderBy(F.desc("issueYear"))
+    # Few distinct years: the extra keys let the range partitioner split a
+    # year over many tasks instead of one task per year.
+    return df.filter(cond).orderBy(F.desc("issueYear"), F.asc("summonsNumber"), F.asc_nulls_last("issueDate"), F.asc_nulls_last("plateId"))
 
 
 def filter_year_range(df: DataFrame, first: int = REPORT_FIRST_YEAR, last: int = REPORT_LAST_YEAR) -> DataFrame:
@@ -43,7 +57,7 @@ def filter_year_range(df: DataFrame, first: int = REPORT_FIRST_YEAR, last: int =
     A null year is compared as 0, so it is kept only by a range that holds 0,
     and it stays null in the output.
     """
-    return df.filter(F.coalesce(F.col("issueYear"), F.lit(0)).between(int(first), int(last)))
+    return df.filter(year_in_range(F.coalesce(F.col("issueYear"), F.lit(0)), first, last))
 
 
 def sort_by_count_desc(df: DataFrame, key: str | Sequence[str], within: Sequence[str] = ()) -> DataFrame:

@@ -141,3 +141,27 @@ SELECT issueYear, issueMonth, count(*) AS count FROM clean GROUP BY issueYear, i
 
 VIOLATIONS_OF_2019_2017_2015_SQL = sql_text.with_clean("""
 SELECT * FROM clean WHERE issueYear IN (2019, 2017, 2015) ORDER BY issueYear DESC""")
+
+
+def violation_hours(clean) -> DataFrame:
+    """``(hour, count)``: clean violations per hour of the day; unreadable times form the null hour."""
+    from pyspark.sql import functions as F
+
+    from ticketlens.functions.parsing import violation_hour
+
+    hours = clean.select(violation_hour("violationTime").alias("hour"))
+    return hours.groupBy("hour").agg(F.count(F.lit(1)).alias("count")).orderBy(F.asc_nulls_last("hour"))
+
+
+def report_violation_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean violations per hour of the day (0-23) from the ``hhmmA``/``hhmmP`` violation time."""
+    return violation_hours(_clean(spark, folder))
+
+
+VIOLATIONS_BY_HOUR_SQL = sql_text.with_clean("""
+SELECT CAST(CASE WHEN upper(regexp_extract(violationTime, '^ *([0-9]{2})([0-5][0-9])([AaPp]) *$', 3)) = 'A'
+                  THEN TRY_CAST(regexp_extract(violationTime, '^ *([0-9]{2})([0-5][0-9])([AaPp]) *$', 1) AS INTEGER) % 12
+                 WHEN upper(regexp_extract(violationTime, '^ *([0-9]{2})([0-5][0-9])([AaPp]) *$', 3)) = 'P'
+                  THEN TRY_CAST(regexp_extract(violationTime, '^ *([0-9]{2})([0-5][0-9])([AaPp]) *$', 1) AS INTEGER) % 12 + 12
+            END AS INTEGER) AS hour, count(*) AS count
+FROM clean GROUP BY ALL ORDER BY hour NULLS LAST""")

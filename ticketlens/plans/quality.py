@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketlens.operators.cleaning import clean_violations
+from ticketlens.functions.parsing import fiscal_year, parse_issue_date
+from ticketlens.operators.cleaning import clean_violations, is_kept
 from ticketlens.operators.counting import count_by
 from ticketlens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, row_count_at_most
 from ticketlens.plans import sql_text
@@ -93,6 +94,35 @@ def duplicate_summonses(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_summons_of(_clean(spark, folder))
 
 
+FILE_FISCAL_YEAR_PATTERN = r"fy([0-9]{4})"
+
+
+def filing_lag_of(raw: DataFrame) -> DataFrame:
+    """``(file_fiscal_year, issue_fiscal_year, lag, count)`` over the rows cleaning keeps.
+
+    The file's fiscal year comes from its name (``..._fy2016_...``); the
+    issue's from the parsed issue date (July to June). ``lag`` is their
+    difference: 0 for rows filed in their own year, 1 or 2 for late rows.
+    Rows without a readable date or file year form null groups.
+    """
+    kept = raw.filter(is_kept()).select(
+        F.regexp_extract("source_file", FILE_FISCAL_YEAR_PATTERN, 1).try_cast("int").alias("file_fiscal_year"),
+        fiscal_year(parse_issue_date("issue_date")).alias("issue_fiscal_year"),
+    )
+    counts = kept.groupBy("file_fiscal_year", "issue_fiscal_year").agg(F.count(F.lit(1)).alias("count"))
+    return counts.select(
+        "file_fiscal_year",
+        "issue_fiscal_year",
+        (F.col("file_fiscal_year") - F.col("issue_fiscal_year")).alias("lag"),
+        "count",
+    ).orderBy(F.asc_nulls_last("file_fiscal_year"), F.asc_nulls_last("issue_fiscal_year"))
+
+
+def filing_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows sit in a file of a later fiscal year than their issue date."""
+    return filing_lag_of(tables.read_raw_violations(spark, folder, with_source_file=True))
+
+
 # Sketch precision: 2^14 buckets, a relative standard error of about 0.8%.
 HLL_LG_K = 14
 
@@ -136,3 +166,11 @@ WHERE NOT EXISTS (SELECT 1 FROM codes d WHERE d.code = c.violationCode) GROUP BY
 DUPLICATE_SUMMONSES_SQL = sql_text.with_clean("""
 SELECT summonsNumber, CAST(sum(n) AS BIGINT) AS count, count(*) AS versions
 FROM (SELECT *, count(*) AS n FROM clean GROUP BY ALL) GROUP BY summonsNumber HAVING sum(n) >= 2""")
+
+FILING_LAG_SQL = f"""
+SELECT file_fiscal_year, issue_fiscal_year, file_fiscal_year - issue_fiscal_year AS lag, count(*) AS count FROM (
+  SELECT TRY_CAST(nullif(regexp_extract(source_file, 'fy([0-9]{{4}})', 1), '') AS INTEGER) AS file_fiscal_year,
+         CAST(year(d) + CASE WHEN month(d) >= 7 THEN 1 ELSE 0 END AS INTEGER) AS issue_fiscal_year
+  FROM (SELECT source_file, try_strptime(regexp_extract(issue_date, '{sql_text.ISSUE_DATE_RE}', 1), '%m/%d/%Y') AS d
+        FROM violation_rows WHERE {sql_text.KEPT_ROWS_SQL}))
+GROUP BY ALL ORDER BY file_fiscal_year NULLS LAST, issue_fiscal_year NULLS LAST"""

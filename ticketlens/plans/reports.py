@@ -32,6 +32,7 @@ from ticketlens.operators.counting import (
     count_by_year,
     filter_year_range,
     label_counts,
+    year_in_range,
     sort_by_count_desc,
     sort_by_year_desc,
 )
@@ -105,7 +106,7 @@ def report_violation_definition(clean: DataFrame, codes: DataFrame) -> DataFrame
 
 
 def _report_years(clean: DataFrame, first: int, last: int) -> DataFrame:
-    return clean.filter(F.col("issueYear").between(int(first), int(last)))
+    return clean.filter(year_in_range(F.col("issueYear"), first, last))
 
 
 def report_plate_type_per_year(
