@@ -60,6 +60,17 @@ def filter_year_range(df: DataFrame, first: int = REPORT_FIRST_YEAR, last: int =
     return df.filter(year_in_range(F.coalesce(F.col("issueYear"), F.lit(0)), first, last))
 
 
+def sort_report(df: DataFrame, *order: Column) -> DataFrame:
+    """Globally sort a report whose size is bounded by its distinct keys.
+
+    Report rows number in the hundreds or thousands whatever the number of
+    violations, so they are gathered into one partition and sorted there;
+    this skips the sampling pass of a range-partitioned sort. Row-level
+    tables are sorted with ``orderBy`` instead.
+    """
+    return df.repartition(1).orderBy(*order)
+
+
 def sort_by_count_desc(df: DataFrame, key: str | Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Largest count first, ties by key ascending with nulls last.
 
@@ -69,12 +80,12 @@ def sort_by_count_desc(df: DataFrame, key: str | Sequence[str], within: Sequence
     keys = [key] if isinstance(key, str) else list(key)
     order: list[Column] = [F.desc_nulls_last(c) for c in within]
     order += [F.desc("count")] + [F.asc_nulls_last(k) for k in keys]
-    return df.orderBy(*order)
+    return sort_report(df, *order)
 
 
 def sort_by_year_desc(df: DataFrame) -> DataFrame:
     """Newest issue year first, null last."""
-    return df.orderBy(F.desc_nulls_last("issueYear"))
+    return sort_report(df, F.desc_nulls_last("issueYear"))
 
 
 def count_by(df: DataFrame, *keys: str) -> DataFrame:

@@ -150,7 +150,9 @@ def violation_hours(clean) -> DataFrame:
     from ticketlens.functions.parsing import violation_hour
 
     hours = clean.select(violation_hour("violationTime").alias("hour"))
-    return hours.groupBy("hour").agg(F.count(F.lit(1)).alias("count")).orderBy(F.asc_nulls_last("hour"))
+    from ticketlens.operators.counting import sort_report
+
+    return sort_report(hours.groupBy("hour").agg(F.count(F.lit(1)).alias("count")), F.asc_nulls_last("hour"))
 
 
 def report_violation_hour(spark: SparkSession, folder: str) -> DataFrame:

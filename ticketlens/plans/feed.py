@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions.parsing import parse_feed_issue_date, whole_number
 from ticketlens.operators.cleaning import clean_violations
-from ticketlens.operators.counting import count_by, count_by_lookup
+from ticketlens.operators.counting import count_by, count_by_lookup, sort_report
 from ticketlens.plans import reports, sql_text
 from ticketlens.schemas import RAW_NAMES
 from ticketlens.sources import tables
@@ -27,7 +27,7 @@ def feed_tickets(spark: SparkSession, folder: str, fiscal_years=None) -> DataFra
 
 
 def _sorted(df: DataFrame, key: str) -> DataFrame:
-    return df.orderBy(F.asc_nulls_last("fiscal_year"), F.desc("count"), F.asc_nulls_last(key))
+    return sort_report(df, F.asc_nulls_last("fiscal_year"), F.desc("count"), F.asc_nulls_last(key))
 
 
 def feed_state_counts(feed: DataFrame, states: DataFrame) -> DataFrame:
@@ -84,10 +84,10 @@ def reconcile_summonses(clean: DataFrame, feed: DataFrame) -> DataFrame:
     """``(status, tickets)``: distinct summons numbers in both sources, the CSV only, or the feed only.
 
     Both sides are reduced to distinct numbers with a source flag in one
-    aggregation (partial aggregation removes repeats before the shuffle); all
-    three statuses are always present.
+    aggregation (partial aggregation removes repeats before the shuffle); the
+    three statuses are then summed into one row and unpivoted, so all three
+    are always present, 0 when empty.
     """
-    spark = clean.sparkSession
     csv_side = clean.select(F.col("summonsNumber").alias("n"), F.lit(1).alias("in_csv"), F.lit(0).alias("in_feed"))
     feed_side = feed.select(
         whole_number("summons_number", "long").alias("n"), F.lit(0).alias("in_csv"), F.lit(1).alias("in_feed")
@@ -95,15 +95,14 @@ def reconcile_summonses(clean: DataFrame, feed: DataFrame) -> DataFrame:
     per_number = csv_side.unionByName(feed_side).groupBy("n").agg(
         F.max("in_csv").alias("in_csv"), F.max("in_feed").alias("in_feed")
     )
-    status = (
-        F.when((F.col("in_csv") == 1) & (F.col("in_feed") == 1), F.lit("both"))
-        .when(F.col("in_csv") == 1, F.lit("csv_only"))
-        .otherwise(F.lit("feed_only"))
+    both = (F.col("in_csv") == 1) & (F.col("in_feed") == 1)
+    totals = per_number.agg(
+        F.count(F.when(both, 1)).alias("both"),
+        F.count(F.when((F.col("in_csv") == 1) & ~both, 1)).alias("csv_only"),
+        F.count(F.when((F.col("in_feed") == 1) & ~both, 1)).alias("feed_only"),
     )
-    counts = per_number.groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("tickets"))
-    statuses = spark.createDataFrame([(s,) for s in RECONCILE_STATUSES], "status string")
-    out = statuses.join(counts, "status", "left")
-    return out.select("status", F.coalesce(F.col("tickets"), F.lit(0)).cast("long").alias("tickets")).orderBy("status")
+    rows = totals.select(F.expr("stack(3, 'both', both, 'csv_only', csv_only, 'feed_only', feed_only) AS (status, tickets)"))
+    return rows.select("status", F.col("tickets").cast("long").alias("tickets"))
 
 
 def reconcile_feed_with_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions.parsing import fiscal_year, parse_issue_date
 from ticketlens.operators.cleaning import clean_violations, is_kept
-from ticketlens.operators.counting import count_by
+from ticketlens.operators.counting import count_by, sort_report
 from ticketlens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, row_count_at_most
 from ticketlens.plans import sql_text
 from ticketlens.plans.reports import save_shared
@@ -40,22 +40,25 @@ def top_plates(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 def unmatched_keys(clean: DataFrame, plate_types: DataFrame, states: DataFrame, codes: DataFrame) -> DataFrame:
     """``(lookup, key, count)``: fact key values that match no lookup entry, with their row counts.
 
-    Keys are counted first (one row per distinct key), then anti-joined with
-    the lookup's keys; a null key matches nothing and is reported as null.
+    One scan: each clean row yields its three (lookup, key) entries, counted
+    with map-side partial aggregation; the counts are anti-joined once with
+    the lookups' keys. A null key matches nothing and is reported as null.
     """
-    specs = [
-        ("plate_type", "plateType", plate_types.select(F.col("plateType").alias("_k"))),
-        ("state", "registrationState", states.select(F.col("code").alias("_k"))),
-        ("violation_code", "violationCode", codes.select(F.col("code").alias("_k"))),
-    ]
-    parts = []
-    for name, column, keys in specs:
-        counts = count_by(clean, column)
-        keys = bounded_broadcast(keys.distinct())
-        missing = counts.join(keys, counts[column] == keys["_k"], "left_anti")
-        parts.append(missing.select(F.lit(name).alias("lookup"), F.col(column).cast("string").alias("key"), "count"))
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.orderBy("lookup", F.desc("count"), F.asc_nulls_last("key"))
+    entries = F.array(
+        F.struct(F.lit("plate_type").alias("lookup"), F.col("plateType").alias("key")),
+        F.struct(F.lit("state").alias("lookup"), F.col("registrationState").alias("key")),
+        F.struct(F.lit("violation_code").alias("lookup"), F.col("violationCode").cast("string").alias("key")),
+    )
+    counts = clean.select(F.inline(entries)).groupBy("lookup", "key").agg(F.count(F.lit(1)).alias("count"))
+    known = (
+        plate_types.select(F.lit("plate_type").alias("lookup"), F.col("plateType").alias("key"))
+        .unionByName(states.select(F.lit("state").alias("lookup"), F.col("code").alias("key")))
+        .unionByName(codes.select(F.lit("violation_code").alias("lookup"), F.col("code").cast("string").alias("key")))
+        .filter(F.col("key").isNotNull())
+        .distinct()
+    )
+    missing = counts.join(bounded_broadcast(known), ["lookup", "key"], "left_anti")
+    return sort_report(missing, F.asc("lookup"), F.desc("count"), F.asc_nulls_last("key"))
 
 
 def unmatched_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +118,7 @@ def filing_lag_of(raw: DataFrame) -> DataFrame:
         "issue_fiscal_year",
         (F.col("file_fiscal_year") - F.col("issue_fiscal_year")).alias("lag"),
         "count",
-    ).orderBy(F.asc_nulls_last("file_fiscal_year"), F.asc_nulls_last("issue_fiscal_year"))
+    ).transform(lambda df: sort_report(df, F.asc_nulls_last("file_fiscal_year"), F.asc_nulls_last("issue_fiscal_year")))
 
 
 def filing_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,9 +142,8 @@ def approx_plates_per_state(clean: DataFrame, states: DataFrame) -> DataFrame:
     lk = bounded_broadcast(states.select(F.col("code"), F.col("state")))
     joined = sketches.join(lk, sketches["registrationState"] == lk["code"], "inner")
     merged = joined.groupBy("state").agg(F.hll_union_agg("sketch").alias("sketch"))
-    return merged.select("state", F.hll_sketch_estimate("sketch").cast("double").alias("plates")).orderBy(
-        F.desc("plates"), F.asc_nulls_last("state")
-    )
+    estimates = merged.select("state", F.hll_sketch_estimate("sketch").cast("double").alias("plates"))
+    return sort_report(estimates, F.desc("plates"), F.asc_nulls_last("state"))
 
 
 def approx_distinct_plates_per_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,11 +17,15 @@ def write_sorted_json(
     """Write ``df`` as JSON Lines in at most ``partitions`` files, sorted by ``order``.
 
     Rows are range-partitioned on the sort keys and sorted inside each part, so
-    reading the part files in name order gives the rows in order. Null fields
+    reading the part files in name order gives the rows in order (one file
+    needs no range sampling: the rows are gathered and sorted). Null fields
     are left out of each line. An empty table still writes an output folder.
     An existing output is an error unless ``overwrite`` is set.
     """
     if partitions < 1:
         raise ValueError("partitions must be at least 1")
-    out = df.repartitionByRange(int(partitions), *order).sortWithinPartitions(*order)
+    if partitions == 1:
+        out = df.repartition(1).sortWithinPartitions(*order)
+    else:
+        out = df.repartitionByRange(int(partitions), *order).sortWithinPartitions(*order)
     out.write.mode("overwrite" if overwrite else "errorifexists").json(path)
