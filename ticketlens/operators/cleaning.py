@@ -31,6 +31,7 @@ from ticketlens.functions.parsing import (
 from ticketlens.schemas import (
     CLEAN_VIOLATION_SCHEMA,
     RAW_NAMES,
+    TYPED_NAMES,
     VIOLATION_FIELDS,
 )
 
@@ -48,6 +49,19 @@ def raw_violations(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(*[F.col(n).cast("string").alias(n) for n in RAW_NAMES], *keep)
 
 
+def bind_by_position(df: DataFrame, camel_case: bool = False) -> DataFrame:
+    """Name the first 43 columns of ``df`` as the violation fields, by position.
+
+    A CSV export binds fields by their place in the line, not by header text.
+    With ``camel_case`` the typed names (``summonsNumber``) are used instead of
+    the delivered ones (``summons_number``). Extra trailing columns are dropped.
+    """
+    if len(df.columns) < len(RAW_NAMES):
+        raise ValueError(f"expected at least {len(RAW_NAMES)} columns, got {len(df.columns)}")
+    names = TYPED_NAMES if camel_case else RAW_NAMES
+    return df.select(*[F.col(f"`{old}`").alias(new) for old, new in zip(df.columns, names)])
+
+
 def rejection_reason(prefix: str = "") -> Column:
     """Why a raw row is rejected, or null when it is kept."""
     summons = empty_as_null(F.col(prefix + "summons_number"))

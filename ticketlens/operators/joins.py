@@ -25,3 +25,25 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, sma
     if small is None:
         small = row_count_at_most(df, max_rows)
     return F.broadcast(df) if small else df
+
+
+def with_plate_description(clean: DataFrame, plate_types: DataFrame) -> DataFrame:
+    """Clean rows with their plate type's ``description``; unmatched and null types drop out.
+
+    A plate type listed twice in the lookup pairs each row with both entries.
+    """
+    lk = bounded_broadcast(plate_types.select(F.col("plateType").alias("_plate_type"), "description"))
+    joined = clean.join(lk, clean["plateType"] == lk["_plate_type"], "inner")
+    return joined.select(*[clean[c] for c in clean.columns], lk["description"])
+
+
+def with_state(clean: DataFrame, states: DataFrame) -> DataFrame:
+    """Clean rows with the state lookup's ``code`` and ``state``, matched exactly on the registration state."""
+    lk = bounded_broadcast(states.select("code", "state"))
+    return clean.join(lk, clean["registrationState"] == lk["code"], "inner")
+
+
+def with_code_definition(clean: DataFrame, codes: DataFrame) -> DataFrame:
+    """Clean rows with the code list's ``definition`` and ``code``, matched on the numeric violation code."""
+    lk = bounded_broadcast(codes.select("definition", "code"))
+    return clean.join(lk, clean["violationCode"] == lk["code"], "inner")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlens.operators import cleaning
+from ticketlens.operators import cleaning, counting, joins
 from ticketlens.operators.counting import filter_by_years as _filter_by_years
 from ticketlens.plans import reports, sql_text
 from ticketlens.sources import tables
@@ -40,6 +40,26 @@ def violation_codes(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_violation_codes(spark, folder)
 
 
+def violations_with_plate_description(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean violations paired with their plate-type description."""
+    return joins.with_plate_description(_clean(spark, folder), tables.read_plate_types(spark, folder))
+
+
+def violations_with_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean violations paired with their registration state's name."""
+    return joins.with_state(_clean(spark, folder), tables.read_states(spark, folder))
+
+
+def violations_with_definition(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean violations paired with their code's definition."""
+    return joins.with_code_definition(_clean(spark, folder), tables.read_violation_codes(spark, folder))
+
+
+def count_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean violations per issue year, null and out-of-range years included, newest first."""
+    return counting.sort_by_year_desc(counting.count_by_year(_clean(spark, folder)))
+
+
 def report_plate_type(spark: SparkSession, folder: str) -> DataFrame:
     return reports.report_plate_type(_clean(spark, folder), tables.read_plate_types(spark, folder))
 
@@ -167,3 +187,16 @@ SELECT CAST(CASE WHEN upper(regexp_extract(violationTime, '^ *([0-9]{2})([0-5][0
                   THEN TRY_CAST(regexp_extract(violationTime, '^ *([0-9]{2})([0-5][0-9])([AaPp]) *$', 1) AS INTEGER) % 12 + 12
             END AS INTEGER) AS hour, count(*) AS count
 FROM clean GROUP BY ALL ORDER BY hour NULLS LAST""")
+
+
+VIOLATIONS_WITH_PLATE_DESCRIPTION_SQL = sql_text.with_clean("""
+SELECT c.*, p.description FROM clean c JOIN plate_codes p ON c.plateType = p.plate_type""")
+
+VIOLATIONS_WITH_STATE_SQL = sql_text.with_clean("""
+SELECT c.*, s.code, s.state FROM clean c JOIN state_codes s ON c.registrationState = s.code""")
+
+VIOLATIONS_WITH_DEFINITION_SQL = sql_text.with_clean("""
+SELECT c.*, d.definition, d.code FROM clean c JOIN codes d ON c.violationCode = d.code""")
+
+VIOLATIONS_PER_YEAR_SQL = sql_text.with_clean("""
+SELECT issueYear, count(*) AS count FROM clean GROUP BY issueYear ORDER BY issueYear DESC NULLS LAST""")
