@@ -46,9 +46,12 @@ def filter_by_years(df: DataFrame, years: Iterable[int]) -> DataFrame:
     """
     wanted = sorted({int(y) for y in years})
     cond = F.col("issueYear").isin(wanted) if wanted else F.lit(False)
-    # Few distinct years: the extra keys let the range partitioner split a
-    # year over many tasks instead of one task per year.
-    return df.filter(cond).orderBy(F.desc("issueYear"), F.asc("summonsNumber"), F.asc_nulls_last("issueDate"), F.asc_nulls_last("plateId"))
+    # Few distinct years: the extra keys, down to each row's position in the
+    # scan, let the range partitioner split one year (or a large group of
+    # identical rows) over many tasks instead of one task per year.
+    kept = df.filter(cond).withColumn("_position", F.monotonically_increasing_id())
+    ordered = kept.orderBy(F.desc("issueYear"), F.asc("summonsNumber"), F.asc("_position"))
+    return ordered.drop("_position")
 
 
 def filter_year_range(df: DataFrame, first: int = REPORT_FIRST_YEAR, last: int = REPORT_LAST_YEAR) -> DataFrame:
