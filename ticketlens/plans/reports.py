@@ -5,12 +5,13 @@ code and code definition); three more are repeated for each calendar issue
 year 2014-2019 (plate type, state, definition). Report names ending in
 ``_fyYYYY`` name the calendar year of the issue date.
 
-The job counts the fact table once. Each clean row contributes one count to
+The job reads the violations once. Each clean row contributes one count to
 three *dimension counts*: (issue year, plate type), (issue year, state code)
 and (issue year, violation code). That table's size depends on the number of
-years and distinct keys, not on the number of violations. It is saved once and
-every report is a tiny aggregate-and-join over it, so the 23 writes never go
-back to the violations.
+years and distinct keys, not on the number of violations. It meets the three
+lookups in one join, and one more aggregation turns it into every report's
+rows. Those rows are saved once, and the 23 written reports are filters of
+them, so the writes never go back to the violations.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.operators.counting import (
@@ -31,7 +32,6 @@ from ticketlens.operators.counting import (
     count_by_violation_definition,
     count_by_year,
     filter_year_range,
-    label_counts,
     year_in_range,
     sort_by_count_desc,
     sort_by_year_desc,
