@@ -192,7 +192,12 @@ def _labels_by_key(plate_types: DataFrame, states: DataFrame, codes: DataFrame)
 
 
 def report_rows_from_counts(
-    dc: DataFrame, plate_types: DataFrame, states: DataFrame, codes: DataFrame, years=REPORT_YEARS
+    dc: DataFrame,
+    plate_types: DataFrame,
+    states: DataFrame,
+    codes: DataFrame,
+    years=REPORT_YEARS,
+    small_lookups: bool | None = None,
 ) -> DataFrame:
     """All reports as ``(report, key, count)`` from dimension counts (see :func:`dimension_counts`).
 
@@ -201,9 +206,11 @@ def report_rows_from_counts(
     year's report when the year is reported, and for violation codes the code
     and year reports); one aggregation then sums every report. The plan reads
     ``dc`` once, so no sharing or caching is needed to scan the violations once.
+    ``small_lookups`` passes an earlier size check of the lookups (streaming
+    jobs check their static lookups once, not every batch).
     """
     labels = _labels_by_key(plate_types, states, codes)
-    small = row_count_at_most(labels, DEFAULT_BROADCAST_ROWS)
+    small = small_lookups if small_lookups is not None else row_count_at_most(labels, DEFAULT_BROADCAST_ROWS)
     joined = dc.join(bounded_broadcast(labels, small=small), ["dimension", "key"], "left")
     wanted = sorted({int(y) for y in years})
     in_range = F.col("issueYear").isin(wanted)
