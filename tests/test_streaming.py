@@ -102,3 +102,17 @@ def test_feed_stream_survives_restart(spark, data_dir, scratch):
     got = spark.read.parquet(f"{scratch}/tickets")
     want = flatten_feed_payloads(pages)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_feed_stream_stops_on_malformed_page(spark, scratch):
+    from pyspark.errors import StreamingQueryException
+
+    # A made-up truncated page, as a broken download would leave it.
+    pages = spark.createDataFrame(
+        [(1, 2015, 1, None, '[{"summons_number": "1"}]'), (2, 2015, 2, None, '[{"summons_number": "2"')],
+        "payload_id long, fiscal_year int, page int, fetched_at timestamp, payload string",
+    )
+    pages.coalesce(1).write.parquet(f"{scratch}/pages/wave-0")
+    query = feed_stream.start_violation_feed(spark, f"{scratch}/pages", f"{scratch}/tickets", f"{scratch}/ck")
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination()
