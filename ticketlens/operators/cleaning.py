@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketlens.functions.parsing import (
-    date_parts,
-    empty_as_null,
-    is_unreadable_number,
-    parse_issue_date,
-    whole_number,
+    empty_as_null_sql,
+    issue_date_sql,
+    quoted,
+    unreadable_number_sql,
+    whole_number_sql,
 )
 from ticketlens.schemas import (
     CLEAN_VIOLATION_SCHEMA,
@@ -39,14 +39,34 @@ from ticketlens.schemas import (
 REJECT_REASONS = ("null_summons", "bad_summons", "bad_violation_code", "bad_vehicle_year")
 
 _KIND = {f.source: f.kind for f in VIOLATION_FIELDS}
+_SUMMONS, _CODE, _YEAR = quoted("summons_number"), quoted("violation_code"), quoted("vehicle_year")
+
+# The rows cleaning keeps, as SQL text over the raw fields.
+KEPT_ROWS_SQL = (
+    f"{whole_number_sql(_SUMMONS, 'long')} IS NOT NULL"
+    f" AND NOT {unreadable_number_sql(_CODE, 'int')}"
+    f" AND NOT {unreadable_number_sql(_YEAR, 'int')}"
+)
+
+# Why a raw row is rejected (the first reason that applies), or null when it is kept.
+REJECTION_REASON_SQL = (
+    f"CASE WHEN {empty_as_null_sql(_SUMMONS)} IS NULL THEN 'null_summons'"
+    f" WHEN {whole_number_sql(_SUMMONS, 'long')} IS NULL THEN 'bad_summons'"
+    f" WHEN {unreadable_number_sql(_CODE, 'int')} THEN 'bad_violation_code'"
+    f" WHEN {unreadable_number_sql(_YEAR, 'int')} THEN 'bad_vehicle_year' END"
+)
 
 
 def raw_violations(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The 43 raw text fields of a table that names them, plus the ``keep`` columns."""
-    missing = [n for n in RAW_NAMES if n not in df.columns]
+    types = dict(df.dtypes)
+    missing = [n for n in RAW_NAMES if n not in types]
     if missing:
         raise ValueError(f"violation table lacks fields: {missing}")
-    return df.select(*[F.col(n).cast("string").alias(n) for n in RAW_NAMES], *keep)
+    if all(types[n] == "string" for n in RAW_NAMES):
+        return df.select(*RAW_NAMES, *keep)
+    cols = [quoted(n) if types[n] == "string" else f"CAST({quoted(n)} AS STRING) AS {quoted(n)}" for n in RAW_NAMES]
+    return df.selectExpr(*cols, *[quoted(k) for k in keep])
 
 
 def bind_by_position(df: DataFrame, camel_case: bool = False) -> DataFrame:
@@ -59,34 +79,24 @@ def bind_by_position(df: DataFrame, camel_case: bool = False) -> DataFrame:
     if len(df.columns) < len(RAW_NAMES):
         raise ValueError(f"expected at least {len(RAW_NAMES)} columns, got {len(df.columns)}")
     names = TYPED_NAMES if camel_case else RAW_NAMES
-    return df.select(*[F.col(f"`{old}`").alias(new) for old, new in zip(df.columns, names)])
+    return df.selectExpr(*[f"{quoted(old)} AS {quoted(new)}" for old, new in zip(df.columns, names)])
 
 
-def rejection_reason(prefix: str = "") -> Column:
+def rejection_reason() -> Column:
     """Why a raw row is rejected, or null when it is kept."""
-    summons = empty_as_null(F.col(prefix + "summons_number"))
-    return (
-        F.when(summons.isNull(), F.lit("null_summons"))
-        .when(whole_number(summons, "long").isNull(), F.lit("bad_summons"))
-        .when(is_unreadable_number(prefix + "violation_code", "int"), F.lit("bad_violation_code"))
-        .when(is_unreadable_number(prefix + "vehicle_year", "int"), F.lit("bad_vehicle_year"))
-    )
+    return F.expr(REJECTION_REASON_SQL)
 
 
 def is_kept() -> Column:
     """True for raw rows that cleaning keeps."""
-    summons_ok = whole_number(empty_as_null("summons_number"), "long").isNotNull()
-    code_ok = ~is_unreadable_number("violation_code", "int")
-    year_ok = ~is_unreadable_number("vehicle_year", "int")
-    return summons_ok & code_ok & year_ok
+    return F.expr(KEPT_ROWS_SQL)
 
 
-def _typed_column(source: str, name: str) -> Column:
+def _typed_sql(source: str, name: str) -> str:
     kind = _KIND[source]
-    value = empty_as_null(F.col(source))
     if kind == "string":
-        return value.alias(name)
-    return whole_number(value, kind).alias(name)
+        return f"{empty_as_null_sql(quoted(source))} AS {quoted(name)}"
+    return f"{whole_number_sql(quoted(source), kind)} AS {quoted(name)}"
 
 
 def type_violations(raw: DataFrame) -> DataFrame:
@@ -96,30 +106,31 @@ def type_violations(raw: DataFrame) -> DataFrame:
     numbers after trimming spaces, null when unreadable. Rejected rows are
     left out; repeated rows stay repeated.
     """
-    return raw.filter(is_kept()).select(*[_typed_column(f.source, f.name) for f in VIOLATION_FIELDS])
+    return raw.filter(KEPT_ROWS_SQL).selectExpr(*[_typed_sql(f.source, f.name) for f in VIOLATION_FIELDS])
 
 
-def clean_violations(raw: DataFrame, date_parser: Callable[[Column], Column] = parse_issue_date) -> DataFrame:
+def clean_violations(raw: DataFrame, date_sql: Callable[[str], str] = issue_date_sql) -> DataFrame:
     """Raw text rows to the 16-column clean table that every report counts.
 
     The issue date is the M/d/yyyy date at the start of the text, at midnight
     in the session time zone; day, month and calendar year come from it and
-    are null with it. A missing description becomes ``NA``. ``date_parser``
+    are null with it. A missing description becomes ``NA``. ``date_sql``
     reads another date layout (the JSON feed's).
     """
     kept = [f for f in VIOLATION_FIELDS if f.kept and f.name != "issueDate"]
-    parsed = raw.filter(is_kept()).select(
-        *[_typed_column(f.source, f.name) for f in kept],
-        date_parser(F.col("issue_date")).alias("issueDate"),
+    parsed = raw.filter(KEPT_ROWS_SQL).selectExpr(
+        *[_typed_sql(f.source, f.name) for f in kept],
+        f"{date_sql(quoted('issue_date'))} AS issueDate",
     )
-    parts = date_parts("issueDate")
-    return parsed.select(
+    return parsed.selectExpr(
         *[
-            F.coalesce(F.col(f.name), F.lit("NA")).alias(f.name) if f.name == "violationDescription" else F.col(f.name)
+            f"coalesce({quoted(f.name)}, 'NA') AS {quoted(f.name)}" if f.name == "violationDescription" else quoted(f.name)
             for f in kept
         ],
-        F.col("issueDate"),
-        *[v.alias(k) for k, v in parts.items()],
+        "issueDate",
+        "day(issueDate) AS issueDayMonth",
+        "month(issueDate) AS issueMonth",
+        "year(issueDate) AS issueYear",
     )
 
 
@@ -130,14 +141,15 @@ def reject_violations(raw: DataFrame, keep_source_file: bool = True) -> DataFram
     as null), source_file (when the input has it) and reason.
     """
     has_source = keep_source_file and "source_file" in raw.columns
-    flagged = raw.select(
-        empty_as_null("summons_number").alias("summons_number"),
-        empty_as_null("violation_code").alias("violation_code"),
-        empty_as_null("vehicle_year").alias("vehicle_year"),
-        (empty_as_null("source_file") if has_source else F.lit(None).cast("string")).alias("source_file"),
-        rejection_reason().alias("reason"),
+    source = empty_as_null_sql(quoted("source_file")) if has_source else "CAST(NULL AS STRING)"
+    flagged = raw.selectExpr(
+        f"{empty_as_null_sql(_SUMMONS)} AS summons_number",
+        f"{empty_as_null_sql(_CODE)} AS violation_code",
+        f"{empty_as_null_sql(_YEAR)} AS vehicle_year",
+        f"{source} AS source_file",
+        f"{REJECTION_REASON_SQL} AS reason",
     )
-    return flagged.filter(F.col("reason").isNotNull())
+    return flagged.filter("reason IS NOT NULL")
 
 
 _WIDENING = {

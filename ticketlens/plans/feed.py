@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.functions.parsing import parse_feed_issue_date, whole_number
+from ticketlens.functions.parsing import feed_issue_date_sql, whole_number
 from ticketlens.operators.cleaning import clean_violations
 from ticketlens.operators.counting import count_by, count_by_lookup, sort_report
 from ticketlens.plans import reports, sql_text
@@ -118,7 +118,7 @@ def feed_as_raw_violations(feed: DataFrame) -> DataFrame:
 
 def clean_feed_violations(feed: DataFrame) -> DataFrame:
     """Feed tickets cleaned like CSV rows, with the feed's own issue-date layouts."""
-    return clean_violations(feed_as_raw_violations(feed), date_parser=parse_feed_issue_date)
+    return clean_violations(feed_as_raw_violations(feed), date_sql=feed_issue_date_sql)
 
 
 def report_suite_from_feed(spark: SparkSession, folder: str) -> DataFrame:
