@@ -212,28 +212,30 @@ def report_rows_from_counts(
     labels = _labels_by_key(plate_types, states, codes)
     small = small_lookups if small_lookups is not None else row_count_at_most(labels, DEFAULT_BROADCAST_ROWS)
     joined = dc.join(bounded_broadcast(labels, small=small), ["dimension", "key"], "left")
-    wanted = sorted({int(y) for y in years})
-    in_range = F.col("issueYear").isin(wanted)
-    year_text = F.col("issueYear").cast("string")
-    found = F.coalesce(F.col("labels"), F.array().cast(_LABELS_TYPE))
+    exploded = joined.selectExpr("count", f"inline({_report_entries_sql(years)})")
+    return exploded.groupBy("report", "key").agg(F.sum("count").cast("long").alias("count"))
+
 
-    def entry(report, key, keep):
-        return F.struct(report.alias("report"), key.alias("key"), keep.alias("keep"))
+def _report_entries_sql(years) -> str:
+    """SQL text: the ``(report, key)`` entries one labelled dimension-count row feeds."""
+    wanted = ", ".join(str(int(y)) for y in sorted(set(years)))
+    in_range = f"issueYear IN ({wanted})"
+    year_text = "CAST(issueYear AS STRING)"
+    found = f"coalesce(labels, CAST(array() AS {_LABELS_TYPE}))"
 
-    def per_label(report, keep):
-        return F.transform(found, lambda x: entry(report, x["label"], keep))
+    def entry(report: str, key: str, keep: str) -> str:
+        return f"named_struct('report', {report}, 'key', {key}, 'keep', {keep})"
 
-    entries = []
+    parts = []
     for dimension, (all_name, prefix) in _LABELLED.items():
-        is_dim = F.col("dimension") == dimension
-        entries.append(per_label(F.lit(all_name), is_dim))
-        entries.append(per_label(F.concat(F.lit(prefix), year_text), is_dim & in_range))
-    is_code = F.col("dimension") == "violationCode"
-    entries.append(F.array(entry(F.lit("violation_count_by_violation_code"), F.col("key"), is_code)))
-    entries.append(F.array(entry(F.lit("violation_count_by_year"), year_text, is_code & in_range)))
-    kept = F.filter(F.concat(*entries), lambda e: F.coalesce(e["keep"], F.lit(False)))
-    exploded = joined.select("count", F.inline(kept))
-    return exploded.groupBy("report", "key").agg(F.sum("count").cast("long").alias("count"))
+        is_dim = f"dimension = '{dimension}'"
+        parts.append(f"transform({found}, x -> {entry(repr(all_name), 'x.label', is_dim)})")
+        per_year = entry(f"concat('{prefix}', {year_text})", "x.label", f"{is_dim} AND {in_range}")
+        parts.append(f"transform({found}, x -> {per_year})")
+    is_code = "dimension = 'violationCode'"
+    parts.append(f"array({entry(repr('violation_count_by_violation_code'), 'key', is_code)})")
+    parts.append(f"array({entry(repr('violation_count_by_year'), year_text, f'{is_code} AND {in_range}')})")
+    return f"filter(concat({', '.join(parts)}), e -> coalesce(e.keep, false))"
 
 
 def report_rows(
