@@ -41,11 +41,14 @@ CASES = {
     "unmatched": (quality.unmatched_lookup_keys, quality.UNMATCHED_LOOKUP_KEYS_SQL),
     "duplicates": (quality.duplicate_summonses, quality.DUPLICATE_SUMMONSES_SQL),
     "filing_lag": (quality.filing_lag, quality.FILING_LAG_SQL),
+    "borough": (quality.report_borough, quality.BOROUGH_COUNTS_SQL),
+    "refetched": (quality.feed_refetched_pages, quality.REFETCHED_PAGES_SQL),
 }
 
 # Jobs whose row order is part of the result.
 ORDERED = {"plate_type", "state", "year", "code", "definition", "plate_type_per_year", "state_per_year",
-           "definition_per_year", "code_per_year", "hour", "per_year_all", "reconcile", "top_plates"}
+           "definition_per_year", "code_per_year", "hour", "per_year_all", "reconcile", "top_plates", "borough",
+           "refetched"}
 
 
 def _norm(v):

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions.parsing import fiscal_year, parse_issue_date
-from ticketlens.operators.cleaning import clean_violations, is_kept
+from ticketlens.operators.cleaning import clean_violations, is_kept, type_violations
 from ticketlens.operators.counting import count_by, sort_report
 from ticketlens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, row_count_at_most
 from ticketlens.plans import sql_text
 from ticketlens.plans.reports import save_shared
 from ticketlens.schemas import CLEAN_VIOLATION_SCHEMA
 from ticketlens.sources import tables
+from ticketlens.sources.json import read_feed_payloads
 
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,6 +127,74 @@ def filing_lag(spark: SparkSession, folder: str) -> DataFrame:
     return filing_lag_of(tables.read_raw_violations(spark, folder, with_source_file=True))
 
 
+# Borough names and the county spellings tickets use for them (matched after
+# trimming spaces and upper-casing).
+BOROUGH_SPELLINGS = {
+    "Manhattan": ("NY", "MN", "MAN", "NEW YORK"),
+    "Brooklyn": ("K", "BK", "KINGS"),
+    "Queens": ("Q", "QN", "QNS", "QUEENS"),
+    "Bronx": ("BX", "BRONX"),
+    "Staten Island": ("R", "ST", "RICH", "RICHMOND"),
+}
+
+
+def borough_of(county: Column) -> Column:
+    """The borough a county spelling names, or null for a missing or unknown spelling."""
+    pairs = [F.lit(x) for name, spellings in BOROUGH_SPELLINGS.items() for sp in spellings for x in (sp, name)]
+    return F.element_at(F.create_map(*pairs), F.upper(F.trim(county)))
+
+
+def borough_counts(typed: DataFrame) -> DataFrame:
+    """``(borough, count)``: violations per borough from the typed table's county spellings.
+
+    Rows are counted per raw spelling first (map-side combined), then the few
+    spellings are folded into boroughs; unknown and missing spellings form
+    the null borough, so the counts sum to the row count.
+    """
+    per_spelling = count_by(typed.select("violationCounty"), "violationCounty")
+    folded = per_spelling.groupBy(borough_of(F.col("violationCounty")).alias("borough")).agg(
+        F.sum("count").cast("long").alias("count")
+    )
+    return sort_report(folded, F.desc("count"), F.asc_nulls_last("borough"))
+
+
+def report_borough(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean violations per borough, folding the county spellings (K, KINGS, BK, ...)."""
+    return borough_counts(type_violations(tables.read_raw_violations(spark, folder)))
+
+
+def refetched_pages(pages: DataFrame) -> DataFrame:
+    """``(fiscal_year, page, fetches, first_payload_id, tickets)`` for pages fetched more than once alike.
+
+    Pages are grouped by feed year, page number and a SHA-256 digest of the
+    payload, so the shuffle carries 32 bytes per page instead of the page
+    text. ``tickets`` is the number of ticket objects in one copy; every
+    further fetch repeats them in the flattened feed. Failed fetches (null
+    payload) are left out.
+    """
+    digests = pages.filter(F.col("payload").isNotNull()).select(
+        "fiscal_year",
+        "page",
+        "payload_id",
+        F.sha2("payload", 256).alias("digest"),
+        F.json_array_length("payload").alias("tickets"),
+    )
+    grouped = digests.groupBy("fiscal_year", "page", "digest").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.min("payload_id").alias("first_payload_id"),
+        F.max("tickets").alias("tickets"),
+    )
+    repeated = grouped.filter(F.col("fetches") > 1).select(
+        "fiscal_year", "page", F.col("fetches").cast("long").alias("fetches"), "first_payload_id", F.col("tickets").cast("long").alias("tickets")
+    )
+    return repeated.orderBy("fiscal_year", "page", "first_payload_id")
+
+
+def feed_refetched_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed pages fetched more than once with identical payloads."""
+    return refetched_pages(read_feed_payloads(spark, tables.table_path(folder, "feed_payloads")))
+
+
 # Sketch precision: 2^14 buckets, a relative standard error of about 0.8%.
 HLL_LG_K = 14
 
@@ -176,3 +245,16 @@ SELECT file_fiscal_year, issue_fiscal_year, file_fiscal_year - issue_fiscal_year
   FROM (SELECT source_file, try_strptime(regexp_extract(issue_date, '{sql_text.ISSUE_DATE_RE}', 1), '%m/%d/%Y') AS d
         FROM violation_rows WHERE {sql_text.KEPT_ROWS_SQL}))
 GROUP BY ALL ORDER BY file_fiscal_year NULLS LAST, issue_fiscal_year NULLS LAST"""
+
+BOROUGH_COUNTS_SQL = f"""
+WITH typed AS ({sql_text.TYPED_VIOLATIONS_SQL}),
+spellings(spelling, borough) AS (VALUES {", ".join(f"('{sp}', '{name}')" for name, sps in BOROUGH_SPELLINGS.items() for sp in sps)})
+SELECT s.borough, count(*) AS count FROM typed t LEFT JOIN spellings s ON upper(trim(t.violationCounty)) = s.spelling
+GROUP BY s.borough ORDER BY count DESC, borough ASC NULLS LAST"""
+
+REFETCHED_PAGES_SQL = """
+SELECT fiscal_year, page, count(*) AS fetches, min(payload_id) AS first_payload_id,
+       CAST(max(json_array_length(payload)) AS BIGINT) AS tickets
+FROM feed_payloads WHERE payload IS NOT NULL
+GROUP BY fiscal_year, page, sha256(payload) HAVING count(*) > 1
+ORDER BY fiscal_year, page, first_payload_id"""
