@@ -107,3 +107,14 @@ def test_feed_files_by_fiscal_year(spark, scratch):
         warnings.simplefilter("ignore")
         assert read_violation_feed_json(spark, f"{scratch}/none").count() == 0
         assert read_feed_payloads(spark, f"{scratch}/none.parquet").count() == 0
+
+
+def test_feed_years_parameter(spark, data_dir):
+    from ticketlens.plans.feed import load_violation_feed
+
+    folder = str(data_dir / "odd")
+    everything = load_violation_feed(spark, folder)
+    some = load_violation_feed(spark, folder, fiscal_years={2015, 2016})
+    want = everything.filter("fiscal_year IN (2015, 2016)")
+    assert some.count() == want.count() > 0
+    assert some.exceptAll(want).count() == 0

@@ -57,8 +57,9 @@ def feed_code_counts(feed: DataFrame) -> DataFrame:
     return _sorted(count_by(_with_code(feed), "fiscal_year", "violationCode"), "violationCode")
 
 
-def load_violation_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_tickets(spark, folder)
+def load_violation_feed(spark: SparkSession, folder: str, fiscal_years=None) -> DataFrame:
+    """Feed tickets, optionally of some fiscal years only (the filter reaches the page scan)."""
+    return feed_tickets(spark, folder, fiscal_years)
 
 
 def feed_report_state_per_fiscal_year(spark: SparkSession, folder: str) -> DataFrame:
