@@ -52,3 +52,22 @@ def test_normalize_code(spark, text, expected):
 def test_whole_number_long(spark):
     df = spark.createDataFrame([(" 1234567890123 ",)], "s string")
     assert df.select(whole_number("s", "long")).first()[0] == 1234567890123
+
+
+# Made-up number texts, including control characters around digits.
+NUMBER_TEXTS = ["38.0", "21.5", "+5", "-3", "1e3", "0x10", " 5 ", "\t5", "5\t", "", " ", "XX", "99999999999",
+                "٣", "１２", "5 5", ".5", "5.", "007", "-", "+", None]
+
+
+def test_whole_number_equals_pattern(spark):
+    import re
+
+    pattern = re.compile(r"^[+-]?[0-9]+$")
+    df = spark.createDataFrame([(v,) for v in NUMBER_TEXTS], "s string")
+    got = {r.s: (r.i, r.l) for r in df.select("s", whole_number("s", "int").alias("i"), whole_number("s", "long").alias("l")).collect()}
+    for text in NUMBER_TEXTS:
+        t = None if text is None else text.strip(" ")
+        ok = t is not None and pattern.match(t) is not None
+        want_long = int(t) if ok and -(2**63) <= int(t) < 2**63 else None
+        want_int = int(t) if ok and -(2**31) <= int(t) < 2**31 else None
+        assert got[text] == (want_int, want_long), text

@@ -45,9 +45,16 @@ def empty_as_null_sql(expr: str) -> str:
 
 
 def whole_number_sql(expr: str, kind: str = "int") -> str:
-    """Text as an integer of ``kind`` ("int" or "long") after trimming spaces, else null."""
+    """Text as an integer of ``kind`` ("int" or "long") after trimming spaces, else null.
+
+    ``try_cast`` accepts exactly an optionally signed run of digits in range,
+    except that it also strips tabs and other control characters around it;
+    requiring the trimmed text to begin and end with a printable character
+    leaves exactly ``WHOLE_NUMBER_PATTERN``, without running a regular
+    expression on every value.
+    """
     t = f"trim({expr})"
-    return f"CASE WHEN {t} RLIKE '{WHOLE_NUMBER_PATTERN}' THEN try_cast({t} AS {_SQL_TYPES[kind]}) END"
+    return f"CASE WHEN ascii({t}) > 32 AND ascii(substring({t}, -1)) > 32 THEN try_cast({t} AS {_SQL_TYPES[kind]}) END"
 
 
 def unreadable_number_sql(expr: str, kind: str = "int") -> str:
