@@ -56,3 +56,20 @@ def test_clean_rows_equal_plain_python(spark, data_dir):
     want = Counter(r for r in map(_clean, pq.read_table(f"{folder}/violation_rows.parquet").to_pylist()) if r is not None)
     got = Counter(tuple(r) for r in batch.clean_violations(spark, folder).collect())
     assert got == want
+
+
+def test_feed_tickets_equal_plain_python(spark, data_dir):
+    import json
+
+    from ticketlens.plans import feed
+    from ticketlens.schemas import FEED_FIELDS
+
+    folder = str(data_dir / "odd")
+    want = Counter()
+    for page in pq.read_table(f"{folder}/feed_payloads.parquet").to_pylist():
+        if page["payload"] is None:
+            continue
+        for ticket in json.loads(page["payload"]):
+            want[(page["payload_id"], page["fiscal_year"], *[ticket.get(f) for f in FEED_FIELDS])] += 1
+    got = Counter(tuple(r) for r in feed.load_violation_feed(spark, folder).collect())
+    assert got == want
