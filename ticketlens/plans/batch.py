@@ -9,7 +9,9 @@ Violation jobs clean the raw rows first, exactly as the report job does.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ticketlens.functions.parsing import violation_hour
 from ticketlens.operators import cleaning, counting, joins
 from ticketlens.operators.counting import filter_by_years as _filter_by_years
 from ticketlens.plans import reports, sql_text
@@ -61,42 +63,52 @@ def count_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_plate_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations per plate-type description over all years, largest first (an unmatched type drops out)."""
     return reports.report_plate_type(_clean(spark, folder), tables.read_plate_types(spark, folder))
 
 
 def report_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations per registration state name over all years, largest first (an unmatched state drops out)."""
     return reports.report_state(_clean(spark, folder), tables.read_states(spark, folder))
 
 
 def report_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations per calendar issue year 2014-2019, newest first; years without rows are absent."""
     return reports.report_year(_clean(spark, folder))
 
 
 def report_violation_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations per numeric code with no lookup, largest first; null and unlisted codes kept."""
     return reports.report_violation_code(_clean(spark, folder))
 
 
 def report_violation_definition(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations per code-list definition over all years, largest first."""
     return reports.report_violation_definition(_clean(spark, folder), tables.read_violation_codes(spark, folder))
 
 
 def report_plate_type_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations per issue year 2014-2019 and plate-type description."""
     return reports.report_plate_type_per_year(_clean(spark, folder), tables.read_plate_types(spark, folder))
 
 
 def report_state_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations per issue year 2014-2019 and registration state name."""
     return reports.report_state_per_year(_clean(spark, folder), tables.read_states(spark, folder))
 
 
 def report_violation_definition_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations per issue year 2014-2019 and code-list definition."""
     return reports.report_violation_definition_per_year(_clean(spark, folder), tables.read_violation_codes(spark, folder))
 
 
 def report_violation_code_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations per issue year 2014-2019 and numeric code, with no lookup."""
     return reports.report_violation_code_per_year(_clean(spark, folder))
 
 
 def report_year_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations per issue year and month over all rows; rows without a date form (null, null)."""
     return reports.report_year_month(_clean(spark, folder))
 
 
@@ -105,6 +117,18 @@ def filter_by_years(spark: SparkSession, folder: str, years=(2019, 2017, 2015))
     return _filter_by_years(_clean(spark, folder), years)
 
 
+def violation_hours(clean: DataFrame) -> DataFrame:
+    """``(hour, count)``: clean violations per hour of the day; unreadable times form the null hour."""
+    hours = clean.select(violation_hour("violationTime").alias("hour"))
+    counts = hours.groupBy("hour").agg(F.count(F.lit(1)).alias("count"))
+    return counting.sort_report(counts, F.asc_nulls_last("hour"))
+
+
+def report_violation_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean violations per hour of the day (0-23) from the ``hhmmA``/``hhmmP`` violation time."""
+    return violation_hours(_clean(spark, folder))
+
+
 # DuckDB SQL stating what each job returns, over the stored tables (see sql_text).
 REJECTED_VIOLATIONS_SQL = f"""
 SELECT * FROM (
@@ -163,23 +187,6 @@ VIOLATIONS_OF_2019_2017_2015_SQL = sql_text.with_clean("""
 SELECT * FROM clean WHERE issueYear IN (2019, 2017, 2015) ORDER BY issueYear DESC""")
 
 
-def violation_hours(clean) -> DataFrame:
-    """``(hour, count)``: clean violations per hour of the day; unreadable times form the null hour."""
-    from pyspark.sql import functions as F
-
-    from ticketlens.functions.parsing import violation_hour
-
-    hours = clean.select(violation_hour("violationTime").alias("hour"))
-    from ticketlens.operators.counting import sort_report
-
-    return sort_report(hours.groupBy("hour").agg(F.count(F.lit(1)).alias("count")), F.asc_nulls_last("hour"))
-
-
-def report_violation_hour(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean violations per hour of the day (0-23) from the ``hhmmA``/``hhmmP`` violation time."""
-    return violation_hours(_clean(spark, folder))
-
-
 VIOLATIONS_BY_HOUR_SQL = sql_text.with_clean("""
 SELECT CAST(CASE WHEN upper(regexp_extract(violationTime, '^ *([0-9]{2})([0-5][0-9])([AaPp]) *$', 3)) = 'A'
                   THEN TRY_CAST(regexp_extract(violationTime, '^ *([0-9]{2})([0-5][0-9])([AaPp]) *$', 1) AS INTEGER) % 12
