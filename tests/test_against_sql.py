@@ -43,6 +43,7 @@ CASES = {
     "filing_lag": (quality.filing_lag, quality.FILING_LAG_SQL),
     "borough": (quality.report_borough, quality.BOROUGH_COUNTS_SQL),
     "refetched": (quality.feed_refetched_pages, quality.REFETCHED_PAGES_SQL),
+    "feed_deduplicated": (feed.feed_tickets_deduplicated, feed.DEDUPLICATED_FEED_TICKETS_SQL),
 }
 
 # Jobs whose row order is part of the result.

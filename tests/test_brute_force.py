@@ -73,3 +73,35 @@ def test_feed_tickets_equal_plain_python(spark, data_dir):
             want[(page["payload_id"], page["fiscal_year"], *[ticket.get(f) for f in FEED_FIELDS])] += 1
     got = Counter(tuple(r) for r in feed.load_violation_feed(spark, folder).collect())
     assert got == want
+
+
+def test_deduplicated_feed_keeps_first_fetch(spark, data_dir):
+    import json
+
+    from ticketlens.plans import feed
+
+    folder = str(data_dir / "odd")
+    pages = pq.read_table(f"{folder}/feed_payloads.parquet").to_pylist()
+    first = {}
+    for page in pages:
+        if page["payload"] is not None:
+            key = (page["fiscal_year"], page["page"], page["payload"])
+            first[key] = min(first.get(key, page["payload_id"]), page["payload_id"])
+    kept = set(first.values())
+    want = Counter()
+    for page in pages:
+        if page["payload_id"] in kept:
+            for ticket in json.loads(page["payload"]):
+                want[(page["payload_id"], ticket.get("summons_number"))] += 1
+    got = Counter((r.payload_id, r.summons_number) for r in feed.feed_tickets_deduplicated(spark, folder).collect())
+    assert got == want
+    with_shuffle = feed.flatten_feed_payloads(
+        feed.first_fetches(tables_read(spark, folder), max_broadcast_rows=0)
+    )
+    assert Counter((r.payload_id, r.summons_number) for r in with_shuffle.collect()) == want
+
+
+def tables_read(spark, folder):
+    from ticketlens.sources.json import read_feed_payloads
+
+    return read_feed_payloads(spark, f"{folder}/feed_payloads.parquet")
