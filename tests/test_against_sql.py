@@ -6,14 +6,14 @@ from collections import Counter
 import duckdb
 import pytest
 
-from ticketlens.plans import batch, feed, quality, reports, sql_text
+from ticketlens.plans import batch, feed, quality, reports, duckdb_sql
 
 TABLES = ["violation_rows", "feed_payloads", "plate_codes", "state_codes", "violation_code_rows"]
 
 CASES = {
-    "clean": (batch.clean_violations, sql_text.CLEAN_VIOLATIONS_SQL),
-    "typed": (batch.typed_violations, sql_text.TYPED_VIOLATIONS_SQL),
-    "codes": (batch.violation_codes, sql_text.VIOLATION_CODES_SQL),
+    "clean": (batch.clean_violations, duckdb_sql.CLEAN_VIOLATIONS_SQL),
+    "typed": (batch.typed_violations, duckdb_sql.TYPED_VIOLATIONS_SQL),
+    "codes": (batch.violation_codes, duckdb_sql.VIOLATION_CODES_SQL),
     "rejected": (batch.reject_violations, batch.REJECTED_VIOLATIONS_SQL),
     "plate_type": (batch.report_plate_type, batch.VIOLATIONS_BY_PLATE_TYPE_SQL),
     "state": (batch.report_state, batch.VIOLATIONS_BY_STATE_SQL),

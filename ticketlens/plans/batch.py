@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ticketlens.functions.parsing import violation_hour
 from ticketlens.operators import cleaning, counting, joins
 from ticketlens.operators.counting import filter_by_years as _filter_by_years
-from ticketlens.plans import reports, sql_text
+from ticketlens.plans import reports, duckdb_sql
 from ticketlens.sources import tables
 
 
@@ -129,65 +129,65 @@ def report_violation_hour(spark: SparkSession, folder: str) -> DataFrame:
     return violation_hours(_clean(spark, folder))
 
 
-# DuckDB SQL stating what each job returns, over the stored tables (see sql_text).
+# DuckDB SQL stating what each job returns, over the stored tables (see duckdb_sql).
 REJECTED_VIOLATIONS_SQL = f"""
 SELECT * FROM (
   SELECT nullif(summons_number, '') AS summons_number, nullif(violation_code, '') AS violation_code,
          nullif(vehicle_year, '') AS vehicle_year, nullif(source_file, '') AS source_file,
          CASE WHEN nullif(summons_number, '') IS NULL THEN 'null_summons'
-              WHEN {sql_text.whole_number_sql('summons_number', 'long')} IS NULL THEN 'bad_summons'
-              WHEN {sql_text.unreadable_sql('violation_code', 'int')} THEN 'bad_violation_code'
-              WHEN {sql_text.unreadable_sql('vehicle_year', 'int')} THEN 'bad_vehicle_year' END AS reason
+              WHEN {duckdb_sql.whole_number_sql('summons_number', 'long')} IS NULL THEN 'bad_summons'
+              WHEN {duckdb_sql.unreadable_sql('violation_code', 'int')} THEN 'bad_violation_code'
+              WHEN {duckdb_sql.unreadable_sql('vehicle_year', 'int')} THEN 'bad_vehicle_year' END AS reason
   FROM violation_rows) WHERE reason IS NOT NULL
 """
 
-VIOLATIONS_BY_PLATE_TYPE_SQL = sql_text.with_clean("""
+VIOLATIONS_BY_PLATE_TYPE_SQL = duckdb_sql.with_clean("""
 SELECT p.description AS plateType, count(*) AS count FROM clean c JOIN plate_codes p ON c.plateType = p.plate_type
 GROUP BY p.description ORDER BY count DESC, plateType ASC NULLS LAST""")
 
-VIOLATIONS_BY_STATE_SQL = sql_text.with_clean("""
+VIOLATIONS_BY_STATE_SQL = duckdb_sql.with_clean("""
 SELECT s.state, count(*) AS count FROM clean c JOIN state_codes s ON c.registrationState = s.code
 GROUP BY s.state ORDER BY count DESC, state ASC NULLS LAST""")
 
-VIOLATIONS_BY_YEAR_SQL = sql_text.with_clean("""
+VIOLATIONS_BY_YEAR_SQL = duckdb_sql.with_clean("""
 SELECT issueYear, count(*) AS count FROM clean WHERE issueYear BETWEEN 2014 AND 2019
 GROUP BY issueYear ORDER BY issueYear DESC""")
 
-VIOLATIONS_BY_CODE_SQL = sql_text.with_clean("""
+VIOLATIONS_BY_CODE_SQL = duckdb_sql.with_clean("""
 SELECT violationCode, count(*) AS count FROM clean GROUP BY violationCode
 ORDER BY count DESC, violationCode ASC NULLS LAST""")
 
-VIOLATIONS_BY_DEFINITION_SQL = sql_text.with_clean("""
+VIOLATIONS_BY_DEFINITION_SQL = duckdb_sql.with_clean("""
 SELECT d.definition, count(*) AS count FROM clean c JOIN codes d ON c.violationCode = d.code
 GROUP BY d.definition ORDER BY count DESC, definition ASC NULLS LAST""")
 
-VIOLATIONS_BY_PLATE_TYPE_PER_YEAR_SQL = sql_text.with_clean("""
+VIOLATIONS_BY_PLATE_TYPE_PER_YEAR_SQL = duckdb_sql.with_clean("""
 SELECT c.issueYear, p.description AS plateType, count(*) AS count FROM clean c
 JOIN plate_codes p ON c.plateType = p.plate_type WHERE c.issueYear BETWEEN 2014 AND 2019
 GROUP BY c.issueYear, p.description ORDER BY issueYear DESC, count DESC, plateType ASC NULLS LAST""")
 
-VIOLATIONS_BY_STATE_PER_YEAR_SQL = sql_text.with_clean("""
+VIOLATIONS_BY_STATE_PER_YEAR_SQL = duckdb_sql.with_clean("""
 SELECT c.issueYear, s.state, count(*) AS count FROM clean c
 JOIN state_codes s ON c.registrationState = s.code WHERE c.issueYear BETWEEN 2014 AND 2019
 GROUP BY c.issueYear, s.state ORDER BY issueYear DESC, count DESC, state ASC NULLS LAST""")
 
-VIOLATIONS_BY_DEFINITION_PER_YEAR_SQL = sql_text.with_clean("""
+VIOLATIONS_BY_DEFINITION_PER_YEAR_SQL = duckdb_sql.with_clean("""
 SELECT c.issueYear, d.definition, count(*) AS count FROM clean c
 JOIN codes d ON c.violationCode = d.code WHERE c.issueYear BETWEEN 2014 AND 2019
 GROUP BY c.issueYear, d.definition ORDER BY issueYear DESC, count DESC, definition ASC NULLS LAST""")
 
-VIOLATIONS_BY_CODE_PER_YEAR_SQL = sql_text.with_clean("""
+VIOLATIONS_BY_CODE_PER_YEAR_SQL = duckdb_sql.with_clean("""
 SELECT issueYear, violationCode, count(*) AS count FROM clean WHERE issueYear BETWEEN 2014 AND 2019
 GROUP BY issueYear, violationCode ORDER BY issueYear DESC, count DESC, violationCode ASC NULLS LAST""")
 
-VIOLATIONS_BY_YEAR_MONTH_SQL = sql_text.with_clean("""
+VIOLATIONS_BY_YEAR_MONTH_SQL = duckdb_sql.with_clean("""
 SELECT issueYear, issueMonth, count(*) AS count FROM clean GROUP BY issueYear, issueMonth""")
 
-VIOLATIONS_OF_2019_2017_2015_SQL = sql_text.with_clean("""
+VIOLATIONS_OF_2019_2017_2015_SQL = duckdb_sql.with_clean("""
 SELECT * FROM clean WHERE issueYear IN (2019, 2017, 2015) ORDER BY issueYear DESC""")
 
 
-VIOLATIONS_BY_HOUR_SQL = sql_text.with_clean("""
+VIOLATIONS_BY_HOUR_SQL = duckdb_sql.with_clean("""
 SELECT CAST(CASE WHEN upper(regexp_extract(violationTime, '^ *([0-9]{2})([0-5][0-9])([AaPp]) *$', 3)) = 'A'
                   THEN TRY_CAST(regexp_extract(violationTime, '^ *([0-9]{2})([0-5][0-9])([AaPp]) *$', 1) AS INTEGER) % 12
                  WHEN upper(regexp_extract(violationTime, '^ *([0-9]{2})([0-5][0-9])([AaPp]) *$', 3)) = 'P'
@@ -196,14 +196,14 @@ SELECT CAST(CASE WHEN upper(regexp_extract(violationTime, '^ *([0-9]{2})([0-5][0
 FROM clean GROUP BY ALL ORDER BY hour NULLS LAST""")
 
 
-VIOLATIONS_WITH_PLATE_DESCRIPTION_SQL = sql_text.with_clean("""
+VIOLATIONS_WITH_PLATE_DESCRIPTION_SQL = duckdb_sql.with_clean("""
 SELECT c.*, p.description FROM clean c JOIN plate_codes p ON c.plateType = p.plate_type""")
 
-VIOLATIONS_WITH_STATE_SQL = sql_text.with_clean("""
+VIOLATIONS_WITH_STATE_SQL = duckdb_sql.with_clean("""
 SELECT c.*, s.code, s.state FROM clean c JOIN state_codes s ON c.registrationState = s.code""")
 
-VIOLATIONS_WITH_DEFINITION_SQL = sql_text.with_clean("""
+VIOLATIONS_WITH_DEFINITION_SQL = duckdb_sql.with_clean("""
 SELECT c.*, d.definition, d.code FROM clean c JOIN codes d ON c.violationCode = d.code""")
 
-VIOLATIONS_PER_YEAR_SQL = sql_text.with_clean("""
+VIOLATIONS_PER_YEAR_SQL = duckdb_sql.with_clean("""
 SELECT issueYear, count(*) AS count FROM clean GROUP BY issueYear ORDER BY issueYear DESC NULLS LAST""")

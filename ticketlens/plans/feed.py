@@ -15,7 +15,7 @@ from ticketlens.functions.parsing import feed_issue_date_sql, whole_number
 from ticketlens.operators.cleaning import clean_violations
 from ticketlens.operators.counting import count_by, count_by_lookup, sort_report
 from ticketlens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, row_count_at_most
-from ticketlens.plans import reports, sql_text
+from ticketlens.plans import reports, duckdb_sql
 from ticketlens.plans.reports import save_shared
 from ticketlens.schemas import RAW_NAMES
 from ticketlens.sources import tables
@@ -176,7 +176,7 @@ FEED_TICKETS_SQL = (
 
 def with_feed(body: str) -> str:
     """``body`` with ``clean``, ``codes`` and ``feed`` defined."""
-    return f"WITH clean AS ({sql_text.CLEAN_VIOLATIONS_SQL}), codes AS ({sql_text.VIOLATION_CODES_SQL}), feed AS ({FEED_TICKETS_SQL}) {body}"
+    return f"WITH clean AS ({duckdb_sql.CLEAN_VIOLATIONS_SQL}), codes AS ({duckdb_sql.VIOLATION_CODES_SQL}), feed AS ({FEED_TICKETS_SQL}) {body}"
 
 
 FEED_BY_STATE_SQL = with_feed("""
@@ -189,18 +189,18 @@ GROUP BY f.fiscal_year, p.description""")
 
 FEED_BY_DEFINITION_SQL = with_feed(f"""
 SELECT f.fiscal_year, d.definition, count(*) AS count FROM feed f
-JOIN codes d ON {sql_text.whole_number_sql('f.violation_code', 'int')} = d.code
+JOIN codes d ON {duckdb_sql.whole_number_sql('f.violation_code', 'int')} = d.code
 GROUP BY f.fiscal_year, d.definition""")
 
 FEED_BY_CODE_SQL = with_feed(f"""
-SELECT fiscal_year, {sql_text.whole_number_sql('violation_code', 'int')} AS violationCode, count(*) AS count
+SELECT fiscal_year, {duckdb_sql.whole_number_sql('violation_code', 'int')} AS violationCode, count(*) AS count
 FROM feed GROUP BY ALL""")
 
 SUMMONS_RECONCILIATION_SQL = with_feed(f"""
 , n AS (
   SELECT coalesce(c.n, f.n) AS n, c.n IS NOT NULL AS in_csv, f.n IS NOT NULL AS in_feed
   FROM (SELECT DISTINCT summonsNumber AS n FROM clean) c
-  FULL OUTER JOIN (SELECT DISTINCT {sql_text.whole_number_sql('summons_number', 'long')} AS n FROM feed) f
+  FULL OUTER JOIN (SELECT DISTINCT {duckdb_sql.whole_number_sql('summons_number', 'long')} AS n FROM feed) f
   ON c.n = f.n WHERE coalesce(c.n, f.n) IS NOT NULL)
 SELECT s.status, CAST(coalesce(count(n.n), 0) AS BIGINT) AS tickets
 FROM (VALUES ('both'), ('csv_only'), ('feed_only')) s(status)

@@ -9,7 +9,7 @@ from ticketlens.functions.parsing import fiscal_year, parse_issue_date
 from ticketlens.operators.cleaning import clean_violations, is_kept, type_violations
 from ticketlens.operators.counting import count_by, sort_report
 from ticketlens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, row_count_at_most
-from ticketlens.plans import sql_text
+from ticketlens.plans import duckdb_sql
 from ticketlens.plans.reports import save_shared
 from ticketlens.schemas import CLEAN_VIOLATION_SCHEMA
 from ticketlens.sources import tables
@@ -220,11 +220,11 @@ def approx_distinct_plates_per_state(spark: SparkSession, folder: str) -> DataFr
 
 
 # DuckDB SQL stating what the exact data-quality jobs return, over the stored tables.
-TOP_20_PLATES_SQL = sql_text.with_clean("""
+TOP_20_PLATES_SQL = duckdb_sql.with_clean("""
 SELECT plateId, count(*) AS count, CAST(row_number() OVER (ORDER BY count(*) DESC, plateId ASC) AS INTEGER) AS rank
 FROM clean WHERE plateId IS NOT NULL GROUP BY plateId ORDER BY count DESC, plateId ASC LIMIT 20""")
 
-UNMATCHED_LOOKUP_KEYS_SQL = sql_text.with_clean("""
+UNMATCHED_LOOKUP_KEYS_SQL = duckdb_sql.with_clean("""
 SELECT 'plate_type' AS lookup, plateType AS key, count(*) AS count FROM clean c
 WHERE NOT EXISTS (SELECT 1 FROM plate_codes p WHERE p.plate_type = c.plateType) GROUP BY plateType
 UNION ALL
@@ -234,7 +234,7 @@ UNION ALL
 SELECT 'violation_code', CAST(violationCode AS VARCHAR), count(*) FROM clean c
 WHERE NOT EXISTS (SELECT 1 FROM codes d WHERE d.code = c.violationCode) GROUP BY violationCode""")
 
-DUPLICATE_SUMMONSES_SQL = sql_text.with_clean("""
+DUPLICATE_SUMMONSES_SQL = duckdb_sql.with_clean("""
 SELECT summonsNumber, CAST(sum(n) AS BIGINT) AS count, count(*) AS versions
 FROM (SELECT *, count(*) AS n FROM clean GROUP BY ALL) GROUP BY summonsNumber HAVING sum(n) >= 2""")
 
@@ -242,12 +242,12 @@ FILING_LAG_SQL = f"""
 SELECT file_fiscal_year, issue_fiscal_year, file_fiscal_year - issue_fiscal_year AS lag, count(*) AS count FROM (
   SELECT TRY_CAST(nullif(regexp_extract(source_file, 'fy([0-9]{{4}})', 1), '') AS INTEGER) AS file_fiscal_year,
          CAST(year(d) + CASE WHEN month(d) >= 7 THEN 1 ELSE 0 END AS INTEGER) AS issue_fiscal_year
-  FROM (SELECT source_file, try_strptime(regexp_extract(issue_date, '{sql_text.ISSUE_DATE_RE}', 1), '%m/%d/%Y') AS d
-        FROM violation_rows WHERE {sql_text.KEPT_ROWS_SQL}))
+  FROM (SELECT source_file, try_strptime(regexp_extract(issue_date, '{duckdb_sql.ISSUE_DATE_RE}', 1), '%m/%d/%Y') AS d
+        FROM violation_rows WHERE {duckdb_sql.KEPT_ROWS_SQL}))
 GROUP BY ALL ORDER BY file_fiscal_year NULLS LAST, issue_fiscal_year NULLS LAST"""
 
 BOROUGH_COUNTS_SQL = f"""
-WITH typed AS ({sql_text.TYPED_VIOLATIONS_SQL}),
+WITH typed AS ({duckdb_sql.TYPED_VIOLATIONS_SQL}),
 spellings(spelling, borough) AS (VALUES {", ".join(f"('{sp}', '{name}')" for name, sps in BOROUGH_SPELLINGS.items() for sp in sps)})
 SELECT s.borough, count(*) AS count FROM typed t LEFT JOIN spellings s ON upper(trim(t.violationCounty)) = s.spelling
 GROUP BY s.borough ORDER BY count DESC, borough ASC NULLS LAST"""

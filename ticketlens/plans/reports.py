@@ -342,7 +342,7 @@ def read_report_suite(spark: SparkSession, destination: str) -> DataFrame:
 
 
 def _suite_sql() -> str:
-    from ticketlens.plans.sql_text import with_clean
+    from ticketlens.plans.duckdb_sql import with_clean
 
     years = ", ".join(str(y) for y in sorted(REPORT_YEARS))
     lookups = (
