@@ -146,3 +146,25 @@ REPORT_ROWS_SCHEMA = T.StructType(
         T.StructField("count", T.LongType(), True),
     ]
 )
+
+# The stored tables, as a folder of Parquet tables holds them. Their schemas are
+# fixed, so reading never has to infer them from file footers.
+VIOLATION_ROWS_SCHEMA = T.StructType(
+    list(RAW_VIOLATION_SCHEMA.fields) + [T.StructField("source_file", T.StringType(), True)]
+)
+STORED_TABLE_SCHEMAS = {
+    "violation_rows": VIOLATION_ROWS_SCHEMA,
+    "feed_payloads": FEED_PAYLOAD_SCHEMA,
+    "plate_codes": T.StructType(
+        [T.StructField("plate_type", T.StringType(), True), T.StructField("description", T.StringType(), True)]
+    ),
+    "state_codes": STATES_SCHEMA,
+    "violation_code_rows": T.StructType(
+        [
+            T.StructField("code", T.StringType(), True),
+            T.StructField("definition", T.StringType(), True),
+            T.StructField("manhattan_96th_st_below", T.StringType(), True),
+            T.StructField("all_other_areas", T.StringType(), True),
+        ]
+    ),
+}

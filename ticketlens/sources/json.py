@@ -73,11 +73,11 @@ def flatten_feed_payloads(payloads: DataFrame, fiscal_years=None) -> DataFrame:
 
 
 def read_feed_payloads(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
-    """Stored feed pages (Parquet), or an empty table when they are unavailable."""
+    """Stored feed pages (Parquet) with their fixed schema, or an empty table when they are unavailable."""
     from ticketlens.schemas import FEED_PAYLOAD_SCHEMA
 
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(FEED_PAYLOAD_SCHEMA).parquet(path)
     except AnalysisException as err:
         if strict or not _missing_path(err):
             raise

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions.parsing import normalize_code
 from ticketlens.operators.cleaning import raw_violations
+from ticketlens.schemas import STORED_TABLE_SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
@@ -14,8 +15,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
+    """The Parquet table ``name`` of ``folder``, read with its fixed schema when it is a known table.
+
+    Columns are matched by name; a declared column missing from the files
+    reads as null, as a missing CSV field does.
+    """
+    schema = STORED_TABLE_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(folder, name))
 
 
 def read_raw_violations(spark: SparkSession, folder: str, with_source_file: bool = False) -> DataFrame:
