@@ -134,6 +134,43 @@ def clean_violations(raw: DataFrame, date_sql: Callable[[str], str] = issue_date
     )
 
 
+# The same cleaning as composable steps on the typed table. ``clean_violations``
+# fuses them into one projection over the raw text; these serve callers that
+# already hold a typed table.
+
+
+def select_kept_columns(typed: DataFrame) -> DataFrame:
+    """The 12 fields the clean table keeps, in source order; other typed fields are dropped."""
+    return typed.select(*[f.name for f in VIOLATION_FIELDS if f.kept])
+
+
+def drop_null_summons(typed: DataFrame) -> DataFrame:
+    """Rows with a summons number."""
+    return typed.filter("summonsNumber IS NOT NULL")
+
+
+def fill_missing_description(typed: DataFrame) -> DataFrame:
+    """A missing violation description becomes ``NA``; no other column is filled."""
+    return typed.fillna({"violationDescription": "NA"})
+
+
+def with_issue_date_parts(typed: DataFrame) -> DataFrame:
+    """The text issue date replaced by its parsed timestamp, with day, month and calendar year appended."""
+    others = [quoted(c) for c in typed.columns if c != "issueDate"]
+    parsed = typed.selectExpr(*others, f"{issue_date_sql(quoted('issueDate'))} AS issueDate")
+    return parsed.selectExpr(
+        *others, "issueDate", "day(issueDate) AS issueDayMonth", "month(issueDate) AS issueMonth", "year(issueDate) AS issueYear"
+    )
+
+
+def clean_typed_violations(typed: DataFrame) -> DataFrame:
+    """The clean table from the typed table, step by step; equal to :func:`clean_violations` of the raw rows."""
+    steps = (select_kept_columns, drop_null_summons, with_issue_date_parts, fill_missing_description)
+    for step in steps:
+        typed = typed.transform(step)
+    return conform_schema(typed, CLEAN_VIOLATION_SCHEMA)
+
+
 def reject_violations(raw: DataFrame, keep_source_file: bool = True) -> DataFrame:
     """Raw rows that cleaning drops, with the first reason that applies.
 
