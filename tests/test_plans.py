@@ -52,6 +52,10 @@ def test_fiscal_year_filter_reaches_scan(spark, folder):
     assert "PushedFilters: [IsNotNull(fiscal_year), In(fiscal_year, [2015])]" in plan or "fiscal_year" in plan.split("PushedFilters")[1]
 
 
-def test_year_range_reads_date_twice_at_most(spark, folder):
-    plan = _plan(batch.report_year(spark, folder))
-    assert plan.count("gettimestamp") <= 2
+@pytest.mark.parametrize(
+    "job", [batch.report_year, batch.report_state_per_year, batch.report_violation_code_per_year, batch.report_plate_type_per_year]
+)
+def test_year_reports_parse_each_date_once(spark, folder, job):
+    df = job(spark, folder)
+    df.collect()
+    assert _plan(df).count("gettimestamp") == 1

@@ -34,6 +34,19 @@ def year_in_range(year: Column, first: int, last: int) -> Column:
     return F.abs(year * 2 - (int(first) + int(last))) <= (int(last) - int(first))
 
 
+def keep_counted_years(counts: DataFrame, first: int, last: int, year: str = "issueYear") -> DataFrame:
+    """Aggregated rows whose year lies in ``[first, last]``.
+
+    The test is folded into the ``count`` column (counts are at least 1, so
+    ``count * [year in range] > 0`` is the year test), so Catalyst keeps it
+    above the aggregation instead of pushing it into the scan, where it would
+    parse every issue date a second time. Counting the few out-of-range
+    years and dropping them afterwards is far cheaper than that parse.
+    """
+    in_range = F.when(year_in_range(F.col(year), first, last), F.lit(1)).otherwise(F.lit(0))
+    return counts.filter(F.col("count") * in_range > 0)
+
+
 def filter_by_year(df: DataFrame, year: int) -> DataFrame:
     """Rows of one calendar issue year; null years never match."""
     return df.filter(F.col("issueYear") == F.lit(int(year)))

@@ -32,7 +32,7 @@ from ticketlens.operators.counting import (
     count_by_violation_definition,
     count_by_year,
     filter_year_range,
-    year_in_range,
+    keep_counted_years,
     sort_by_count_desc,
     sort_by_year_desc,
 )
@@ -92,7 +92,7 @@ def report_state(clean: DataFrame, states: DataFrame) -> DataFrame:
 
 def report_year(clean: DataFrame, first: int = REPORT_FIRST_YEAR, last: int = REPORT_LAST_YEAR) -> DataFrame:
     """``(issueYear, count)`` for calendar years in ``[first, last]`` that have rows, newest first."""
-    return sort_by_year_desc(filter_year_range(count_by_year(clean), first, last))
+    return sort_by_year_desc(keep_counted_years(count_by_year(clean), first, last))
 
 
 def report_violation_code(clean: DataFrame) -> DataFrame:
@@ -105,15 +105,11 @@ def report_violation_definition(clean: DataFrame, codes: DataFrame) -> DataFrame
     return sort_by_count_desc(count_by_violation_definition(clean, codes), "definition")
 
 
-def _report_years(clean: DataFrame, first: int, last: int) -> DataFrame:
-    return clean.filter(year_in_range(F.col("issueYear"), first, last))
-
-
 def report_plate_type_per_year(
     clean: DataFrame, plate_types: DataFrame, first: int = REPORT_FIRST_YEAR, last: int = REPORT_LAST_YEAR
 ) -> DataFrame:
     """``(issueYear, plateType, count)`` for each year; newest year first, largest count first."""
-    counts = count_by_plate_type(_report_years(clean, first, last), plate_types, by=["issueYear"])
+    counts = keep_counted_years(count_by_plate_type(clean, plate_types, by=["issueYear"]), first, last)
     return sort_by_count_desc(counts, "plateType", within=["issueYear"])
 
 
@@ -121,7 +117,7 @@ def report_state_per_year(
     clean: DataFrame, states: DataFrame, first: int = REPORT_FIRST_YEAR, last: int = REPORT_LAST_YEAR
 ) -> DataFrame:
     """``(issueYear, state, count)`` for each year; newest year first, largest count first."""
-    counts = count_by_state(_report_years(clean, first, last), states, by=["issueYear"])
+    counts = keep_counted_years(count_by_state(clean, states, by=["issueYear"]), first, last)
     return sort_by_count_desc(counts, "state", within=["issueYear"])
 
 
@@ -129,7 +125,7 @@ def report_violation_definition_per_year(
     clean: DataFrame, codes: DataFrame, first: int = REPORT_FIRST_YEAR, last: int = REPORT_LAST_YEAR
 ) -> DataFrame:
     """``(issueYear, definition, count)`` for each year; newest year first, largest count first."""
-    counts = count_by_violation_definition(_report_years(clean, first, last), codes, by=["issueYear"])
+    counts = keep_counted_years(count_by_violation_definition(clean, codes, by=["issueYear"]), first, last)
     return sort_by_count_desc(counts, "definition", within=["issueYear"])
 
 
@@ -137,7 +133,7 @@ def report_violation_code_per_year(
     clean: DataFrame, first: int = REPORT_FIRST_YEAR, last: int = REPORT_LAST_YEAR
 ) -> DataFrame:
     """``(issueYear, violationCode, count)`` for each year, no lookup; null codes kept."""
-    counts = count_by_violation_code(_report_years(clean, first, last), by=["issueYear"])
+    counts = keep_counted_years(count_by_violation_code(clean, by=["issueYear"]), first, last)
     return sort_by_count_desc(counts, "violationCode", within=["issueYear"])
 
 
