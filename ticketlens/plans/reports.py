@@ -31,7 +31,6 @@ from ticketlens.operators.counting import (
     count_by_violation_code,
     count_by_violation_definition,
     count_by_year,
-    filter_year_range,
     keep_counted_years,
     sort_by_count_desc,
     sort_by_year_desc,
