@@ -61,8 +61,10 @@ def filter_by_years(df: DataFrame, years: Iterable[int]) -> DataFrame:
     cond = F.col("issueYear").isin(wanted) if wanted else F.lit(False)
     # Few distinct years: the extra keys, down to each row's position in the
     # scan, let the range partitioner split one year (or a large group of
-    # identical rows) over many tasks instead of one task per year.
-    kept = df.filter(cond).withColumn("_position", F.monotonically_increasing_id())
+    # identical rows) over many tasks instead of one task per year. The
+    # position is taken before the year test, which keeps the test above the
+    # projection that parses the issue date, so each date is parsed once.
+    kept = df.withColumn("_position", F.monotonically_increasing_id()).filter(cond)
     ordered = kept.orderBy(F.desc("issueYear"), F.asc("summonsNumber"), F.asc("_position"))
     return ordered.drop("_position")
 
