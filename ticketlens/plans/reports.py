@@ -272,7 +272,8 @@ def write_report_rows(
 ) -> list[str]:
     """Write saved report rows ``(report, key, count)`` as one sorted JSON output per report.
 
-    Each report is a filter of ``rows``, written sorted in at most
+    ``rows`` must be saved (checkpointed or cached): each report is a filter
+    of it, read in one task and written sorted in at most
     ``partitions`` files; a report without rows is written empty. Reports are
     independent small jobs and are submitted concurrently.
     """
@@ -287,7 +288,10 @@ def write_report_rows(
             order = [F.desc("count"), F.asc_nulls_last(report.key)]
         jobs.append((f"{base}/{report.name}.json", df, order))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = [pool.submit(write_sorted_json, df, path, order, partitions, overwrite) for path, df, order in jobs]
+        futures = [
+            pool.submit(write_sorted_json, df, path, order, partitions, overwrite, small_input=True)
+            for path, df, order in jobs
+        ]
         for f in futures:
             f.result()
     return [path for path, _, _ in jobs]

@@ -13,6 +13,7 @@ def write_sorted_json(
     order: Sequence[Column],
     partitions: int = 1,
     overwrite: bool = False,
+    small_input: bool = False,
 ) -> None:
     """Write ``df`` as JSON Lines in at most ``partitions`` files, sorted by ``order``.
 
@@ -21,11 +22,14 @@ def write_sorted_json(
     needs no range sampling: the rows are gathered and sorted). Null fields
     are left out of each line. An empty table still writes an output folder.
     An existing output is an error unless ``overwrite`` is set.
+    ``small_input`` says that ``df`` reads a small saved table; one file is
+    then written by merging its partitions in one task, without a shuffle.
     """
     if partitions < 1:
         raise ValueError("partitions must be at least 1")
     if partitions == 1:
-        out = df.repartition(1).sortWithinPartitions(*order)
+        gathered = df.coalesce(1) if small_input else df.repartition(1)
+        out = gathered.sortWithinPartitions(*order)
     else:
         out = df.repartitionByRange(int(partitions), *order).sortWithinPartitions(*order)
     out.write.mode("overwrite" if overwrite else "errorifexists").json(path)
