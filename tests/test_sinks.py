@@ -48,3 +48,13 @@ def test_empty_output_is_written(spark, scratch):
     write_sorted_json(df, f"{scratch}/empty.json", [F.desc("count")])
     assert os.path.isdir(f"{scratch}/empty.json") and _lines(f"{scratch}/empty.json") == []
     assert spark.read.schema("count long").json(f"{scratch}/empty.json").count() == 0
+
+
+def test_small_saved_input_in_one_file(spark, scratch):
+    df = spark.range(0, 500, numPartitions=5).select((F.col("id") % 13).alias("count"), F.col("id").cast("string").alias("key"))
+    saved = df.persist()
+    write_sorted_json(saved, f"{scratch}/small.json", [F.desc("count"), F.asc("key")], small_input=True)
+    rows = _lines(f"{scratch}/small.json")
+    assert len([n for n in os.listdir(f"{scratch}/small.json") if n.startswith("part-")]) == 1
+    assert [(-r["count"], r["key"]) for r in rows] == sorted((-r["count"], r["key"]) for r in rows)
+    saved.unpersist()
