@@ -85,3 +85,20 @@ def test_reconcile_brute_force(spark, folder, clean_rows):
     }
     got = {r.status: r.tickets for r in feed.reconcile_feed_with_csv(spark, folder).collect()}
     assert got == want
+
+
+def test_approx_plates_null_only_state_is_zero(spark):
+    from ticketlens.operators.cleaning import raw_violations
+    from ticketlens.schemas import RAW_NAMES
+
+    # Made-up rows: NJ has only rows without a plate; NY has two plates, one repeated.
+    def row(summons, state, plate):
+        values = dict.fromkeys(RAW_NAMES, "")
+        values.update(summons_number=summons, registration_state=state, plate_id=plate)
+        return tuple(values[n] for n in RAW_NAMES)
+
+    rows = [row("1", "NJ", None), row("2", "NJ", ""), row("3", "NY", "A1"), row("4", "NY", "A1"), row("5", "NY", "B2")]
+    raw = raw_violations(spark.createDataFrame(rows, ", ".join(f"{n} string" for n in RAW_NAMES)))
+    states = spark.createDataFrame([("NY", "New York"), ("NJ", "New Jersey"), ("NJ", "New Jersey")], "code string, state string")
+    got = {r.state: r.plates for r in quality.approx_plates_per_state(clean_violations(raw), states).collect()}
+    assert got == {"New York": 2.0, "New Jersey": 0.0}
