@@ -60,3 +60,22 @@ def test_suite_equals_single_reports_under_any_partitioning(spark, rows, parts):
     for r in reports.report_violation_definition_per_year(clean, codes_df).collect():
         single[(f"violation_count_by_violation_definition_fy{r.issueYear}", r.definition)] = r["count"]
     assert suite == single
+
+
+# Made-up number-like texts: digits, signs, spaces, tabs, dots and letters in any order.
+number_like = st.text(alphabet="0123456789+- \t.xe٣", min_size=0, max_size=12)
+
+
+@SETTINGS
+@given(st.lists(number_like, min_size=1, max_size=60))
+def test_whole_number_matches_its_definition(spark, texts):
+    import re
+
+    from ticketlens.functions.parsing import whole_number
+
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [(r.s, r.n) for r in df.select("s", whole_number("s", "long").alias("n")).collect()]
+    for text, n in got:
+        t = text.strip(" ")
+        ok = re.fullmatch(r"[+-]?[0-9]+", t) is not None and -(2**63) <= int(t) < 2**63
+        assert n == (int(t) if ok else None), repr(text)
