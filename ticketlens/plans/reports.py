@@ -182,8 +182,11 @@ def _labels_by_key(plate_types: DataFrame, states: DataFrame, codes: DataFrame)
         states.select(F.lit("registrationState").alias("dimension"), F.col("code").alias("key"), F.col("state").alias("label")),
         codes.select(F.lit("violationCode").alias("dimension"), F.col("code").cast("string").alias("key"), F.col("definition").alias("label")),
     ]
-    union = parts[0].unionByName(parts[1]).unionByName(parts[2]).filter(F.col("key").isNotNull())
-    return union.groupBy("dimension", "key").agg(F.collect_list(F.struct("label")).alias("labels"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).filter(F.col("key").isNotNull())
+
+
+def _gather_labels(lookup_rows: DataFrame) -> DataFrame:
+    return lookup_rows.groupBy("dimension", "key").agg(F.collect_list(F.struct("label")).alias("labels"))
 
 
 def report_rows_from_counts(
@@ -204,8 +207,10 @@ def report_rows_from_counts(
     ``small_lookups`` passes an earlier size check of the lookups (streaming
     jobs check their static lookups once, not every batch).
     """
-    labels = _labels_by_key(plate_types, states, codes)
-    small = small_lookups if small_lookups is not None else row_count_at_most(labels, DEFAULT_BROADCAST_ROWS)
+    lookup_rows = _labels_by_key(plate_types, states, codes)
+    # Gathered labels are never more than the lookup rows, so counting those proves the bound.
+    small = small_lookups if small_lookups is not None else row_count_at_most(lookup_rows, DEFAULT_BROADCAST_ROWS)
+    labels = _gather_labels(lookup_rows)
     joined = dc.join(bounded_broadcast(labels, small=small), ["dimension", "key"], "left")
     exploded = joined.selectExpr("count", f"inline({_report_entries_sql(years)})")
     return exploded.groupBy("report", "key").agg(F.sum("count").cast("long").alias("count"))
