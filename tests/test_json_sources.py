@@ -1,4 +1,7 @@
-"""JSON code list and feed pages: schema, absent and unknown fields, empty, malformed, missing."""
+"""JSON code list and feed pages: schema, absent and unknown fields, empty, malformed, missing.
+
+The code lists and feed pages below are made up for the tests.
+"""
 
 import json
 import warnings
