@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import byte_bpe, quality_model, quality_rules, token_counts
+from ticketlens.llm import byte_bpe, near_dedup, quality_model, quality_rules, token_counts
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -39,6 +39,11 @@ def encode_documents(spark: SparkSession, tables: str) -> DataFrame:
     return byte_bpe.round_trip(documents, tokenizer("byte_bpe_multi_50k.tiktoken"))
 
 
+def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return near_dedup.with_groups(read(spark, tables, "documents"))
+
+
 def score_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Quality score of every document; a quarter of the ids is held out from fitting, to measure the model."""
     documents, labels = read(spark, tables, "documents"), read(spark, tables, "labels")
