@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import byte_bpe, near_dedup, quality_model, quality_rules, token_counts
+from ticketlens.llm import byte_bpe, fingerprints, line_dedup, mixing, near_dedup, quality_model, quality_rules, token_counts
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -44,6 +44,23 @@ def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     return near_dedup.with_groups(read(spark, tables, "documents"))
 
 
+def fingerprint_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprint of every document and of an edited version, with their likeness."""
+    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return fingerprints.compare_with_edits(read(spark, tables, "documents"), parts)
+
+
+def remove_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the line runs that an earlier one has, and how many lines it lost."""
+    documents = read(spark, tables, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(documents)
+
+
+def mix_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of every document a mix of all sources at weights 1, 2 and 3 takes."""
+    return mixing.mix(read(spark, tables, "documents")).drop("source")
+
+
 def score_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Quality score of every document; a quarter of the ids is held out from fitting, to measure the model."""
     documents, labels = read(spark, tables, "documents"), read(spark, tables, "labels")
