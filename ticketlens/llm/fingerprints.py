@@ -13,6 +13,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketlens.llm.rows import saved
+
 HALF = 64
 BITS = 2 * HALF
 LONGEST = 12
@@ -158,7 +160,7 @@ def compare_with_edits(documents: DataFrame, parts: int) -> DataFrame:
     order = Window.partitionBy("part").orderBy("place")
     prints = prints.withColumns({"n1": F.lead("h1").over(order), "n2": F.lead("h2").over(order)}).where(~F.col("borrowed"))
     digits = lambda a, b: F.lower(F.concat(F.lpad(F.hex(a), 16, "0"), F.lpad(F.hex(b), 16, "0")))
-    return with_near_copies(prints).select(
+    return with_near_copies(saved(prints)).select(
         "doc_id",
         "n_chars",
         "edited_sha256",

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import byte_bpe, fingerprints, line_dedup, mixing, near_dedup, quality_model, quality_rules, token_counts
+from ticketlens.llm import byte_bpe, fingerprints, line_dedup, mixing, near_dedup, quality_model, quality_rules, repeated_bytes, token_counts
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -22,6 +22,12 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def remove_repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of every document is also found elsewhere, and the digest of the rest."""
+    documents = repeated_bytes.remove_repeated_bytes(read(spark, tables, "documents"))
+    return documents.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
 def count_document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Bytes, tokens and over-limit flag of every document, to size a training run and find oversized texts."""
     documents = read(spark, tables, "documents").select("doc_id", "text")
