@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import byte_bpe, fingerprints, line_dedup, mixing, near_dedup, quality_model, quality_rules, repeated_bytes, token_counts
+from ticketlens.llm import byte_bpe, fingerprints, line_dedup, main_text, mixing, near_dedup, quality_model, quality_rules, repeated_bytes, token_counts
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -62,6 +62,12 @@ def remove_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     return line_dedup.remove_repeated_lines(documents)
 
 
+def extract_main_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read(spark, tables, "pages").select("page_id", "url", "html")
+    return main_text.with_main_text(pages, main_text.train(pages)).select("page_id", "url", "text", "n_chars")
+
+
 def mix_documents(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of every document a mix of all sources at weights 1, 2 and 3 takes."""
     return mixing.mix(read(spark, tables, "documents")).drop("source")
