@@ -71,23 +71,20 @@ def test_report_streams_equal_batch(spark, source, scratch):
     assert suite.exceptAll(want).count() == 0 and want.exceptAll(suite).count() == 0
 
 
-def test_month_counts_close_months(spark, source, scratch):
+def test_month_counts_are_complete_in_any_order(spark, source, scratch):
     folder, rows, files = source
     _arrive(rows, files, f"{scratch}/in/wave-0")
-    stream.start_month_counts(spark, f"{scratch}/in", f"{scratch}/months", f"{scratch}/ck", lateness="3650 days").awaitTermination()
-    months = spark.read.parquet(f"{scratch}/months").collect()
-    clean = clean_violations(raw_violations(rows)).filter(F.col("issueDate") <= F.current_timestamp())
-    exact = {r.m: r.c for r in clean.groupBy(F.date_trunc("month", "issueDate").alias("m")).agg(F.count(F.lit(1)).alias("c")).collect()}
-    newest = max(exact)
-    # One batch: only months more than the lateness before the newest month are closed, each with its full count.
-    assert months
-    for r in months:
-        assert (newest - r.month).days > 3650 and r["count"] == exact[r.month]
-    stream.start_month_counts(spark, f"{scratch}/in", f"{scratch}/months2", f"{scratch}/ck2", lateness="0 days", max_files_per_trigger=1).awaitTermination()
-    closed = spark.read.parquet(f"{scratch}/months2").collect()
-    assert len({r.month for r in closed}) == len(closed)
-    for r in closed:
-        assert r.month in exact and 0 < r["count"] <= exact[r.month]
+    # one file per batch, so recent files come before older ones
+    stream.start_month_counts(
+        spark, f"{scratch}/in", f"{scratch}/months", f"{scratch}/ck", lateness="365 days", max_files_per_trigger=1
+    ).awaitTermination()
+    got = {r.month: r for r in spark.read.parquet(f"{scratch}/months").collect()}
+    months = clean_violations(raw_violations(rows)).select(F.date_trunc("month", "issueDate").alias("m"))
+    exact = {r.m: r["count"] for r in months.groupBy("m").count().collect()}
+    assert {m: r["count"] for m, r in got.items()} == exact
+    newest = spark.sql("SELECT current_timestamp()").first()[0]
+    newest = max(m for m in exact if m and m <= newest)
+    assert {m for m, r in got.items() if r.closed} == {m for m in exact if m and (newest - m).days > 365}
 
 
 def test_feed_stream_survives_restart(spark, data_dir, scratch):
