@@ -4,6 +4,7 @@ The code lists and feed pages below are made up for the tests.
 """
 
 import json
+import os
 import warnings
 
 import pytest
@@ -51,6 +52,18 @@ def test_code_list_truncated_is_an_error(spark, scratch):
         read_violation_codes_json(spark, f"{scratch}/codes.json").collect()
 
 
+@pytest.mark.parametrize("text", ['[{"code": "1"}][{"code": "2"}]', '[{"code": "1"}] oops', "", '{"error": true}'])
+def test_anything_but_one_array_is_an_error(spark, scratch, text):
+    os.makedirs(f"{scratch}/feed/fiscal_year=2015")
+    _write(f"{scratch}/codes.json", text)
+    _write(f"{scratch}/feed/fiscal_year=2015/page.json", text)
+    pages = spark.createDataFrame([(1, 2015, text)], "payload_id long, fiscal_year int, payload string")
+    files = [read_violation_codes_json(spark, f"{scratch}/codes.json"), read_violation_feed_json(spark, f"{scratch}/feed")]
+    for df in [flatten_feed_payloads(pages)] + (files if text else []):  # Spark skips empty files
+        with pytest.raises(Exception):
+            df.collect()
+
+
 def test_code_list_missing_path_warns(spark, scratch):
     with warnings.catch_warnings(record=True) as caught:
         warnings.simplefilter("always")

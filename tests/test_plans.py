@@ -49,7 +49,8 @@ def test_no_python_evaluation(spark, folder, job):
 def test_fiscal_year_filter_reaches_scan(spark, folder):
     df = feed.feed_tickets(spark, folder, fiscal_years=[2015])
     plan = _plan(df)
-    assert "PushedFilters: [IsNotNull(fiscal_year), In(fiscal_year, [2015])]" in plan or "fiscal_year" in plan.split("PushedFilters")[1]
+    assert "EqualTo(fiscal_year,2015)" in plan.split("PushedFilters")[1]
+    assert plan.count("from_json") == 1
 
 
 @pytest.mark.parametrize(

@@ -19,9 +19,6 @@ from pyspark.sql import types as T
 
 from ticketlens.schemas import FEED_RECORD_SCHEMA, FEED_TICKET_SCHEMA, RAW_CODES_SCHEMA
 
-JSON_DEFAULTS = {"multiLine": "true", "mode": "FAILFAST", "encoding": "UTF-8"}
-
-
 class SourceUnavailable(UserWarning):
     """A source path could not be read; an empty table stands in for it."""
 
@@ -38,10 +35,8 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 def read_violation_codes_json(spark: SparkSession, path: str, strict: bool = False, **options) -> DataFrame:
     """A JSON array of code records as ``(all_other_areas, code, definition, manhattan_96th_st_below)``."""
-    opts = dict(JSON_DEFAULTS)
-    opts.update(options)
     try:
-        return spark.read.schema(RAW_CODES_SCHEMA).options(**opts).json(path)
+        return decode_records(spark.read.options(**options).text(path, wholetext=True), "value", RAW_CODES_SCHEMA)
     except AnalysisException as err:
         if strict or not _missing_path(err):
             raise
@@ -49,6 +44,22 @@ def read_violation_codes_json(spark: SparkSession, path: str, strict: bool = Fal
         return _empty(spark, RAW_CODES_SCHEMA)
 
 
+def decode_records(df: DataFrame, column: str, record: T.StructType) -> DataFrame:
+    """One row per object of the JSON array in ``column``: the other columns, then the record's fields.
+
+    The array is decoded inside an object, so that the parser reads it to its
+    end: text after it, an empty text or anything but an array stops the job.
+    Null gives no rows. Keeping the place of each object makes sure that each
+    text is parsed once.
+    """
+    kept = [F.col(name) for name in df.columns if name != column]
+    whole = F.concat(F.lit('{"records":'), F.col(column), F.lit("}"))
+    schema = T.StructType([T.StructField("records", T.ArrayType(record))])
+    decoded = F.from_json(whole, schema, {"mode": "FAILFAST"})["records"]
+    rows = df.select(*kept, F.posexplode_outer(decoded).alias("place", "record")).filter("place IS NOT NULL")
+    return rows.select(*kept, "record.*")
+
+
 def _fiscal_year_filter(df: DataFrame, fiscal_years) -> DataFrame:
     if fiscal_years is None:
         return df
@@ -67,9 +78,9 @@ def flatten_feed_payloads(payloads: DataFrame, fiscal_years=None) -> DataFrame:
     pages = _fiscal_year_filter(payloads, fiscal_years).select(
         F.col("payload_id").cast("long").alias("payload_id"),
         F.col("fiscal_year").cast("int").alias("fiscal_year"),
-        F.from_json(F.col("payload"), T.ArrayType(FEED_RECORD_SCHEMA), {"mode": "FAILFAST"}).alias("tickets"),
+        "payload",
     )
-    return pages.select("payload_id", "fiscal_year", F.inline("tickets"))
+    return decode_records(pages, "payload", FEED_RECORD_SCHEMA)
 
 
 def read_feed_payloads(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
@@ -94,19 +105,14 @@ def read_violation_feed_json(
     identifies the file a ticket came from. The fiscal-year filter prunes
     whole folders.
     """
-    opts = dict(JSON_DEFAULTS)
-    opts.update(options)
-    schema = T.StructType(list(FEED_RECORD_SCHEMA.fields) + [T.StructField("fiscal_year", T.IntegerType(), True)])
+    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("fiscal_year", T.IntegerType())])
     try:
-        df = spark.read.schema(schema).options(**opts).json(root)
+        files = spark.read.schema(schema).options(**options).text(root, wholetext=True)
     except AnalysisException as err:
         if strict or not _missing_path(err):
             raise
         warnings.warn(f"violation feed unavailable at {root}; using an empty feed", SourceUnavailable)
         return _empty(spark, FEED_TICKET_SCHEMA)
-    df = _fiscal_year_filter(df, fiscal_years)
-    return df.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("payload_id"),
-        F.col("fiscal_year"),
-        *[F.col(n) for n in FEED_RECORD_SCHEMA.fieldNames()],
-    )
+    files = _fiscal_year_filter(files, fiscal_years)
+    pages = files.select(F.xxhash64(F.col("_metadata.file_path")).alias("payload_id"), "fiscal_year", "value")
+    return decode_records(pages, "value", FEED_RECORD_SCHEMA)
