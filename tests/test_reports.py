@@ -163,6 +163,14 @@ def test_report_suite_files(spark, scratch):
     assert 1 <= len(parts) <= 3
 
 
+def test_suite_writes_nothing_beside_an_existing_report(spark, scratch):
+    _write_inputs(spark, scratch)
+    os.makedirs(f"{scratch}/out/violation_count_by_year.json")
+    with pytest.raises(FileExistsError):
+        run_report_suite(spark, f"{scratch}/violations", f"{scratch}/lookups", f"{scratch}/out")
+    assert os.listdir(f"{scratch}/out") == ["violation_count_by_year.json"]
+
+
 def _lookup_frames(spark):
     plates, states, raw_codes = lookups(spark)
     return plates, states, normalize_violation_codes(raw_codes)

@@ -36,7 +36,7 @@ from ticketlens.operators.counting import (
     sort_by_year_desc,
 )
 from ticketlens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, row_count_at_most
-from ticketlens.sinks.json import write_sorted_json
+from ticketlens.sinks.json import refuse_existing, write_sorted_json
 from ticketlens.schemas import REPORT_ROWS_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -319,6 +319,8 @@ def write_report_suite(
     (their number depends on the distinct keys, not on the violations) are
     saved once, so the 23 writes never go back to the violations.
     """
+    if not overwrite:  # before any work, so that a folder never mixes two runs
+        refuse_existing(clean.sparkSession, [f"{destination.rstrip('/')}/{r.name}.json" for r in report_catalog(years)])
     rows = save_shared(report_rows(clean, plate_types, states, codes, years))
     try:
         return write_report_rows(rows, destination, partitions, overwrite, parallelism, years)
