@@ -95,13 +95,3 @@ def test_deduplicated_feed_keeps_first_fetch(spark, data_dir):
                 want[(page["payload_id"], ticket.get("summons_number"))] += 1
     got = Counter((r.payload_id, r.summons_number) for r in feed.feed_tickets_deduplicated(spark, folder).collect())
     assert got == want
-    with_shuffle = feed.flatten_feed_payloads(
-        feed.first_fetches(tables_read(spark, folder), max_broadcast_rows=0)
-    )
-    assert Counter((r.payload_id, r.summons_number) for r in with_shuffle.collect()) == want
-
-
-def tables_read(spark, folder):
-    from ticketlens.sources.json import read_feed_payloads
-
-    return read_feed_payloads(spark, f"{folder}/feed_payloads.parquet")

@@ -33,10 +33,6 @@ def test_duplicate_summonses(spark, folder, clean_rows):
     want = {n: (len(rs), len(set(rs))) for n, rs in by_number.items() if len(rs) >= 2}
     got = {r.summonsNumber: (r["count"], r.versions) for r in quality.duplicate_summonses(spark, folder).collect()}
     assert got == want
-    # The shuffle path gives the same answer as the broadcast path.
-    clean = clean_violations(tables.read_raw_violations(spark, folder))
-    no_broadcast = {r.summonsNumber: (r["count"], r.versions) for r in quality.duplicate_summons_of(clean, broadcast_rows=0).collect()}
-    assert no_broadcast == want
 
 
 def test_unmatched_lookup_keys(spark, folder, clean_rows):

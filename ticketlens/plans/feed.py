@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from ticketlens.functions.parsing import feed_issue_date_sql, whole_number
 from ticketlens.operators.cleaning import clean_violations
 from ticketlens.operators.counting import count_by, count_by_lookup, sort_report
-from ticketlens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, row_count_at_most
 from ticketlens.plans import reports, duckdb_sql
-from ticketlens.plans.reports import save_shared
 from ticketlens.schemas import RAW_NAMES
 from ticketlens.sources import tables
 from ticketlens.sources.json import flatten_feed_payloads, read_feed_payloads
@@ -28,24 +26,22 @@ def feed_tickets(spark: SparkSession, folder: str, fiscal_years=None) -> DataFra
     return flatten_feed_payloads(payloads, fiscal_years)
 
 
-def first_fetches(payloads: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def first_fetches(payloads: DataFrame) -> DataFrame:
     """Stored pages without repeated fetches: of the fetches of one page (same fiscal year, page
     number and identical payload) only the earliest ``payload_id`` is kept.
 
     Fetches are compared by a SHA-256 digest of the payload, so grouping
     shuffles about 40 bytes per page, and the earliest id per group is found
     with map-side partial aggregation (a page fetched very often costs one
-    row per task). Ids that are not first are the repeats; they are few, and
-    when proven few they are removed by a broadcast anti-join, so page text is
-    never shuffled; otherwise by a shuffle anti-join on the unique id.
+    row per task). The repeats are few; Spark broadcasts their ids when they
+    measure small, and joins by shuffle otherwise.
     """
     digests = payloads.filter(F.col("payload").isNotNull()).select(
         "payload_id", "fiscal_year", "page", F.sha2("payload", 256).alias("digest")
     )
     first = digests.groupBy("fiscal_year", "page", "digest").agg(F.min("payload_id").alias("payload_id"))
-    repeats = save_shared(digests.select("payload_id").join(first.select("payload_id"), "payload_id", "left_anti"))
-    small = row_count_at_most(repeats, max_broadcast_rows)
-    return payloads.join(bounded_broadcast(repeats, small=small), "payload_id", "left_anti")
+    repeats = digests.select("payload_id").join(first.select("payload_id"), "payload_id", "left_anti")
+    return payloads.join(repeats, "payload_id", "left_anti")
 
 
 def feed_tickets_deduplicated(spark: SparkSession, folder: str, fiscal_years=None) -> DataFrame:

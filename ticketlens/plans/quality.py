@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from ticketlens.functions.parsing import fiscal_year, parse_issue_date
 from ticketlens.operators.cleaning import clean_violations, is_kept, type_violations
 from ticketlens.operators.counting import count_by, sort_report
-from ticketlens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, row_count_at_most
+from ticketlens.operators.joins import bounded_broadcast
 from ticketlens.plans import duckdb_sql
-from ticketlens.plans.reports import save_shared
 from ticketlens.schemas import CLEAN_VIOLATION_SCHEMA
 from ticketlens.sources import tables
 from ticketlens.sources.json import read_feed_payloads
@@ -59,7 +58,7 @@ def unmatched_keys(clean: DataFrame, plate_types: DataFrame, states: DataFrame,
         .distinct()
     )
     missing = counts.join(bounded_broadcast(known), ["lookup", "key"], "left_anti")
-    return sort_report(missing, F.asc("lookup"), F.desc("count"), F.asc_nulls_last("key"))
+    return missing.orderBy("lookup", F.desc("count"), F.asc_nulls_last("key"))
 
 
 def unmatched_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,24 +70,17 @@ def unmatched_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def duplicate_summons_of(clean: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def duplicate_summons_of(clean: DataFrame) -> DataFrame:
     """``(summonsNumber, count, versions)`` for summons numbers on two or more clean rows.
 
     ``versions`` counts distinct rows among them (all 16 columns, nulls equal).
-    First the repeated numbers are found from the number column alone. When
-    they are proven few, only their rows are kept (broadcast semi-join) before
-    rows are compared; otherwise all rows are. Rows are first collapsed on all
-    columns, which spreads a number with many versions over many tasks, then
-    summed per number with map-side partial sums.
+    Rows are told apart by a SHA-256 digest, so one scan shuffles a number and
+    a digest for each row; equal rows are counted before they move, and a
+    number with many versions is spread over many tasks first.
     """
-    repeated = count_by(clean.select("summonsNumber"), "summonsNumber").filter(F.col("count") >= 2)
-    repeated = save_shared(repeated.select("summonsNumber"))
-    rows = clean
-    if row_count_at_most(repeated, broadcast_rows):
-        rows = clean.join(bounded_broadcast(repeated, small=True), "summonsNumber", "left_semi")
-    cols = CLEAN_VIOLATION_SCHEMA.fieldNames()
-    distinct_rows = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-    per_number = distinct_rows.groupBy("summonsNumber").agg(
+    row = F.to_json(F.struct(*CLEAN_VIOLATION_SCHEMA.fieldNames()), {"ignoreNullFields": "false"})
+    versions = clean.select("summonsNumber", F.sha2(row, 256).alias("digest")).groupBy("summonsNumber", "digest")
+    per_number = versions.agg(F.count(F.lit(1)).alias("n")).groupBy("summonsNumber").agg(
         F.sum("n").cast("long").alias("count"), F.count(F.lit(1)).alias("versions")
     )
     return per_number.filter(F.col("count") >= 2).orderBy(F.desc("count"), "summonsNumber")
