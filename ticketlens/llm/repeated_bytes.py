@@ -21,16 +21,17 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ticketlens.llm.rows import ROWS_AT_ONCE, add_columns, saved, ship_package
 
 MIN_BYTES = 200
-ANCHOR_BYTES = 32
+ANCHOR_BYTES = 64
 #: Strings in a segment, at most.
 SEGMENT_STARTS = 256
 SKETCH_BITS = 27
 #: Bytes of segments whose suffixes are sorted together.
-SORTED_TOGETHER = 1_000_000
+SORTED_TOGETHER = 100_000
 #: Different segments of an anchor that are sorted in one task; more are compared by hashes of their strings.
 SORTED_SEGMENTS = 2_000
 
@@ -101,7 +102,7 @@ def suffix_array(codes: np.ndarray) -> np.ndarray:
         ahead = np.zeros(n, np.int64)
         ahead[: n - width] = rank[width:] + 1
         key = rank * (int(ahead.max()) + 1) + ahead
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ordered = key[order]
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(np.concatenate([[False], ordered[1:] != ordered[:-1]]))
@@ -119,19 +120,20 @@ def repeated_starts(strings: list[bytes], min_bytes: int = MIN_BYTES) -> list[np
     order = suffix_array(codes)
     transform = codes[order - 1]
     # rows sorted by their preceding code: row i extended backwards is suffix number place[i]
-    rows = np.argsort(transform, kind="stable")
+    rows = np.argsort(transform * len(codes) + np.arange(len(codes)))
     first, second = rows[:-1], rows[1:]
     # apart[j]: suffixes j-1 and j are known to share fewer bytes than the current length
     apart = np.ones(len(codes) + 1, bool)
     open_ = np.flatnonzero(transform[first] == transform[second])
     apart[open_ + 1] = False
+    first, second = first[open_], second[open_]
     for _ in range(1, min_bytes):
-        borders = np.cumsum(apart)
-        split = borders[second[open_]] > borders[first[open_]]
+        borders = np.cumsum(apart, dtype=np.int32)
+        split = borders[second] > borders[first]
         if not split.any():
             break
         apart[open_[split] + 1] = True
-        open_ = open_[~split]
+        open_, first, second = open_[~split], first[~split], second[~split]
     found = np.zeros(len(codes), bool)
     found[order[open_]] = found[order[open_ + 1]] = True
     return [np.flatnonzero(found[end - size : end]) for end, size in zip(ends, sizes)]
@@ -146,8 +148,19 @@ def runs_of(starts: np.ndarray, min_bytes: int) -> list[tuple[int, int]]:
     return list(zip(begins.tolist(), ends.tolist()))
 
 
-def repeated_anchors(texts: DataFrame, min_bytes: int) -> np.ndarray:
-    """Sketch, of fixed size, of the anchors that stand in two places or more; a false hit only costs a comparison."""
+def sketch_of(anchors: DataFrame) -> np.ndarray:
+    """Bits, of a fixed number, that are set for all of ``anchors``; a false hit only costs a comparison."""
+    bit = F.shiftrightunsigned("anchor", 64 - SKETCH_BITS) + 1
+    marks = anchors.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("position"))
+    sketch = np.zeros((1 << SKETCH_BITS) // 8, np.uint8)
+    for row in marks.groupBy("bucket").agg(F.bitmap_construct_agg("position").alias("bits")).collect():
+        start = (row["bucket"] - 1) * len(row["bits"])
+        sketch[start : start + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
+    return sketch
+
+
+def repeated_anchors(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """The anchors that stand in two places or more."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,22 +168,31 @@ def repeated_anchors(texts: DataFrame, min_bytes: int) -> np.ndarray:
                 found = anchor_places(text.as_py().encode(), min_bytes)
                 yield pa.RecordBatch.from_arrays([pa.array(found)], names=["anchor"])
 
-    twice = texts.select("text").mapInArrow(anchors, "anchor bigint").groupBy("anchor").count().where("count > 1")
-    bit = F.shiftrightunsigned("anchor", 64 - SKETCH_BITS) + 1
-    marks = twice.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("position"))
-    sketch = np.zeros((1 << SKETCH_BITS) // 8, np.uint8)
-    for row in marks.groupBy("bucket").agg(F.bitmap_construct_agg("position").alias("bits")).toLocalIterator():
-        start = (row["bucket"] - 1) * 4096
-        sketch[start : start + 4096] = np.frombuffer(row["bits"], np.uint8)
-    return sketch
+    return texts.select("text").mapInArrow(anchors, "anchor bigint").groupBy("anchor").count().where("count > 1")
 
 
-def candidate_segments(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """The segments whose anchor occurs more than once: ``id``, ``text_key``, ``anchor``, ``start``, ``segment`` and ``bytes``.
+def segments_at(texts: DataFrame, anchors: DataFrame, min_bytes: int, with_bytes: bool) -> DataFrame:
+    """The segments of ``anchors``, with few others, by place or with their bytes.
 
-    ``segment`` is a digest of the bytes; ``inner`` marks one that holds its anchor twice, and may repeat itself.
+    ``segment`` is a digest of the bytes. ``inner`` marks a segment that holds
+    its anchor twice, and so may repeat itself.
     """
-    sketch = texts.sparkSession.sparkContext.broadcast(repeated_anchors(texts, min_bytes).tobytes())
+    sketch = texts.sparkSession.sparkContext.broadcast(sketch_of(anchors).tobytes())
+    fields = {"anchor": pa.int64(), "segment": pa.binary()}
+    if with_bytes:
+        fields |= {"bytes": pa.binary()}
+    else:
+        fields |= {"id": pa.int64(), "text_key": pa.int64(), "start": pa.int64(), "length": pa.int32(), "inner": pa.bool_()}
+    schema = pa.schema(list(fields.items()))
+
+    def hits(data: bytes, bits: np.ndarray) -> Iterator[tuple]:
+        hashes, every = anchors_of(data, min_bytes)
+        found, starts, lengths = segments(every, min_bytes)
+        place = found >> np.uint64(64 - SKETCH_BITS)
+        hit = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        for anchor, start, length in zip(found[hit], starts[hit].tolist(), lengths[hit].tolist()):
+            part = data[start : start + length]
+            yield anchor, start, part, xxhash.xxh3_128_digest(part), hashes[start : start + length - ANCHOR_BYTES + 1]
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(sketch.value, np.uint8)
@@ -178,23 +200,17 @@ def candidate_segments(texts: DataFrame, min_bytes: int) -> DataFrame:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows = []
                 for key, text_key, text in zip(*(c.to_pylist() for c in batch.slice(at, ROWS_AT_ONCE).columns)):
-                    data = text.encode()
-                    hashes, every = anchors_of(data, min_bytes)
-                    anchors, starts, lengths = segments(every, min_bytes)
-                    place = anchors >> np.uint64(64 - SKETCH_BITS)
-                    hit = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                    for anchor, start, length in zip(anchors[hit], starts[hit].tolist(), lengths[hit].tolist()):
-                        part = data[start : start + length]
-                        inner = np.count_nonzero(hashes[start : start + length - ANCHOR_BYTES + 1] == anchor) > 1
-                        name = xxhash.xxh3_128_digest(part)
-                        rows.append((key, text_key, int(anchor.view(np.int64)), start, name, part, inner))
-                columns = list(zip(*rows)) or [[]] * 7
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
-
-    names = ["id", "text_key", "anchor", "start", "segment", "bytes", "inner"]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.bool_()]
-    ddl = "id bigint, text_key bigint, anchor bigint, start bigint, segment binary, bytes binary, inner boolean"
-    return texts.select("id", "text_key", "text").mapInArrow(pick, ddl)
+                    for anchor, start, part, name, hashes in hits(text.encode(), bits):
+                        row = (int(anchor.view(np.int64)), name)
+                        if with_bytes:
+                            rows.append((*row, part))
+                        else:
+                            inner = np.count_nonzero(hashes == anchor) > 1
+                            rows.append((*row, key, text_key, start, len(part), inner))
+                columns = list(zip(*rows)) or [[]] * len(fields)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
+
+    return texts.select("id", "text_key", "text").mapInArrow(pick, from_arrow_schema(schema))
 
 
 SPANS = "anchor bigint, segment binary, spans array<struct<begin:int,end:int>>"
@@ -245,17 +261,20 @@ def compare_by_hash(different: DataFrame, min_bytes: int) -> DataFrame:
 
 def repeated_spans(texts: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """``id``, ``text_key`` and ``spans (begin, end)`` of every text with bytes that a repeated string covers."""
-    found = saved(candidate_segments(texts, min_bytes))
+    found = saved(segments_at(texts, repeated_anchors(texts, min_bytes), min_bytes, with_bytes=False))
     distinct = found.groupBy("anchor", "segment").agg(
-        F.count("*").alias("copies"), F.first("bytes").alias("bytes"), F.first("inner").alias("inner")
+        F.count("*").alias("copies"), F.max("length").alias("length"), F.max("inner").alias("inner")
     )
     distinct = saved(distinct)
-    several = distinct.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("inner").alias("any_inner"))
-    several = several.where("kinds > 1 OR any_inner")
-    different = distinct.join(several, "anchor")
-    few = compare_segments(different.where(F.col("kinds") <= SORTED_SEGMENTS), min_bytes)
-    many = compare_by_hash(different.where(F.col("kinds") > SORTED_SEGMENTS), min_bytes)
-    whole = F.array(F.struct(F.lit(0).alias("begin"), F.length("bytes").alias("end")))
+    several = distinct.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("inner").alias("inner"))
+    several = saved(several.where("kinds > 1 OR inner").drop("inner"))
+    crowded = saved(several.where(F.col("kinds") > SORTED_SEGMENTS).select("anchor"))
+    # only these need their bytes, and one copy of each is enough
+    different = segments_at(texts, several, min_bytes, with_bytes=True).groupBy("anchor", "segment")
+    different = saved(different.agg(F.first("bytes").alias("bytes")))
+    few = compare_segments(different.join(crowded, "anchor", "left_anti"), min_bytes)
+    many = compare_by_hash(different.join(crowded, "anchor", "left_semi"), min_bytes)
+    whole = F.array(F.struct(F.lit(0).alias("begin"), F.col("length").alias("end")))
     copies = distinct.where("copies > 1").select("anchor", "segment", whole.alias("spans"))
     spans = copies.unionByName(few).unionByName(many)
     placed = found.select("id", "text_key", "anchor", "segment", "start").join(spans, ["anchor", "segment"])
