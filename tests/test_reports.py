@@ -184,7 +184,7 @@ def test_command_line(spark, scratch):
     from ticketlens.__main__ import main
 
     _write_inputs(spark, scratch)
-    args = ["--csv-folder", f"{scratch}/violations", "--data-folder", f"{scratch}/lookups", "--destination-folder", f"{scratch}/cli"]
+    args = ["--violations-folder", f"{scratch}/violations", "--lookup-folder", f"{scratch}/lookups", "--destination-folder", f"{scratch}/cli"]
     assert main(args) == 0
     assert len([n for n in os.listdir(f"{scratch}/cli") if n.endswith(".json")]) == 23
     with pytest.raises(Exception):

@@ -8,8 +8,8 @@ import sys
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ticketlens", description="Write the parking-violation count reports.")
-    parser.add_argument("--csv-folder", required=True, help="folder of violation CSV files")
-    parser.add_argument("--data-folder", required=True, help="folder with plates.csv, states.csv and violation_codes.json")
+    parser.add_argument("--violations-folder", required=True, help="folder of violation CSV files")
+    parser.add_argument("--lookup-folder", required=True, help="folder with plates.csv, states.csv and violation_codes.json")
     parser.add_argument("--destination-folder", default=".", help="where the reports are written")
     parser.add_argument("--partition-number", type=int, default=1, help="most files per report")
     parser.add_argument("--codes-path", default=None, help="code list JSON array, if not in the data folder")
@@ -23,8 +23,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName("ticketlens-reports").getOrCreate()
     paths = run_report_suite(
         spark,
-        args.csv_folder,
-        args.data_folder,
+        args.violations_folder,
+        args.lookup_folder,
         args.destination_folder,
         args.partition_number,
         args.overwrite,
