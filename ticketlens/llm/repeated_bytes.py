@@ -149,8 +149,12 @@ def runs_of(starts: np.ndarray, min_bytes: int) -> list[tuple[int, int]]:
 
 
 def sketch_of(anchors: DataFrame) -> np.ndarray:
-    """Bits, of a fixed number, that are set for all of ``anchors``; a false hit only costs a comparison."""
-    bit = F.shiftrightunsigned("anchor", 64 - SKETCH_BITS) + 1
+    """Bits, of a fixed number, that are set for all of ``anchors``; a false hit only costs a comparison.
+
+    The low bits of an anchor choose its place: anchors are the least of many
+    hashes, so their high bits are mostly zero.
+    """
+    bit = F.col("anchor").bitwiseAND(F.lit((1 << SKETCH_BITS) - 1)) + 1
     marks = anchors.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("position"))
     sketch = np.zeros((1 << SKETCH_BITS) // 8, np.uint8)
     for row in marks.groupBy("bucket").agg(F.bitmap_construct_agg("position").alias("bits")).collect():
@@ -188,7 +192,7 @@ def segments_at(texts: DataFrame, anchors: DataFrame, min_bytes: int, with_bytes
     def hits(data: bytes, bits: np.ndarray) -> Iterator[tuple]:
         hashes, every = anchors_of(data, min_bytes)
         found, starts, lengths = segments(every, min_bytes)
-        place = found >> np.uint64(64 - SKETCH_BITS)
+        place = found & np.uint64((1 << SKETCH_BITS) - 1)
         hit = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
         for anchor, start, length in zip(found[hit], starts[hit].tolist(), lengths[hit].tolist()):
             part = data[start : start + length]
