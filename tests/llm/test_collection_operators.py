@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from ticketlens.llm import fingerprints, line_dedup, mixing, near_dedup, repeated_bytes
 from ticketlens.llm.components import smallest_reachable
@@ -146,3 +147,14 @@ def test_mixed_documents_hold_the_words_taken(spark):
         words[row.doc_id] += len(row.text.split())
         assert texts[row.doc_id].startswith(row.text) and row.n_chars == len(row.text)
     assert words == Counter({i: n for i, n in taken.items() if n})
+
+
+@pytest.mark.parametrize("length", [1, 2, 3, 7, 12])
+def test_string_comparison_finds_what_counting_finds(length):
+    rng = random.Random(length)
+    for letters in [b"a", b"ab", b"abcd"] * 20:
+        texts = [bytes(rng.choices(letters, k=rng.randrange(40))) for _ in range(rng.randrange(1, 8))]
+        places = [range(len(t) - length + 1) for t in texts]
+        copies = Counter(t[i : i + length] for t, at in zip(texts, places) for i in at)
+        expected = [[i for i in at if copies[t[i : i + length]] > 1] for t, at in zip(texts, places)]
+        assert [found.tolist() for found in repeated_bytes.repeated_starts(texts, length)] == expected

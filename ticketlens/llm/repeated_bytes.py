@@ -95,20 +95,28 @@ def segments(anchors: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarra
 
 
 def suffix_array(codes: np.ndarray) -> np.ndarray:
-    """Order of all suffixes of ``codes``, whose last code occurs nowhere else, by prefix doubling."""
-    n, width = len(codes), 1
-    rank = codes.astype(np.int64)
+    """Order of all suffixes of ``codes``, whose last code occurs nowhere else, by prefix doubling.
+
+    The first round already compares as many codes as fit into one number.
+    """
+    n = len(codes)
+    bits = int(codes.max() + 1).bit_length()
+    width = min(n, 63 // bits)
+    key = np.zeros(n, np.int64)
+    for ahead in range(width):
+        key <<= bits
+        key[: n - ahead] += codes[ahead:] + 1
     while True:
-        ahead = np.zeros(n, np.int64)
-        ahead[: n - width] = rank[width:] + 1
-        key = rank * (int(ahead.max()) + 1) + ahead
         order = np.argsort(key)
         ordered = key[order]
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(np.concatenate([[False], ordered[1:] != ordered[:-1]]))
-        width *= 2
         if rank[order[-1]] == n - 1:
             return order
+        following = np.zeros(n, np.int64)
+        following[: n - width] = rank[width:] + 1
+        key = rank * (n + 1) + following
+        width *= 2
 
 
 def repeated_starts(strings: list[bytes], min_bytes: int = MIN_BYTES) -> list[np.ndarray]:
@@ -119,23 +127,28 @@ def repeated_starts(strings: list[bytes], min_bytes: int = MIN_BYTES) -> list[np
     codes[ends] = 256 + np.arange(len(strings))  # an end of its own, so that nothing matches across strings
     order = suffix_array(codes)
     transform = codes[order - 1]
-    # rows sorted by their preceding code: row i extended backwards is suffix number place[i]
+    # rows sorted by their preceding code: row rows[i] extended backwards is suffix number i
     rows = np.argsort(transform * len(codes) + np.arange(len(codes)))
-    first, second = rows[:-1], rows[1:]
-    # apart[j]: suffixes j-1 and j are known to share fewer bytes than the current length
-    apart = np.ones(len(codes) + 1, bool)
-    open_ = np.flatnonzero(transform[first] == transform[second])
-    apart[open_ + 1] = False
-    first, second = first[open_], second[open_]
+    place = np.empty_like(rows)
+    place[rows] = np.arange(len(rows))
+    # apart[i]: suffixes i-1 and i are known to share fewer bytes than the current length
+    apart = np.ones(len(codes), bool)
+    apart[1:] = transform[rows[1:]] != transform[rows[:-1]]
+    # where rows of other codes lie between the two rows that i-1 and i extend, any border among them counts
+    wide = np.flatnonzero(~apart)
+    wide = wide[rows[wide] - rows[wide - 1] > 1]
+    borders = np.flatnonzero(apart)
     for _ in range(1, min_bytes):
-        borders = np.cumsum(apart, dtype=np.int32)
-        split = borders[second] > borders[first]
-        if not split.any():
+        if not len(borders):
             break
-        apart[open_[split] + 1] = True
-        open_, first, second = open_[~split], first[~split], second[~split]
+        crossed = np.searchsorted(borders, rows[wide], "right") > np.searchsorted(borders, rows[wide - 1], "right")
+        reached = np.concatenate([place[borders], wide[crossed]])
+        borders = np.unique(reached[~apart[reached]])
+        apart[borders] = True
+        wide = wide[~apart[wide]]
+    same = np.flatnonzero(~apart)
     found = np.zeros(len(codes), bool)
-    found[order[open_]] = found[order[open_ + 1]] = True
+    found[order[same]] = found[order[same - 1]] = True
     return [np.flatnonzero(found[end - size : end]) for end, size in zip(ends, sizes)]
 
 
