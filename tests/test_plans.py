@@ -60,3 +60,8 @@ def test_year_reports_parse_each_date_once(spark, folder, job):
     df = job(spark, folder)
     df.collect()
     assert _plan(df).count("gettimestamp") == 1
+
+
+def test_years_are_placed_without_a_range_sort(spark, folder):
+    plan = _plan(batch.filter_by_years(spark, folder))
+    assert "Exchange" in plan and "rangepartitioning" not in plan and "Sort" not in plan

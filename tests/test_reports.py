@@ -171,6 +171,15 @@ def test_suite_writes_nothing_beside_an_existing_report(spark, scratch):
     assert os.listdir(f"{scratch}/out") == ["violation_count_by_year.json"]
 
 
+def test_only_chosen_reports_are_written(spark, scratch):
+    _write_inputs(spark, scratch)
+    name = "violation_count_by_registration_state"
+    run_report_suite(spark, f"{scratch}/violations", f"{scratch}/lookups", f"{scratch}/out", only=[name])
+    assert os.listdir(f"{scratch}/out") == [f"{name}.json"]
+    with pytest.raises(ValueError):
+        run_report_suite(spark, f"{scratch}/violations", f"{scratch}/lookups", f"{scratch}/out", only=["no_such_report"])
+
+
 def _lookup_frames(spark):
     plates, states, raw_codes = lookups(spark)
     return plates, states, normalize_violation_codes(raw_codes)

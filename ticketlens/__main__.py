@@ -14,6 +14,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--partition-number", type=int, default=1, help="most files per report")
     parser.add_argument("--codes-path", default=None, help="code list JSON array, if not in the data folder")
     parser.add_argument("--overwrite", action="store_true", help="replace existing reports")
+    parser.add_argument("--report", action="append", help="write only this report (may be repeated), for example violation_count_by_year")
     args = parser.parse_args(argv)
 
     from pyspark.sql import SparkSession
@@ -29,6 +30,7 @@ def main(argv: list[str] | None = None) -> int:
         args.partition_number,
         args.overwrite,
         args.codes_path,
+        only=args.report,
     )
     for p in paths:
         print(p)

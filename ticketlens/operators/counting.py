@@ -16,8 +16,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.operators.joins import bounded_broadcast
-
 REPORT_FIRST_YEAR = 2014
 REPORT_LAST_YEAR = 2019
 
@@ -57,16 +55,18 @@ def filter_by_years(df: DataFrame, years: Iterable[int]) -> DataFrame:
 
     A year listed twice does not repeat rows; an empty list gives no rows.
     """
-    wanted = sorted({int(y) for y in years})
-    cond = F.col("issueYear").isin(wanted) if wanted else F.lit(False)
-    # Few distinct years: the extra keys, down to each row's position in the
-    # scan, let the range partitioner split one year (or a large group of
-    # identical rows) over many tasks instead of one task per year. The
-    # position is taken before the year test, which keeps the test above the
-    # projection that parses the issue date, so each date is parsed once.
-    kept = df.withColumn("_position", F.monotonically_increasing_id()).filter(cond)
-    ordered = kept.orderBy(F.desc("issueYear"), F.asc("summonsNumber"), F.asc("_position"))
-    return ordered.drop("_position")
+    wanted = sorted({int(y) for y in years}, reverse=True)
+    if not wanted:
+        return df.filter(F.lit(False))
+    # Each year gets its own range of partitions, newest first, and spreads over
+    # them by scan position, so nothing is sorted or sampled. The position is
+    # taken before the year test, which keeps the test above the projection
+    # that parses the issue date, so each date is parsed once.
+    parts = -(-int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // len(wanted))
+    kept = df.withColumn("_position", F.monotonically_increasing_id()).filter(F.col("issueYear").isin(wanted))
+    nth_year = F.array_position(F.array(*map(F.lit, wanted)), F.col("issueYear")) - 1
+    target = (nth_year * parts + F.col("_position") % parts).cast("int")
+    return kept.repartitionById(len(wanted) * parts, target).drop("_position")
 
 
 def filter_year_range(df: DataFrame, first: int = REPORT_FIRST_YEAR, last: int = REPORT_LAST_YEAR) -> DataFrame:
@@ -119,14 +119,12 @@ def label_counts(
     label: str,
     out: str,
     by: Sequence[str] = (),
-    small_lookup: bool | None = None,
 ) -> DataFrame:
     """Pre-aggregated ``counts`` (``by``, ``key``, ``count``) summed per lookup label.
 
     The label column is renamed ``out``; a null label forms its own group.
     """
     lk = lookup.select(F.col(lookup_key).alias("_lookup_key"), F.col(label).alias("_label"))
-    lk = bounded_broadcast(lk, small=small_lookup)
     joined = counts.join(lk, counts[key] == lk["_lookup_key"], "inner")
     return joined.groupBy(*by, F.col("_label").alias(out)).agg(F.sum("count").cast("long").alias("count"))
 
@@ -139,10 +137,9 @@ def count_by_lookup(
     label: str,
     out: str,
     by: Sequence[str] = (),
-    small_lookup: bool | None = None,
 ) -> DataFrame:
     """Clean rows paired with a lookup by exact key equality, counted by label."""
-    return label_counts(count_by(clean, *by, key), key, lookup, lookup_key, label, out, by, small_lookup)
+    return label_counts(count_by(clean, *by, key), key, lookup, lookup_key, label, out, by)
 
 
 def count_by_plate_type(clean: DataFrame, plate_types: DataFrame, by: Sequence[str] = ()) -> DataFrame:

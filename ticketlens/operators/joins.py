@@ -1,49 +1,32 @@
-"""Join helpers with an explicit bound on what is broadcast."""
+"""Clean violations joined with the lookups.
+
+No join is forced: Spark broadcasts a lookup whose measured size in bytes is
+under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles a larger one.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups are broadcast only when they are proven to hold at most this many rows;
-# a larger table is joined by a shuffle instead.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows. Reads at most ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, small: bool | None = None) -> DataFrame:
-    """``df`` marked for broadcast when it is proven small, else unchanged.
-
-    ``small`` lets a caller that has already checked the size skip the check.
-    An unmarked table is still broadcast by Spark's own size estimate or by
-    adaptive execution when it turns out small at run time.
-    """
-    if small is None:
-        small = row_count_at_most(df, max_rows)
-    return F.broadcast(df) if small else df
-
 
 def with_plate_description(clean: DataFrame, plate_types: DataFrame) -> DataFrame:
     """Clean rows with their plate type's ``description``; unmatched and null types drop out.
 
     A plate type listed twice in the lookup pairs each row with both entries.
     """
-    lk = bounded_broadcast(plate_types.select(F.col("plateType").alias("_plate_type"), "description"))
+    lk = plate_types.select(F.col("plateType").alias("_plate_type"), "description")
     joined = clean.join(lk, clean["plateType"] == lk["_plate_type"], "inner")
     return joined.select(*[clean[c] for c in clean.columns], lk["description"])
 
 
 def with_state(clean: DataFrame, states: DataFrame) -> DataFrame:
     """Clean rows with the state lookup's ``code`` and ``state``, matched exactly on the registration state."""
-    lk = bounded_broadcast(states.select("code", "state"))
+    lk = states.select("code", "state")
     return clean.join(lk, clean["registrationState"] == lk["code"], "inner")
 
 
 def with_code_definition(clean: DataFrame, codes: DataFrame) -> DataFrame:
     """Clean rows with the code list's ``definition`` and ``code``, matched on the numeric violation code."""
-    lk = bounded_broadcast(codes.select("definition", "code"))
+    lk = codes.select("definition", "code")
     return clean.join(lk, clean["violationCode"] == lk["code"], "inner")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ticketlens.functions.parsing import fiscal_year, parse_issue_date
 from ticketlens.operators.cleaning import clean_violations, is_kept, type_violations
 from ticketlens.operators.counting import count_by, sort_report
-from ticketlens.operators.joins import bounded_broadcast
 from ticketlens.plans import duckdb_sql
 from ticketlens.schemas import CLEAN_VIOLATION_SCHEMA
 from ticketlens.sources import tables
@@ -57,8 +56,7 @@ def unmatched_keys(clean: DataFrame, plate_types: DataFrame, states: DataFrame,
         .filter(F.col("key").isNotNull())
         .distinct()
     )
-    missing = counts.join(bounded_broadcast(known), ["lookup", "key"], "left_anti")
-    return missing.orderBy("lookup", F.desc("count"), F.asc_nulls_last("key"))
+    return counts.join(known, ["lookup", "key"], "left_anti")
 
 
 def unmatched_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,7 +198,7 @@ def approx_plates_per_state(clean: DataFrame, states: DataFrame) -> DataFrame:
     not change a distinct count.
     """
     sketches = clean.groupBy("registrationState").agg(F.hll_sketch_agg("plateId", HLL_LG_K).alias("sketch"))
-    lk = bounded_broadcast(states.select(F.col("code"), F.col("state")))
+    lk = states.select("code", "state")
     joined = sketches.join(lk, sketches["registrationState"] == lk["code"], "inner")
     merged = joined.groupBy("state").agg(F.hll_union_agg("sketch").alias("sketch"))
     estimates = merged.select("state", F.hll_sketch_estimate("sketch").cast("double").alias("plates"))

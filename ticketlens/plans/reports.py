@@ -17,6 +17,7 @@ them, so the writes never go back to the violations.
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -35,7 +36,6 @@ from ticketlens.operators.counting import (
     sort_by_count_desc,
     sort_by_year_desc,
 )
-from ticketlens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, row_count_at_most
 from ticketlens.sinks.json import refuse_existing, write_sorted_json
 from ticketlens.schemas import REPORT_ROWS_SCHEMA
 
@@ -56,8 +56,8 @@ class Report:
     year: int | None = None  # calendar issue year of a per-year report
 
 
-def report_catalog(years=REPORT_YEARS) -> list[Report]:
-    """All reports, in the order the job writes them."""
+def report_catalog(years=REPORT_YEARS, only: Collection[str] | None = None) -> list[Report]:
+    """All reports, or those named in ``only``, in the order the job writes them."""
     reports = [
         Report("violation_by_plate_type_all", "plateType", "plateType", "plate_types"),
         Report("violation_count_by_registration_state", "registrationState", "state", "states"),
@@ -71,7 +71,11 @@ def report_catalog(years=REPORT_YEARS) -> list[Report]:
             Report(f"violation_count_by_registration_state_fy{y}", "registrationState", "state", "states", y),
             Report(f"violation_count_by_violation_definition_fy{y}", "violationCode", "definition", "codes", y),
         ]
-    return reports
+    if only is None:
+        return reports
+    if unknown := set(only) - {r.name for r in reports}:
+        raise ValueError(f"no such report: {', '.join(sorted(unknown))}")
+    return [r for r in reports if r.name in only]
 
 
 # ---------------------------------------------------------------------------
@@ -195,7 +199,6 @@ def report_rows_from_counts(
     states: DataFrame,
     codes: DataFrame,
     years=REPORT_YEARS,
-    small_lookups: bool | None = None,
 ) -> DataFrame:
     """All reports as ``(report, key, count)`` from dimension counts (see :func:`dimension_counts`).
 
@@ -204,14 +207,9 @@ def report_rows_from_counts(
     year's report when the year is reported, and for violation codes the code
     and year reports); one aggregation then sums every report. The plan reads
     ``dc`` once, so no sharing or caching is needed to scan the violations once.
-    ``small_lookups`` passes an earlier size check of the lookups (streaming
-    jobs check their static lookups once, not every batch).
     """
-    lookup_rows = _labels_by_key(plate_types, states, codes)
-    # Gathered labels are never more than the lookup rows, so counting those proves the bound.
-    small = small_lookups if small_lookups is not None else row_count_at_most(lookup_rows, DEFAULT_BROADCAST_ROWS)
-    labels = _gather_labels(lookup_rows)
-    joined = dc.join(bounded_broadcast(labels, small=small), ["dimension", "key"], "left")
+    labels = _gather_labels(_labels_by_key(plate_types, states, codes))
+    joined = dc.join(labels, ["dimension", "key"], "left")
     exploded = joined.selectExpr("count", f"inline({_report_entries_sql(years)})")
     return exploded.groupBy("report", "key").agg(F.sum("count").cast("long").alias("count"))
 
@@ -274,6 +272,7 @@ def write_report_rows(
     overwrite: bool = False,
     parallelism: int = 8,
     years=REPORT_YEARS,
+    only: Collection[str] | None = None,
 ) -> list[str]:
     """Write saved report rows ``(report, key, count)`` as one sorted JSON output per report.
 
@@ -284,7 +283,7 @@ def write_report_rows(
     """
     base = destination.rstrip("/")
     jobs = []
-    for report in report_catalog(years):
+    for report in report_catalog(years, only):
         key = F.col("key").cast(_KEY_TYPES.get(report.key, "string")).alias(report.key)
         df = rows.filter(F.col("report") == report.name).select(key, "count")
         if report.dimension == "issueYear":
@@ -312,18 +311,20 @@ def write_report_suite(
     overwrite: bool = False,
     parallelism: int = 8,
     years=REPORT_YEARS,
+    only: Collection[str] | None = None,
 ) -> list[str]:
-    """Write all reports under ``destination`` as ``<name>.json``; returns their paths.
+    """Write all reports, or those named in ``only``, under ``destination`` as ``<name>.json``; returns their paths.
 
     The violations are scanned and counted once; the resulting report rows
     (their number depends on the distinct keys, not on the violations) are
     saved once, so the 23 writes never go back to the violations.
     """
+    names = [r.name for r in report_catalog(years, only)]
     if not overwrite:  # before any work, so that a folder never mixes two runs
-        refuse_existing(clean.sparkSession, [f"{destination.rstrip('/')}/{r.name}.json" for r in report_catalog(years)])
-    rows = save_shared(report_rows(clean, plate_types, states, codes, years))
+        refuse_existing(clean.sparkSession, [f"{destination.rstrip('/')}/{name}.json" for name in names])
+    rows = save_shared(report_rows(clean, plate_types, states, codes, years).filter(F.col("report").isin(names)))
     try:
-        return write_report_rows(rows, destination, partitions, overwrite, parallelism, years)
+        return write_report_rows(rows, destination, partitions, overwrite, parallelism, years, only)
     finally:
         if rows.is_cached:
             rows.unpersist()

@@ -13,6 +13,8 @@ or call :func:`run_report_suite` with a session.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import SparkSession
 
 from ticketlens.operators.cleaning import clean_violations
@@ -31,11 +33,12 @@ def run_report_suite(
     overwrite: bool = False,
     codes_path: str | None = None,
     csv_options: dict | None = None,
+    only: Collection[str] | None = None,
 ) -> list[str]:
-    """Load, clean and count once, then write every report; returns the written paths."""
+    """Load, clean and count once, then write every report, or those named in ``only``; returns the written paths."""
     lookups = lookup_folder.rstrip("/")
     raw = read_violation_csv(spark, violations_folder, **(csv_options or {}))
     plates = read_plate_types_csv(spark, f"{lookups}/plates.csv")
     states = read_states_csv(spark, f"{lookups}/states.csv")
     codes = normalize_violation_codes(read_violation_codes_json(spark, codes_path or f"{lookups}/violation_codes.json"))
-    return write_report_suite(clean_violations(raw), plates, states, codes, destination, partitions, overwrite)
+    return write_report_suite(clean_violations(raw), plates, states, codes, destination, partitions, overwrite, only=only)

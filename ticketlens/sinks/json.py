@@ -7,14 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 
-def refuse_existing(spark: SparkSession, paths: Sequence[str]) -> None:
-    """Raise ``FileExistsError`` if any of the outputs exists already."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    if found := [path for path in paths if (p := hadoop(path)).getFileSystem(conf).exists(p)]:
-        raise FileExistsError(f"output exists already: {', '.join(found)}")
-
-
 def refuse_existing(spark: SparkSession, paths: Sequence[str]) -> None:
     """Raise ``FileExistsError`` if any of the outputs exists already."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
