@@ -125,6 +125,20 @@ def test_main_text(spark):
     assert right > 85
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><title>t</title><script>x</script><body><p>Shown.</p></body></html>",
+        "<head><meta charset=utf-8><title>t</title><p>Shown.</p>",
+        "<head><style>p {}</style><template><p>x</p></template>\n<b>Shown.</b>",
+        "<head><head><title>t</title>Shown.",
+        "<head><title>t</title></head><body><p>Shown.</p>",
+    ],
+)
+def test_a_head_ends_without_its_end_tag(page):
+    assert [node.text for node in PageTree(page).nodes if node.text] == ["Shown."]
+
+
 def test_boosted_trees_learn_an_interaction():
     x = np.random.default_rng(7).random((2000, 3))
     y = ((x[:, 0] > 0.5) & (x[:, 1] > 0.3)).astype(float)

@@ -14,6 +14,8 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never shown as text.
 HIDDEN = frozenset("head noscript script style svg template title".split())
+#: What a head can hold; anything else ends it, since its end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound head link meta noscript script style template title".split())
 #: An element of these kinds ends an open one of the same kind.
 SELF_CLOSING = frozenset("dd dt li option p td th tr".split())
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -46,6 +48,9 @@ class PageTree(HTMLParser):
     def _block(self) -> int:
         return self._open[-1][1] if self._open else 0
 
+    def _directly_in_head(self) -> bool:
+        return bool(self._open) and self._open[-1][0] == "head"
+
     def _end_run(self) -> None:
         text = " ".join("".join(self._run).split())
         if text:
@@ -56,7 +61,9 @@ class PageTree(HTMLParser):
         self._run, self._run_links = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "body"):
+        if tag == "body" or tag not in IN_HEAD and self._directly_in_head():
+            self.handle_endtag("head")
+        if tag in ("html", "body") or tag == "head" and self._directly_in_head():
             return
         if tag == "br":
             self._run.append(" ")
@@ -91,6 +98,8 @@ class PageTree(HTMLParser):
         del self._open[place:]
 
     def handle_data(self, data: str) -> None:
+        if self._directly_in_head() and data.strip():
+            self.handle_endtag("head")
         if not self._hidden:
             self._run.append(data)
             self._run_links += len(data) * (self._links > 0)
