@@ -138,15 +138,41 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(documents.limit(0)).count() == 0
 
 
-def test_mixed_documents_hold_the_words_taken(spark):
-    texts = [" ".join(f"w{k}" for k in range(n)) for n in (50, 7, 120, 3)] + [None]
+def test_mixed_documents_hold_just_the_words_drawn(spark):
+    texts = [" ".join(f"w{k}" for k in range(n)) for n in (900, 800, 120, 3)] + [None, " a\nb  "]
+    rows = [(i, t, "ab"[i % 2]) for i, t in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "0L AS n_chars")
+    drawn, got = Counter(), Counter()
+    for row in mixing.draw_words(documents, 16).collect():
+        assert row.taken == sum(d.until - d.first for d in row.drawn)
+        drawn.update((row.doc_id, k) for d in row.drawn for k in range(d.first, d.until))
+    for row in mixing.mixed_documents(documents, 16).collect():
+        assert row.text in texts[row.doc_id] and row.n_chars == len(row.text)
+        places = {word: k for k, word in enumerate(texts[row.doc_id].split())}
+        got.update((row.doc_id, places[word]) for word in row.text.split())
+    assert got == drawn
+    long = [k for i, k in drawn if i == 0]
+    assert 0 < len(long) < 900 and max(long) >= len(long)  # not just the first words
+
+
+def test_slots_of_the_mix_are_filled_once(spark):
+    texts = [" ".join(["w"] * n) for n in (50, 7, 120, 3, 33)]
     documents = spark.createDataFrame([(i, t, "ab"[i % 2]) for i, t in enumerate(texts)], "doc_id long, text string, source string")
-    taken = {r.doc_id: r.taken for r in mixing.mix(documents, 16).collect()}
-    words = Counter()
-    for row in mixing.mixed_documents(documents.selectExpr("*", "0L AS n_chars"), 16).collect():
-        words[row.doc_id] += len(row.text.split())
-        assert texts[row.doc_id].startswith(row.text) and row.n_chars == len(row.text)
-    assert words == Counter({i: n for i, n in taken.items() if n})
+    filled, shards = Counter(), {}
+    for row in mixing.draw_words(documents, 16).collect():
+        for d in row.drawn:
+            filled[row.source, d.slot] += d.until - d.first
+            assert shards.setdefault((row.source, d.slot), d.shard) == d.shard
+    slots = mixing.draw_slots(mixing.source_targets(documents.select("source", mixing.count_words().alias("size"))), 16)
+    assert {(r.source, r.slot): (r.words, r.shard) for r in slots.collect()} == {k: (n, shards[k]) for k, n in filled.items()}
+
+
+def test_mixed_documents_with_null_and_repeated_ids(spark):
+    texts = ["a b c", "d e", "d e", "f g h i", "k", "k"]
+    rows = list(zip([None, None, None, 5, 5, 5], texts, ["s"] * 6))
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "0L AS n_chars")
+    got = [(r.doc_id, r.text) for r in mixing.mixed_documents(documents, 4).collect()]
+    assert Counter(got) == Counter((i, t) for i, t, _ in rows)  # a single source is taken once, as it is
 
 
 @pytest.mark.parametrize("length", [1, 2, 3, 7, 12])

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketlens.llm.rows import ROW_KEY, with_row_key
+
 BLOCK_WORDS = 1024
 SHARDS = 256
 #: A source is taken at most so many times.
@@ -62,7 +64,7 @@ def permuted(x: Column, size: Column, key: Column, back: bool = False) -> Column
 
 
 def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SHARDS) -> DataFrame:
-    """The slots of the mix: ``source``, ``slot``, ``shard``, ``block`` and ``words``, taken from the block's start.
+    """The slots of the mix: ``source``, ``turn``, ``slot``, ``shard``, ``block`` and ``words``, taken from the block's start.
 
     Whole passes take every block; the last pass takes permuted blocks until the
     target is met to the word, so its last block may be cut.
@@ -92,23 +94,23 @@ def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shards: int =
     left = F.col("rest") - (F.col("place") * block_words - missing)
     words = F.when(F.col("turn") < F.col("passes"), length).otherwise(F.least(length, left))
     shard = F.pmod(F.xxhash64("source", "slot"), F.lit(shards))
-    return slots.select("source", "slot", shard.alias("shard"), "block", words.alias("words")).where("words > 0")
+    return slots.select("source", "turn", "slot", shard.alias("shard"), "block", words.alias("words")).where("words > 0")
 
 
 def number_words(sized: DataFrame) -> DataFrame:
     """``sized`` with ``start``, the place of each text's first word in its source's stream.
 
-    Sources are numbered in parts by a hash of the id, so one that holds most
-    rows is still numbered by many tasks. ``part`` and ``row`` identify a row
-    within its source, also when ids repeat.
+    Sources are numbered in parts by a hash of the id (or of the row, if it has
+    none), so one that holds most rows is still numbered by many tasks. ``part``
+    and ``row`` identify a row within its source, also when ids repeat.
     """
-    parted = sized.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)))
+    parted = sized.withColumn("part", F.pmod(F.xxhash64(F.coalesce("doc_id", ROW_KEY[0])), F.lit(PARTS)))
     totals = parted.groupBy("source", "part").agg(F.sum("size").alias("total"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         F.col("source").alias("s"), F.col("part").alias("p"), F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset")
     )
-    within = Window.partitionBy("source", "part").orderBy("doc_id", "size")
+    within = Window.partitionBy("source", "part").orderBy("doc_id", "size", *ROW_KEY)
     rows = parted.withColumn("row", F.row_number().over(within))
     before = F.coalesce(F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     rows = rows.withColumn("before", before)
@@ -116,50 +118,79 @@ def number_words(sized: DataFrame) -> DataFrame:
     return joined.withColumn("start", F.col("offset") + F.col("before")).drop("s", "p", "offset", "before")
 
 
-def mix(documents: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken`` for every document.
+def draw_words(documents: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """Which words of every document fill which slots of the mix.
 
-    ``size`` counts the words of ``text`` (null: 0), ``taken`` those the mix
-    takes, repeats counted, at most three times the size. The same documents
-    give the same mix in any partitioning. Rows are told apart even if they
-    repeat; documents without words take part with 0.
+    ``drawn`` lists them as ``turn`` (the pass over the source), ``first`` and
+    ``until`` (places of words in the document, the last one excluded), ``slot``
+    and ``shard``, by turn and place. ``size`` counts the words of ``text``
+    (null: 0), ``taken`` those drawn, repeats counted. The same documents give
+    the same mix in any partitioning. Rows are told apart even if they repeat;
+    the columns of ``ROW_KEY`` lead back to them.
     """
-    sized = documents.select("doc_id", "source", count_words().alias("size"))
+    sized = with_row_key(documents).select("doc_id", "source", *ROW_KEY, count_words().alias("size"))
     targets = source_targets(sized)
-    taken = draw_slots(targets, block_words)
-    whole = F.least(F.lit(block_words), F.col("source_size") - F.col("block") * block_words)
-    taken = taken.join(targets.select(F.col("source").alias("s"), "source_size"), F.col("source").eqNullSafe(F.col("s")))
-    taken = taken.groupBy("s", "block").agg(
-        F.sum((F.col("words") == whole).cast("int")).alias("copies"),
-        F.sum(F.when(F.col("words") < whole, F.col("words")).otherwise(0)).alias("cut"),
-    )
+    slots = draw_slots(targets, block_words).withColumnRenamed("source", "s")
     end = F.col("start") + F.greatest("size", F.lit(1)) - 1
     spans = F.sequence(F.floor(F.col("start") / block_words).cast("bigint"), F.floor(end / block_words).cast("bigint"))
     pieces = number_words(sized).withColumn("piece", F.explode(spans))
-    first = F.greatest(F.col("start") - F.col("piece") * block_words, F.lit(0))
-    until = F.least(F.col("start") + F.col("size") - F.col("piece") * block_words, F.lit(block_words))
-    pieces = pieces.withColumns({"first": first, "until": until})
-    found = pieces.join(taken, F.col("source").eqNullSafe(F.col("s")) & (F.col("piece") == F.col("block")), "left")
-    words = F.col("copies") * (F.col("until") - F.col("first")) + F.greatest(
-        F.least("until", "cut") - F.col("first"), F.lit(0)
+    found = pieces.join(slots, F.col("source").eqNullSafe(F.col("s")) & (F.col("piece") == F.col("block")), "left")
+    block_start = F.col("piece") * block_words - F.col("start")
+    found = found.withColumns(
+        {"first": F.greatest(block_start, F.lit(0)), "until": F.least(block_start + F.col("words"), F.col("size"))}
+    )
+    some = F.col("slot").isNotNull() & (F.col("until") > F.col("first"))
+    result = found.groupBy("source", "part", "row", "doc_id", *ROW_KEY, "size").agg(
+        F.coalesce(F.sum(F.when(some, F.col("until") - F.col("first"))), F.lit(0)).alias("taken"),
+        F.array_sort(F.collect_list(F.when(some, F.struct("turn", "first", "until", "slot", "shard")))).alias("drawn"),
     )
-    result = found.groupBy("source", "part", "row", "doc_id", "size").agg(F.coalesce(F.sum(words), F.lit(0)).alias("taken"))
     about = targets.select(F.col("source").alias("s"), "source_size", "target")
     joined = result.join(about, F.col("source").eqNullSafe(F.col("s")))
-    return joined.select("doc_id", "source", "size", "source_size", "target", "taken")
+    return joined.select("doc_id", "source", "size", "source_size", "target", "taken", "drawn", *ROW_KEY)
+
+
+def mix(documents: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken`` for every document.
+
+    ``taken`` is at most three times the size; documents without words take part with 0.
+    """
+    return draw_words(documents, block_words).drop("drawn", *ROW_KEY)
+
+
+def stretches(drawn: Column) -> Column:
+    """``first`` and ``until`` of the unbroken stretches that the words drawn in one turn form."""
+    breaks = lambda a, b: a.isNull() | b.isNull() | (a["turn"] != b["turn"]) | (a["until"] != b["first"])
+    starts = F.filter(drawn, lambda d, i: (i == 0) | breaks(F.get(drawn, i - 1), d))
+    ends = F.filter(drawn, lambda d, i: breaks(d, F.get(drawn, i + 1)))
+    return F.arrays_zip(starts["first"].alias("first"), ends["until"].alias("until"))
 
 
 def mixed_documents(documents: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The mix as documents, with the columns of ``documents``: each as often as it is taken.
+    """The mix as documents, with the columns of ``documents``: just the words drawn, as often as they are drawn.
 
-    Whole copies come first; a last copy may be cut after the words still due.
-    A document of which nothing is taken is left out. ``n_chars`` follows the text.
+    Each pass over a source gives a row for every unbroken stretch of a document
+    that it draws, so words that don't follow each other are never joined. White
+    space stays with the word after it. A document of which nothing is drawn is
+    left out. ``n_chars`` follows the text.
     """
-    shares = mix(documents, block_words).where("taken > 0").select("doc_id", "size", "taken").dropDuplicates(["doc_id"])
-    copies = F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int")))
-    rows = documents.join(shares, "doc_id").withColumn("copy", copies)
-    due = (F.col("taken") - (F.col("copy") - 1) * F.col("size")).cast("int")
-    words = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    text = F.when(due >= F.col("size"), F.col("text")).otherwise(F.array_join(F.slice(words, 1, due), ""))
-    rows = rows.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("bigint"))
-    return rows.select(*documents.columns)
+    shares = draw_words(documents, block_words).where("taken > 0")
+    shares = shares.select(*ROW_KEY, "size", stretches(F.col("drawn")).alias("stretches"))
+    # equal rows share a key; each takes one of the shares
+    shares = shares.groupBy(*ROW_KEY).agg(F.first("size").alias("size"), F.collect_list("stretches").alias("shares"))
+    order = Window.partitionBy(*ROW_KEY).orderBy(ROW_KEY[0])
+    rows = with_row_key(documents).withColumn("equal_row", F.row_number().over(order)).join(shares, list(ROW_KEY))
+    own = F.get("shares", F.col("equal_row") - 1)
+    rows = rows.withColumn("stretches", own).where("stretches IS NOT NULL")
+    is_whole = lambda s: (s["first"] == 0) & (s["until"] == F.col("size"))
+    words = F.when(
+        ~F.forall("stretches", is_whole), F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    )
+
+    def part(words: Column, s: Column) -> Column:
+        length = s["until"] - s["first"] + (s["until"] == F.col("size")).cast("int")  # white space at the end
+        cut = F.slice(words, (s["first"] + 1).cast("int"), length.cast("int"))
+        return F.when(is_whole(s), F.col("text")).otherwise(F.array_join(cut, ""))
+
+    # as a variable of the outer function, the words are split once for all stretches
+    texts = F.flatten(F.transform(F.array(words), lambda w: F.transform("stretches", lambda s: part(w, s))))
+    return rows.withColumn("text", F.explode(texts)).withColumn("n_chars", F.char_length("text").cast("bigint")).select(*documents.columns)
