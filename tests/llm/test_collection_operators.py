@@ -47,23 +47,35 @@ def test_crowded_anchors_are_compared_by_hash(spark, monkeypatch):
 
 def test_repeated_lines(spark):
     texts = made_up_texts(2)
+    texts += ["\n\n".join(t.split("\n")) + "\n" for t in texts[:9] + texts[3:12] if t]  # with blank lines
+    lines = [t.split("\n") if t is not None else [] for t in texts]
+    first = {}
+    for i, own in enumerate(lines):
+        for k in range(len(own)):
+            for end in range(k + 1, len(own) + 1):
+                first.setdefault(tuple(own[k:end]), (i, k))
     for min_lines in (2, 3):
-        first, lines = {}, [t.split("\n") if t is not None else [] for t in texts]
-        for i, own in enumerate(lines):
-            for k in range(len(own)):
-                first.setdefault((own[k],), (i, k))
-                first.setdefault(tuple(own[k : k + min_lines]), (i, k))
         got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(frame(spark, texts), min_lines, 40).collect()}
         for i, own in enumerate(lines):
-            cut = {k for k, line in enumerate(own) if len(line.strip()) >= 40 and first[(line,)] != (i, k)}
-            for k in range(len(own) - min_lines + 1):
-                if first[tuple(own[k : k + min_lines])] != (i, k):
-                    cut |= set(range(k, k + min_lines))
+            cut = set()
+            for k in range(len(own)):
+                for end in range(k + 1, len(own) + 1):
+                    chars = [len(line.strip()) for line in own[k:end]]
+                    enough = sum(chars) >= 40 and (end == k + 1 or sum(map(bool, chars)) >= min_lines)
+                    if enough and chars[0] and chars[-1] and first[tuple(own[k:end])] != (i, k):
+                        cut |= set(range(k, end))
             kept = None if texts[i] is None else "\n".join(line for k, line in enumerate(own) if k not in cut)
             assert (got[i].text, got[i].n_removed) == (kept, len(cut))
             assert got[i].n_runs == sum(k - 1 not in cut for k in cut)
 
 
+def test_short_repeated_runs_stay(spark):
+    long = "a line that is long enough by itself to be cut"
+    texts = ["Yes.\nNo.\n\n\nSummary\nx", "Yes.\nNo.\n\n\nSummary\ny", f"{long}\nEnd.\nz", f"w\n{long}\nEnd."]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(frame(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: texts[1], 2: texts[2], 3: "w"}
+
+
 def test_near_duplicate_groups(spark):
     texts = made_up_texts(3)
     prints = np.array([near_dedup.fingerprint(t) for t in texts]).view(np.uint64)

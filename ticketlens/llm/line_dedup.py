@@ -1,21 +1,20 @@
-"""Removal of repeated runs of lines, through a suffix array over line sequences.
-
-Every document is a sequence of lines. Suffixes of these sequences are named by
-distributed prefix doubling: the name of a suffix at some depth is the first
-place in the collection with the same next lines, and two names ``depth`` lines
-apart make the name at twice the depth. Suffixes with one name are an interval
-of the suffix array whose common prefix is at least that deep. Places that
-repeat nothing drop out of each round, so rounds shrink quickly. Every line
-covered by an interval member other than the first is a later copy.
+"""Removal of repeated runs of lines.
+
+Every document is a sequence of lines. A run of lines that an earlier place has
+too is a later copy, if it holds enough text. Such a run is covered by its
+shortest stretches with enough text: from each line on, and back from each line.
+So only these are hashed and looked up, a few for each line, however long the
+runs are. The name of a stretch is the first place in the collection that has it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_LINES = 2
 MIN_CHARS = 40
+WHITE_SPACE = " \t\n\v\f\r"
 
 
 def name_by_first_place(places: DataFrame, keys: list[str]) -> DataFrame:
@@ -29,36 +28,63 @@ def name_by_first_place(places: DataFrame, keys: list[str]) -> DataFrame:
     return places.drop("name").join(repeated.drop("copies"), keys)
 
 
-def deepen(named: DataFrame, ahead: int) -> DataFrame:
-    """Name suffixes by their name and the one ``ahead`` lines further on in the same document."""
-    at = Window.partitionBy("doc_id").orderBy("line_no").rangeBetween(ahead, ahead)
-    pairs = named.withColumn("next", F.first("name").over(at)).where("next IS NOT NULL")
-    pairs = pairs.select("doc_id", "line_no", "chars", F.col("name").alias("here"), "next")
-    return name_by_first_place(pairs, ["here", "next"]).drop("here", "next")
+def shortest_stretches(lines: Column, min_lines: int, min_chars: int) -> Column:
+    """``line_no``, ``until`` (its last line), ``id`` and ``id2`` of the shortest stretches of ``lines`` with enough text.
+
+    ``lines`` are those that aren't blank, as ``line_no``, ``chars``, ``id`` and
+    ``id2``. Each has a character at least, which bounds the stretches.
+    """
+    min_lines = max(min_lines, 2)  # single lines are looked at apart
+    most = max(min_lines, min_chars)
+    is_enough = lambda s: (s["n"] >= min_lines) & (s["chars"] >= min_chars)
+    none = F.struct(F.lit(0).alias("n"), F.lit(0).alias("chars"))
+    add = lambda s, x: F.when(is_enough(s), s).otherwise(
+        F.struct((s["n"] + 1).alias("n"), (s["chars"] + x["chars"]).alias("chars"))
+    )
+    length = lambda near: F.aggregate(near, none, add, lambda s: F.when(is_enough(s), s["n"]).otherwise(0))
+
+    def from_line(x: Column, i: Column) -> Column:
+        back = F.reverse(F.slice(lines, F.greatest(i + 2 - most, F.lit(1)), F.least(i + 1, F.lit(most))))
+        ahead_n, back_n = length(F.slice(lines, i + 1, most)), length(back)
+        single = F.when(x["chars"] >= min_chars, F.slice(lines, i + 1, 1))
+        return F.array(single, F.slice(lines, i + 1, ahead_n), F.slice(lines, F.greatest(i + 2 - back_n, F.lit(1)), back_n))
+
+    def hashed(run: Column) -> Column:
+        # with the distances between lines, blank ones count for equality
+        content = F.transform(run, lambda x: F.struct(x["id"], x["id2"], x["line_no"] - F.get(run, F.lit(0))["line_no"]))
+        return F.struct(
+            F.get(run, F.lit(0))["line_no"].alias("line_no"),
+            F.element_at(run, -1)["line_no"].alias("until"),
+            F.xxhash64(content).alias("id"),
+            F.hash(content).alias("id2"),
+        )
+
+    # where each line is enough by itself, longer stretches tell only of the blank lines in them
+    span = lambda run: F.element_at(run, -1)["line_no"] - F.get(run, F.lit(0))["line_no"] + 1
+    tells = lambda run: (F.size(run) == 1) | (span(run) > F.size(run)) | F.exists(run, lambda x: x["chars"] < min_chars)
+    runs = F.filter(F.flatten(F.transform(lines, from_line)), lambda run: run.isNotNull() & (F.size(run) > 0) & tells(run))
+    return F.array_distinct(F.transform(runs, hashed))
 
 
 def later_copies(documents: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
     """``(doc_id, line_no)`` of every line in a repeated run, other than the run's first copy.
 
-    A run counts from ``min_lines`` lines on, or as a single line of
-    ``min_chars`` characters. Blank lines and null texts repeat nothing by
-    themselves. The first copy is the one with the smallest document id.
+    A run counts if it holds ``min_chars`` characters, white space at the ends
+    of lines left out, in a single line or in ``min_lines`` or more. Blank lines
+    count neither as lines nor as text: they go with a run that has text on both
+    sides of them, and stay at its ends. The first copy is the one with the
+    smallest document id.
     """
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashed = lines.select(
-        "doc_id", "line_no", F.length(F.trim("line")).alias("chars"), F.xxhash64("line").alias("id"), F.hash("line").alias("id2")
+    chars = lambda line: F.length(F.btrim(line, F.lit(WHITE_SPACE)))
+    line = lambda line, n: F.struct(
+        n.alias("line_no"), chars(line).alias("chars"), F.xxhash64(line).alias("id"), F.hash(line).alias("id2")
     )
-    named = name_by_first_place(hashed, ["id", "id2"]).drop("id", "id2")
-    is_later = F.col("name") != F.struct("doc_id", "line_no")
-    single = named.where(is_later & (F.col("chars") >= min_chars)).select("doc_id", "line_no")
-    depth = 1
-    while depth * 2 <= min_lines:
-        named, depth = deepen(named, depth), depth * 2
-    if depth < min_lines:  # two overlapping windows cover the rest
-        named = deepen(named, min_lines - depth)
-    covered = F.explode(F.sequence("line_no", F.col("line_no") + min_lines - 1))
-    runs = named.where(is_later).select("doc_id", covered.alias("line_no"))
-    return single.unionByName(runs).distinct()
+    lines = F.filter(F.transform(F.split("text", "\n"), line), lambda x: x["chars"] > 0)
+    # as a variable of the outer function, the lines are hashed once
+    found = F.flatten(F.transform(F.array(lines), lambda x: shortest_stretches(x, min_lines, min_chars)))
+    named = name_by_first_place(documents.select("doc_id", F.inline(found)), ["id", "id2"])
+    later = named.where(F.col("name") != F.struct("doc_id", "line_no"))
+    return later.select("doc_id", F.explode(F.sequence("line_no", "until")).alias("line_no")).distinct()
 
 
 def without(lines: Column, removed: Column) -> Column:
