@@ -90,6 +90,14 @@ def test_near_duplicate_groups(spark):
     assert near_dedup.with_groups(frame(spark, [])).count() == 0
 
 
+def test_one_of_each_group_with_null_and_repeated_ids(spark):
+    a, b, c, d = ("alpha beta gamma delta", "one two three four", "red green blue black", "north south east west")
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, c), (7, d), (None, d), (9, d)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(near_dedup.keep_one_of_each_group(documents).collect(), key=lambda r: r.text)
+    assert [tuple(r) for r in got] == [(None, a), (7, d), (None, b), (7, c)]
+
+
 def test_gray_index_finds_every_link():
     rng = random.Random(4)
     centres = [rng.getrandbits(64) for _ in range(30)]

@@ -19,11 +19,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.llm.components import smallest_reachable
-from ticketlens.llm.rows import add_columns, saved, ship_package
+from ticketlens.llm.rows import ROW_KEY, add_columns, saved, ship_package, with_row_key
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -186,6 +186,19 @@ def near_links(fingerprints: DataFrame, distance: int = MAX_DISTANCE, blocks: in
     return cells.mapInArrow(link, "a bigint, b bigint").distinct()
 
 
+def with_fingerprints(df: DataFrame, keys: list[str], shingle_words: int) -> DataFrame:
+    """``keys`` and fingerprint ``f`` of each row of ``df``, saved."""
+    make = lambda: lambda t: (fingerprint(t, shingle_words),)
+    return saved(add_columns(df.select(*keys, "text"), ["text"], "f bigint", make).drop("text"))
+
+
+def with_roots(distinct: DataFrame, distance: int) -> DataFrame:
+    """``distinct`` fingerprints ``f`` with ``root``, the smallest one reachable through links."""
+    roots = smallest_reachable(near_links(distinct.select("f"), distance))
+    rooted = distinct.join(roots, distinct["f"] == roots["node"], "left")
+    return rooted.select(*distinct.columns, F.coalesce("root", "f").alias("root"))
+
+
 def with_groups(
     df: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE, key: str = "doc_id"
 ) -> DataFrame:
@@ -195,20 +208,24 @@ def with_groups(
     are linked like any other. Rows with a null key keep their fingerprint and
     get the group's id, which is null only if no row of the group has a key.
     """
-    prints = add_columns(df.select(key, "text"), ["text"], "f bigint", lambda: lambda t: (fingerprint(t, shingle_words),))
-    prints = saved(prints.drop("text"))
+    prints = with_fingerprints(df, [key], shingle_words)
     # one row for each distinct fingerprint: copies need no comparing
-    distinct = prints.groupBy("f").agg(F.min(key).alias("first"))
-    roots = smallest_reachable(near_links(distinct.select("f"), distance))
-    rooted = distinct.join(roots, distinct["f"] == roots["node"], "left")
-    rooted = saved(rooted.select("f", "first", F.coalesce("root", "f").alias("root")))
+    rooted = saved(with_roots(prints.groupBy("f").agg(F.min(key).alias("first")), distance))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = rooted.join(firsts, "root").select("f", "component_id")
     return prints.join(groups, "f").select(key, F.lower(F.lpad(F.hex("f"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each_group(df: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """The rows of ``df`` whose ``doc_id`` is the smallest of their group of near-duplicates."""
-    groups = with_groups(df, shingle_words, distance)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return df.join(kept, "doc_id", "left_semi")
+    """One row of ``df`` for each group of near-duplicates: the one with the smallest ``doc_id``, null last.
+
+    Of rows that share this id, the content decides; of equal rows one is kept.
+    """
+    keyed = with_row_key(df)
+    prints = with_fingerprints(keyed, ["doc_id", *ROW_KEY], shingle_words)
+    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *ROW_KEY)
+    rooted = with_roots(prints.groupBy("f").agg(F.min(first).alias("first")), distance)
+    kept = rooted.groupBy("root").agg(F.min("first").alias("first")).select(*[f"first.{name}" for name in ROW_KEY])
+    equal_row = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(ROW_KEY[0]))
+    rows = keyed.withColumn("equal_row", equal_row).where("equal_row = 1")
+    return rows.join(kept, list(ROW_KEY), "left_semi").select(*df.columns)
