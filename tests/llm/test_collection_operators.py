@@ -141,6 +141,23 @@ def test_near_copies_by_brute_force(spark):
     assert {r.i: r.has_near for r in got.collect()} == want
 
 
+@pytest.mark.parametrize("radius, blocks", [(4, 6), (fingerprints.MAX_DISTANCE, fingerprints.BLOCKS)])
+def test_links_by_brute_force(spark, radius, blocks):
+    rng = random.Random(8)
+    centres = [rng.getrandbits(128) for _ in range(6)]
+    values = [rng.choice(centres) ^ sum(1 << b for b in rng.sample(range(128), rng.randint(0, 9))) for _ in range(90)]
+    signed = lambda n: n - (1 << 64) if n >> 63 else n
+    halves = [(i, signed(v & (2**64 - 1)), signed(v >> 64)) for i, v in enumerate(values)]
+    frame = spark.createDataFrame(halves, "i int, h1 long, h2 long")
+    got = {r.i: r for r in fingerprints.with_near_copies(frame, radius, blocks).collect()}
+    near = [{w for w in values if (v ^ w).bit_count() <= radius} for v in values]
+    assert [got[i].n_links for i in range(len(values))] == [len(n) - 1 for n in near]
+    group = list(range(len(values)))
+    for _ in values:
+        group = [min(group[j] for j, w in enumerate(values) if w in near[i]) for i in range(len(values))]
+    assert len({(got[i].near_group, g) for i, g in enumerate(group)}) == len(set(group)) == len({r.near_group for r in got.values()})
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(7)
     sizes = [rng.choice([0, 3, 40, 900]) for _ in range(200)]

@@ -13,13 +13,16 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketlens.llm.components import smallest_reachable
 from ticketlens.llm.rows import saved
 
 HALF = 64
 BITS = 2 * HALF
 LONGEST = 12
-MAX_DISTANCE = 4
-BLOCKS = 6
+#: Of copies of texts of 100 to 600 words with 2% of their words replaced, 79% lie within 10 bits, and 42% with 5%
+#: replaced; within 4 bits 36% and 10%.
+MAX_DISTANCE = 10
+BLOCKS = 12
 WORD_GAP = r"[\x20\x09-\x0D]+"
 #: Two votes fit one 64-bit sum: a bit and the one 32 places further up.
 LOW = (1 << 32) | 1
@@ -68,40 +71,65 @@ def distance(a: tuple[str, str], b: tuple[str, str]) -> Column:
     return sum((F.bit_count(F.col(x).bitwiseXOR(F.col(y))) for x, y in zip(a, b)), F.lit(0))
 
 
+def block_masks(blocks: int) -> list[tuple[int, int]]:
+    """The bits of each block in ``h1`` and ``h2``, as signed integers."""
+    edges = [BITS * i // blocks for i in range(blocks + 1)]
+    signed = lambda n: n - (1 << 64) if n >> 63 else n
+    masks = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:])]
+    return [(signed(mask & (2**64 - 1)), signed(mask >> 64)) for mask in masks]
+
+
 def block_keys(blocks: int, radius: int) -> Column:
     """A key for each choice of ``blocks - radius`` blocks: the fingerprint's bits in those blocks.
 
     Fingerprints within ``radius`` bits agree on at least that many whole
-    blocks, so they share a key in some table.
+    blocks, so they share a key in some table. The lowest ``blocks`` bits of a
+    key say which blocks are chosen.
     """
-    edges = [BITS * i // blocks for i in range(blocks + 1)]
-    signed = lambda n: n - (1 << 64) if n >> 63 else n
-    tables = []
-    for number, chosen in enumerate(combinations(range(blocks), blocks - radius)):
-        mask = sum((1 << edges[i + 1]) - (1 << edges[i]) for i in chosen)
-        low, high = signed(mask & (2**64 - 1)), signed(mask >> 64)
+    masks, tables = block_masks(blocks), []
+    for chosen in combinations(range(blocks), blocks - radius):
+        low, high = (sum(masks[i][half] for i in chosen) for half in (0, 1))
         parts = F.col("h1").bitwiseAND(F.lit(low)), F.col("h2").bitwiseAND(F.lit(high))
-        tables.append(F.xxhash64(F.lit(number), *parts))
+        number = F.lit(sum(1 << i for i in chosen)).cast("bigint")
+        tables.append(F.shiftleft(F.xxhash64(*parts), blocks).bitwiseOR(number))
     return F.array(*tables)
 
 
-def with_near_copies(fingerprints: DataFrame, radius: int = MAX_DISTANCE, blocks: int = BLOCKS) -> DataFrame:
-    """``fingerprints (h1, h2, ...)`` with ``has_near``: another row's fingerprint lies within ``radius`` bits.
-
-    Equal fingerprints are counted, not compared. Each distinct one enters
-    ``blocks`` choose ``radius`` tables and looks for one near neighbour under
-    its key, so large groups of alike texts don't multiply into pairs.
-    """
+def near_links(distinct: DataFrame, radius: int, blocks: int) -> DataFrame:
+    """Every pair ``(a, b)`` of distinct fingerprints within ``radius`` bits, once; each named by its hash."""
     if blocks <= radius:
         raise ValueError("blocks must exceed the radius")
-    distinct = fingerprints.groupBy("h1", "h2").agg(F.count("*").alias("copies"))
     table = distinct.select("h1", "h2", F.explode(block_keys(blocks, radius)).alias("key"))
-    other = table.select(F.col("h1").alias("o1"), F.col("h2").alias("o2"), F.col("key").alias("other_key"))
-    apart = distance(("h1", "h2"), ("o1", "o2"))
-    near = table.join(other, (F.col("key") == F.col("other_key")) & (apart > 0) & (apart <= radius), "left_semi")
-    near = near.select("h1", "h2").distinct().withColumn("near", F.lit(True))
-    found = distinct.join(near, ["h1", "h2"], "left")
-    found = found.select("h1", "h2", ((F.col("copies") > 1) | F.col("near").isNotNull()).alias("has_near"))
+    apart = distance(("a.h1", "a.h2"), ("b.h1", "b.h2"))
+    in_order = F.struct("a.h1", "a.h2") < F.struct("b.h1", "b.h2")
+    pairs = table.alias("a").join(table.alias("b"), (F.col("a.key") == F.col("b.key")) & (apart <= radius) & in_order)
+    # a pair that shares several keys counts where the first blocks it agrees on are chosen
+    differs = lambda half, mask: F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}")).bitwiseAND(F.lit(mask)) != 0
+    agreed = F.lit(0).cast("bigint")
+    for i, (low, high) in enumerate(block_masks(blocks)):
+        agreed += F.when(differs("h1", low) | differs("h2", high), 0).otherwise(1 << i)
+    chosen = F.col("a.key").bitwiseAND(F.lit((1 << blocks) - 1))
+    others = agreed - chosen
+    first = (others == 0) | (others.bitwiseAND(-others) > chosen)
+    return pairs.where(first).select(F.xxhash64("a.h1", "a.h2").alias("a"), F.xxhash64("b.h1", "b.h2").alias("b"))
+
+
+def with_near_copies(fingerprints: DataFrame, radius: int = 4, blocks: int = 6) -> DataFrame:
+    """``fingerprints (h1, h2, ...)`` with their links to all others within ``radius`` bits.
+
+    ``n_links`` counts the different fingerprints that near, ``has_near`` says
+    whether another row's is equal or near, and ``near_group`` is one number for
+    all rows linked directly or through others. Equal fingerprints are counted,
+    not compared.
+    """
+    distinct = fingerprints.groupBy("h1", "h2").agg(F.count("*").alias("copies"))
+    links = saved(near_links(distinct, radius, blocks))
+    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    nodes = ends.join(smallest_reachable(links), "node")
+    found = distinct.withColumn("node", F.xxhash64("h1", "h2")).join(nodes, "node", "left")
+    found = found.withColumn("n_links", F.coalesce("n_links", F.lit(0).cast("bigint")))
+    has_near = (F.col("copies") > 1) | (F.col("n_links") > 0)
+    found = found.select("h1", "h2", has_near.alias("has_near"), "n_links", F.coalesce("root", "node").alias("near_group"))
     return fingerprints.join(found, ["h1", "h2"])
 
 
@@ -140,8 +168,8 @@ def compare_with_edits(documents: DataFrame, parts: int) -> DataFrame:
     The edit replaces the second half of the text by the start of the document
     before it by id. Returns ``doc_id``, ``n_chars``, ``edited_sha256``, both
     fingerprints in hex, ``near_edited`` and ``near_next`` (likeness to the edited
-    text and to that other document) and ``has_near`` (another document is a
-    copy or near copy). Null texts count as empty. All steps after the texts
+    text and to that other document), ``has_near`` (another document is a copy or
+    near copy), ``n_links`` and ``near_group`` (see ``with_near_copies``). Null texts count as empty. All steps after the texts
     are dealt into ``parts`` ranges of ids work where the texts lie.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -160,7 +188,7 @@ def compare_with_edits(documents: DataFrame, parts: int) -> DataFrame:
     order = Window.partitionBy("part").orderBy("place")
     prints = prints.withColumns({"n1": F.lead("h1").over(order), "n2": F.lead("h2").over(order)}).where(~F.col("borrowed"))
     digits = lambda a, b: F.lower(F.concat(F.lpad(F.hex(a), 16, "0"), F.lpad(F.hex(b), 16, "0")))
-    return with_near_copies(saved(prints)).select(
+    return with_near_copies(saved(prints), MAX_DISTANCE, BLOCKS).select(
         "doc_id",
         "n_chars",
         "edited_sha256",
@@ -169,4 +197,6 @@ def compare_with_edits(documents: DataFrame, parts: int) -> DataFrame:
         likeness(("h1", "h2"), ("e1", "e2")).alias("near_edited"),
         likeness(("h1", "h2"), ("n1", "n2")).alias("near_next"),
         "has_near",
+        "n_links",
+        "near_group",
     )
