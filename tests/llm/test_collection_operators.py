@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ticketlens.llm import fingerprints, line_dedup, mixing, near_dedup, repeated_bytes
+from ticketlens.llm import fingerprints, jobs, line_dedup, mixing, near_dedup, repeated_bytes
 from ticketlens.llm.components import smallest_reachable
 
 COLUMNS = "doc_id long, text string, source string, N_CHARS string"
@@ -204,6 +204,12 @@ def test_slots_of_the_mix_are_filled_once(spark):
     assert {(r.source, r.slot): (r.words, r.shard) for r in slots.collect()} == {k: (n, shards[k]) for k, n in filled.items()}
 
 
+def test_the_mix_job_returns_slots_and_shards(spark, data_dir):
+    rows = jobs.mix_documents(spark, f"{data_dir}/sf0.001").collect()
+    assert all(r.taken == sum(d.until - d.first for d in r.drawn) for r in rows)
+    assert len({d.shard for r in rows for d in r.drawn}) > 1
+
+
 def test_mixed_documents_with_null_and_repeated_ids(spark):
     texts = ["a b c", "d e", "d e", "f g h i", "k", "k"]
     rows = list(zip([None, None, None, 5, 5, 5], texts, ["s"] * 6))

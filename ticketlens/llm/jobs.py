@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.llm import byte_bpe, fingerprints, line_dedup, main_text, mixing, near_dedup, quality_model, quality_rules, repeated_bytes, token_counts
+from ticketlens.llm.rows import ROW_KEY
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -69,8 +70,8 @@ def extract_main_text(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """How many words of every document a mix of all sources at weights 1, 2 and 3 takes."""
-    return mixing.mix(read(spark, tables, "documents")).drop("source")
+    """Words of every document that a mix of all sources at weights 1, 2 and 3 takes, with their slots and shards."""
+    return mixing.draw_words(read(spark, tables, "documents")).drop("source", *ROW_KEY)
 
 
 def score_documents(spark: SparkSession, tables: str) -> DataFrame:
