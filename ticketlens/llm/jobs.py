@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import byte_bpe, fingerprints, line_dedup, main_text, mixing, near_dedup, quality_model, quality_rules, repeated_bytes, token_counts
-from ticketlens.llm.rows import ROW_KEY
+from ticketlens.llm import byte_bpe, fingerprints, line_dedup, main_text, mixing, near_dedup, packing, quality_model
+from ticketlens.llm import quality_rules, repeated_bytes, resampling, token_counts, whitening
+from ticketlens.llm.rows import ROW_KEY, saved
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -81,3 +82,21 @@ def score_documents(spark: SparkSession, tables: str) -> DataFrame:
     machine = quality_model.train(documents, labels.where(~held_out))
     scored = quality_model.with_scores(documents.select("doc_id", "text"), machine)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def whiten_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The four strongest whitened components of every embedding, with what shows that the whitening is sound."""
+    return whitening.describe_components(read(spark, tables, "embeddings"), "vec_id")
+
+
+def rank_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How much every document's wording is like the benchmark's, and the tenth drawn for being so."""
+    documents = read(spark, tables, "documents").select("doc_id", "text")
+    return resampling.rank_by_importance(documents, read(spark, tables, "benchmark")).drop(*ROW_KEY)
+
+
+def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Where the tokens of every document lie in training sequences of 1024."""
+    documents = read(spark, tables, "documents").select("doc_id", "text")
+    pieces = packing.token_pieces(documents, tokenizer("byte_bpe_50k.json"))
+    return packing.with_sequences(saved(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")))
