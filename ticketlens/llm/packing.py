@@ -8,6 +8,7 @@ finds its place by its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from collections import defaultdict
@@ -33,7 +34,7 @@ SAFE_CUT = re.compile(r"(?= [!-;=-~\w])")
 #: Text is cut into parts, and tokenised, so many characters at a time.
 SPAN_CHARS = 1 << 20
 #: The tokens of parts seen before are kept, up to about so many characters of text.
-KEPT_CHARS = 1 << 23
+KEPT_CHARS = 1 << 24
 
 
 class Encoder:
@@ -67,6 +68,12 @@ class Encoder:
         return b"".join(ids)
 
 
+@functools.cache
+def shared_encoder(path: str) -> Encoder:
+    """The encoder of a tokenizer file. Tasks that share a Python process share it and what it knows."""
+    return Encoder(path)
+
+
 def token_pieces(documents: DataFrame, tokenizer: str, text: str = "text", capacity: int = CAPACITY) -> DataFrame:
     """Each document's tokens in pieces of at most ``capacity``, the last one ending with ``END_ID``.
 
@@ -82,7 +89,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, text: str = "text", capac
     end = np.array([END_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen, part = Encoder(tokenizer), defaultdict(int), TaskContext.get().partitionId()
+        encoder, seen, part = shared_encoder(tokenizer), defaultdict(int), TaskContext.get().partitionId()
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows, new = batch.slice(at, ROWS_AT_ONCE), []
