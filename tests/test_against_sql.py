@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from ticketlens.plans import batch, feed, quality, reports, duckdb_sql
+from ticketlens.plans import batch, duckdb_sql, enforcement, feed, quality, reports, unified, vehicles
 
 TABLES = ["violation_rows", "feed_payloads", "plate_codes", "state_codes", "violation_code_rows"]
 
@@ -43,6 +43,10 @@ CASES = {
     "filing_lag": (quality.filing_lag, quality.FILING_LAG_SQL),
     "borough": (quality.report_borough, quality.BOROUGH_COUNTS_SQL),
     "refetched": (quality.feed_refetched_pages, quality.REFETCHED_PAGES_SQL),
+    "offenders": (vehicles.habitual_offenders, vehicles.HABITUAL_OFFENDERS_SQL),
+    "streets": (enforcement.hot_streets, enforcement.HOT_STREETS_SQL),
+    "fines": (enforcement.fine_totals_per_year, enforcement.FINE_TOTALS_SQL),
+    "unified": (unified.unify_tickets, unified.UNIFIED_TICKETS_SQL),
     "feed_deduplicated": (feed.feed_tickets_deduplicated, feed.DEDUPLICATED_FEED_TICKETS_SQL),
 }
 

@@ -109,20 +109,24 @@ def type_violations(raw: DataFrame) -> DataFrame:
     return raw.filter(KEPT_ROWS_SQL).selectExpr(*[_typed_sql(f.source, f.name) for f in VIOLATION_FIELDS])
 
 
-def clean_violations(raw: DataFrame, date_sql: Callable[[str], str] = issue_date_sql) -> DataFrame:
+def clean_violations(
+    raw: DataFrame, date_sql: Callable[[str], str] = issue_date_sql, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Raw text rows to the 16-column clean table that every report counts.
 
     The issue date is the M/d/yyyy date at the start of the text, at midnight
     in the session time zone; day, month and calendar year come from it and
     are null with it. A missing description becomes ``NA``. ``date_sql``
-    reads another date layout (the JSON feed's).
+    reads another date layout (the JSON feed's). The result is checked against
+    the fixed schema; ``keep`` names further columns to carry along after it.
     """
     kept = [f for f in VIOLATION_FIELDS if f.kept and f.name != "issueDate"]
     parsed = raw.filter(KEPT_ROWS_SQL).selectExpr(
         *[_typed_sql(f.source, f.name) for f in kept],
         f"{date_sql(quoted('issue_date'))} AS issueDate",
+        *map(quoted, keep),
     )
-    return parsed.selectExpr(
+    clean = parsed.selectExpr(
         *[
             f"coalesce({quoted(f.name)}, 'NA') AS {quoted(f.name)}" if f.name == "violationDescription" else quoted(f.name)
             for f in kept
@@ -131,7 +135,10 @@ def clean_violations(raw: DataFrame, date_sql: Callable[[str], str] = issue_date
         "day(issueDate) AS issueDayMonth",
         "month(issueDate) AS issueMonth",
         "year(issueDate) AS issueYear",
+        *map(quoted, keep),
     )
+    kept_columns = [parsed.schema[name] for name in keep]
+    return conform_schema(clean, T.StructType(CLEAN_VIOLATION_SCHEMA.fields + kept_columns))
 
 
 # The same cleaning as composable steps on the typed table. ``clean_violations``
@@ -216,10 +223,6 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
             ok = isinstance(have, T.NullType) or (type(have), type(field.dataType)) in _WIDENING
             if not ok:
                 raise TypeError(f"column {field.name!r} is {have.simpleString()}, expected {field.dataType.simpleString()}")
-        cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        cols.append(F.col(field.name) if have == field.dataType else F.col(field.name).cast(field.dataType).alias(field.name))
     return df.select(*cols)
 
-
-def clean_schema_check(df: DataFrame) -> DataFrame:
-    """The clean table conformed to its fixed 16-column schema."""
-    return conform_schema(df, CLEAN_VIOLATION_SCHEMA)

@@ -15,15 +15,15 @@ from ticketlens.functions.parsing import feed_issue_date_sql, whole_number
 from ticketlens.operators.cleaning import clean_violations
 from ticketlens.operators.counting import count_by, count_by_lookup, sort_report
 from ticketlens.plans import reports, duckdb_sql
-from ticketlens.schemas import RAW_NAMES
+from ticketlens.schemas import FEED_FIELDS, RAW_NAMES
 from ticketlens.sources import tables
 from ticketlens.sources.json import flatten_feed_payloads, read_feed_payloads
 
 
-def feed_tickets(spark: SparkSession, folder: str, fiscal_years=None) -> DataFrame:
+def feed_tickets(spark: SparkSession, folder: str, fiscal_years=None, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per ticket object of every stored page, with its 35 text fields."""
     payloads = read_feed_payloads(spark, tables.table_path(folder, "feed_payloads"))
-    return flatten_feed_payloads(payloads, fiscal_years)
+    return flatten_feed_payloads(payloads, fiscal_years, keep)
 
 
 def first_fetches(payloads: DataFrame) -> DataFrame:
@@ -135,15 +135,15 @@ def reconcile_feed_with_csv(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile_summonses(clean, feed_tickets(spark, folder))
 
 
-def feed_as_raw_violations(feed: DataFrame) -> DataFrame:
+def feed_as_raw_violations(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Feed tickets laid out as raw violation rows; fields the feed lacks are null."""
     have = set(feed.columns)
-    return feed.select(*[(F.col(n) if n in have else F.lit(None).cast("string")).alias(n) for n in RAW_NAMES])
+    return feed.select(*[(F.col(n) if n in have else F.lit(None).cast("string")).alias(n) for n in RAW_NAMES], *keep)
 
 
-def clean_feed_violations(feed: DataFrame) -> DataFrame:
-    """Feed tickets cleaned like CSV rows, with the feed's own issue-date layouts."""
-    return clean_violations(feed_as_raw_violations(feed), date_sql=feed_issue_date_sql)
+def clean_feed_violations(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Feed tickets cleaned like CSV rows, with the feed's own issue-date layouts, and the ``keep`` columns."""
+    return clean_violations(feed_as_raw_violations(feed, keep), date_sql=feed_issue_date_sql, keep=keep)
 
 
 def report_suite_from_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,8 +158,6 @@ def report_suite_from_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _feed_fields_sql() -> str:
-    from ticketlens.schemas import FEED_FIELDS
-
     return ", ".join(f"t ->> '{n}' AS {n}" for n in FEED_FIELDS)
 
 

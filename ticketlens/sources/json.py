@@ -67,17 +67,19 @@ def _fiscal_year_filter(df: DataFrame, fiscal_years) -> DataFrame:
     return df.filter(F.col("fiscal_year").isin(years)) if years else df.filter(F.lit(False))
 
 
-def flatten_feed_payloads(payloads: DataFrame, fiscal_years=None) -> DataFrame:
+def flatten_feed_payloads(payloads: DataFrame, fiscal_years=None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Fetched feed pages to one row per ticket object.
 
     ``payloads`` has ``payload_id``, ``fiscal_year`` and ``payload`` (the page
     text). A null payload (failed fetch) or ``[]`` gives no rows; an object
     repeated in a page gives repeated rows; a re-fetched page is decoded again.
     ``fiscal_years`` restricts the feeds read; the filter reaches the scan.
+    ``keep`` names further columns of the page to repeat for its tickets.
     """
     pages = _fiscal_year_filter(payloads, fiscal_years).select(
         F.col("payload_id").cast("long").alias("payload_id"),
         F.col("fiscal_year").cast("int").alias("fiscal_year"),
+        *keep,
         "payload",
     )
     return decode_records(pages, "payload", FEED_RECORD_SCHEMA)
