@@ -26,6 +26,15 @@ CASES = {
     "code_per_year": (batch.report_violation_code_per_year, batch.VIOLATIONS_BY_CODE_PER_YEAR_SQL),
     "year_month": (batch.report_year_month, batch.VIOLATIONS_BY_YEAR_MONTH_SQL),
     "years_filter": (batch.filter_by_years, batch.VIOLATIONS_OF_2019_2017_2015_SQL),
+    "written_plate_type": (batch.write_plate_type_report, batch.VIOLATIONS_BY_PLATE_TYPE_SQL),
+    "written_state": (batch.write_state_report, batch.VIOLATIONS_BY_STATE_SQL),
+    "written_year": (batch.write_year_report, batch.VIOLATIONS_BY_YEAR_SQL),
+    "written_code": (batch.write_code_report, batch.VIOLATIONS_BY_CODE_SQL),
+    "written_definition": (batch.write_definition_report, batch.VIOLATIONS_BY_DEFINITION_SQL),
+    "written_plate_type_per_year": (batch.write_plate_type_reports, batch.VIOLATIONS_BY_PLATE_TYPE_PER_YEAR_SQL),
+    "written_state_per_year": (batch.write_state_reports, batch.VIOLATIONS_BY_STATE_PER_YEAR_SQL),
+    "written_definition_per_year": (batch.write_definition_reports, batch.VIOLATIONS_BY_DEFINITION_PER_YEAR_SQL),
+    "year_filter": (batch.filter_by_year, batch.VIOLATIONS_OF_2019_SQL),
     "hour": (batch.report_violation_hour, batch.VIOLATIONS_BY_HOUR_SQL),
     "per_year_all": (batch.count_by_year, batch.VIOLATIONS_PER_YEAR_SQL),
     "with_plate": (batch.violations_with_plate_description, batch.VIOLATIONS_WITH_PLATE_DESCRIPTION_SQL),
@@ -53,7 +62,7 @@ CASES = {
 # Jobs whose row order is part of the result.
 ORDERED = {"plate_type", "state", "year", "code", "definition", "plate_type_per_year", "state_per_year",
            "definition_per_year", "code_per_year", "hour", "per_year_all", "reconcile", "top_plates", "borough",
-           "refetched"}
+           "refetched"} | {name for name in CASES if name.startswith("written")}
 
 
 def _norm(v):

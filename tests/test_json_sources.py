@@ -19,6 +19,18 @@ from ticketlens.sources.json import (
 )
 from ticketlens.sources.tables import normalize_violation_codes
 
+# Texts that only look like an array from their start, or once something is put around them.
+MALFORMED = [
+    '[{"code": "1"}]}',
+    '[{"code": "1"}]} oops',
+    '[{"code": "1"}]] oops',
+    '[{"code": "1"}], "x": [{"code": "2"}]',
+    '[{"code": "1"}],"records":[{"code": "2"}]',
+    '[{"code": "1"}], [{"code": "2"}]',
+    '[{"code": "1"}',
+    ' ',
+]
+
 
 def _write(path, text):
     with open(path, "w", encoding="utf-8") as f:
@@ -52,7 +64,7 @@ def test_code_list_truncated_is_an_error(spark, scratch):
         read_violation_codes_json(spark, f"{scratch}/codes.json").collect()
 
 
-@pytest.mark.parametrize("text", ['[{"code": "1"}][{"code": "2"}]', '[{"code": "1"}] oops', "", '{"error": true}'])
+@pytest.mark.parametrize("text", ['[{"code": "1"}][{"code": "2"}]', '[{"code": "1"}] oops', "", '{"error": true}', "null", *MALFORMED])
 def test_anything_but_one_array_is_an_error(spark, scratch, text):
     os.makedirs(f"{scratch}/feed/fiscal_year=2015")
     _write(f"{scratch}/codes.json", text)

@@ -2,6 +2,7 @@
 
 import json
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -199,3 +200,18 @@ def test_command_line(spark, scratch):
     with pytest.raises(Exception):
         main(args)
     assert main(args + ["--overwrite", "--partition-number", "2"]) == 0
+
+
+def test_single_reports_are_written_sorted_and_also_for_empty_years(spark, scratch):
+    counts = spark.createDataFrame(
+        [(2015, "A", 3), (2015, None, 9), (2015, "B", 3), (2018, "A", 1)], "issueYear int, state string, count long"
+    )
+    name = "violation_count_by_registration_state"
+    back = reports.written_report(counts, name, scratch)
+    assert [tuple(r) for r in back.collect()] == [(2018, "A", 1), (2015, None, 9), (2015, "A", 3), (2015, "B", 3)]
+    assert sorted(p.name for p in Path(scratch).iterdir()) == [f"{name}_fy{year}.json" for year in range(2014, 2020)]
+    lines = [json.loads(line) for p in Path(f"{scratch}/{name}_fy2015.json").glob("part-*") for line in open(p)]
+    assert lines == [{"count": 9}, {"state": "A", "count": 3}, {"state": "B", "count": 3}]
+    with pytest.raises(FileExistsError):
+        reports.written_report(counts, name, scratch)
+    assert reports.written_report(counts.limit(0), name, scratch, overwrite=True).count() == 0

@@ -15,6 +15,7 @@ from ticketlens.functions.parsing import violation_hour
 from ticketlens.operators import cleaning, counting, joins
 from ticketlens.operators.counting import filter_by_years as _filter_by_years
 from ticketlens.plans import reports, duckdb_sql
+from ticketlens.sinks.json import new_output_folder
 from ticketlens.sources import tables
 
 
@@ -102,6 +103,51 @@ def report_violation_definition_per_year(spark: SparkSession, folder: str) -> Da
     return reports.report_violation_definition_per_year(_clean(spark, folder), tables.read_violation_codes(spark, folder))
 
 
+def write_report(spark: SparkSession, folder: str, report, name: str, destination: str | None) -> DataFrame:
+    """Write the report that the job ``report`` makes of ``folder``; returns it read back."""
+    return reports.written_report(report(spark, folder), name, destination or new_output_folder(spark))
+
+
+def write_plate_type_report(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+    """Write ``violation_by_plate_type_all.json``: violations per plate-type description, largest first."""
+    return write_report(spark, folder, report_plate_type, "violation_by_plate_type_all", destination)
+
+
+def write_state_report(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+    """Write ``violation_count_by_registration_state.json``: violations per state name, largest first."""
+    return write_report(spark, folder, report_state, "violation_count_by_registration_state", destination)
+
+
+def write_year_report(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+    """Write ``violation_count_by_year.json``: violations per issue year 2014-2019, newest first."""
+    return write_report(spark, folder, report_year, "violation_count_by_year", destination)
+
+
+def write_code_report(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+    """Write ``violation_count_by_violation_code.json``: violations per numeric code, largest first."""
+    return write_report(spark, folder, report_violation_code, "violation_count_by_violation_code", destination)
+
+
+def write_definition_report(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+    """Write ``violation_count_by_violation_definition.json``: violations per definition, largest first."""
+    return write_report(spark, folder, report_violation_definition, "violation_count_by_violation_definition", destination)
+
+
+def write_plate_type_reports(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+    """Write ``violation_by_plate_type_fyYYYY.json`` for each issue year 2014-2019."""
+    return write_report(spark, folder, report_plate_type_per_year, "violation_by_plate_type", destination)
+
+
+def write_state_reports(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+    """Write ``violation_count_by_registration_state_fyYYYY.json`` for each issue year 2014-2019."""
+    return write_report(spark, folder, report_state_per_year, "violation_count_by_registration_state", destination)
+
+
+def write_definition_reports(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+    """Write ``violation_count_by_violation_definition_fyYYYY.json`` for each issue year 2014-2019."""
+    return write_report(spark, folder, report_violation_definition_per_year, "violation_count_by_violation_definition", destination)
+
+
 def report_violation_code_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Violations per issue year 2014-2019 and numeric code, with no lookup."""
     return reports.report_violation_code_per_year(_clean(spark, folder))
@@ -112,6 +158,11 @@ def report_year_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.report_year_month(_clean(spark, folder))
 
 
+def filter_by_year(spark: SparkSession, folder: str, year: int = 2019) -> DataFrame:
+    """Clean violations of one calendar year."""
+    return counting.filter_by_year(_clean(spark, folder), year)
+
+
 def filter_by_years(spark: SparkSession, folder: str, years=(2019, 2017, 2015)) -> DataFrame:
     """Clean violations of the listed calendar years, newest year first."""
     return _filter_by_years(_clean(spark, folder), years)
@@ -186,6 +237,7 @@ SELECT issueYear, issueMonth, count(*) AS count FROM clean GROUP BY issueYear, i
 VIOLATIONS_OF_2019_2017_2015_SQL = duckdb_sql.with_clean("""
 SELECT * FROM clean WHERE issueYear IN (2019, 2017, 2015) ORDER BY issueYear DESC""")
 
+VIOLATIONS_OF_2019_SQL = duckdb_sql.with_clean("SELECT * FROM clean WHERE issueYear = 2019")
 
 VIOLATIONS_BY_HOUR_SQL = duckdb_sql.with_clean("""
 SELECT CAST(CASE WHEN upper(regexp_extract(violationTime, '^ *([0-9]{2})([0-5][0-9])([AaPp]) *$', 3)) = 'A'

@@ -347,6 +347,25 @@ def read_report_suite(spark: SparkSession, destination: str) -> DataFrame:
     return out.select(*[F.col(f.name).cast(f.dataType) for f in REPORT_ROWS_SCHEMA.fields])
 
 
+def written_report(report: DataFrame, name: str, destination: str, partitions: int = 1, overwrite: bool = False) -> DataFrame:
+    """Write one report under ``destination`` as ``<name>.json`` and return it read back, in its order.
+
+    A report with a leading ``issueYear`` and another key is written as one output
+    for each report year, ``<name>_fyYYYY.json``, also for years without rows.
+    """
+    spark, key = report.sparkSession, report.columns[-2]
+    yearly = len(report.columns) == 3
+    names = [f"{name}_fy{year}" for year in REPORT_YEARS] if yearly else [name]
+    if not overwrite:
+        refuse_existing(spark, [f"{destination.rstrip('/')}/{each}.json" for each in names])
+    output = F.concat(F.lit(f"{name}_fy"), F.col("issueYear")) if yearly else F.lit(name)
+    rows = save_shared(report.select(output.alias("report"), F.col(key).cast("string").alias("key"), "count"))
+    write_report_rows(rows, destination, partitions, overwrite, only=names)
+    back = read_report_suite(spark, destination).filter(F.col("report").isin(names))
+    year = [F.right("report", F.lit(4)).cast("int").alias("issueYear")] if yearly else []
+    back = back.select(*year, F.col("key").cast(report.schema[key].dataType).alias(key), "count")
+    return sort_by_year_desc(back) if key == "issueYear" else sort_by_count_desc(back, key, report.columns[:-2])
+
 
 def _suite_sql() -> str:
     from ticketlens.plans.duckdb_sql import with_clean

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +17,20 @@ def refuse_existing(spark: SparkSession, paths: Sequence[str]) -> None:
         raise FileExistsError(f"output exists already: {', '.join(found)}")
 
 
+def new_output_folder(spark: SparkSession) -> str:
+    """A new folder that the whole cluster can see, for output whose place the caller leaves open.
+
+    It lies in the session's checkpoint folder; a local session without one gets a
+    temporary folder.
+    """
+    base, master = spark.sparkContext.getCheckpointDir(), spark.sparkContext.master
+    if base:
+        return f"{base.rstrip('/')}/output-{uuid.uuid4().hex}"
+    if master.startswith("local") and not master.startswith("local-cluster"):
+        return tempfile.mkdtemp(prefix="ticketlens-")
+    raise ValueError("name a destination, or set spark.checkpoint.dir to a folder that the driver and all executors share")
+
+
 def write_sorted_json(
     df: DataFrame,
     path: str,

@@ -49,11 +49,16 @@ def decode_records(df: DataFrame, column: str, record: T.StructType) -> DataFram
 
     The array is decoded inside an object, so that the parser reads it to its
     end: text after it, an empty text or anything but an array stops the job.
-    Null gives no rows. Keeping the place of each object makes sure that each
-    text is parsed once.
+    Text that closes the object early, or adds to it, isn't a single value of an
+    array and stops the job too. Null gives no rows. Keeping the place of each
+    object makes sure that each text is decoded once.
     """
     kept = [F.col(name) for name in df.columns if name != column]
+    values = F.json_array_length(F.concat(F.lit("["), F.col(column), F.lit("]")))
+    is_array = F.startswith(F.btrim(F.col(column), F.lit(" \t\r\n")), F.lit("[")) & (values == 1)
     whole = F.concat(F.lit('{"records":'), F.col(column), F.lit("}"))
+    malformed = F.raise_error(F.concat(F.lit("malformed JSON: "), F.left(column, F.lit(200))))
+    whole = F.when(F.col(column).isNull() | is_array, whole).otherwise(malformed)
     schema = T.StructType([T.StructField("records", T.ArrayType(record))])
     decoded = F.from_json(whole, schema, {"mode": "FAILFAST"})["records"]
     rows = df.select(*kept, F.posexplode_outer(decoded).alias("place", "record")).filter("place IS NOT NULL")
