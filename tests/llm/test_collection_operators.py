@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ticketlens.llm import fingerprints, jobs, line_dedup, mixing, near_dedup, repeated_bytes
+from ticketlens.llm import fingerprints, jobs, line_dedup, mixing, near_dedup, repeated_bytes, resampling
 from ticketlens.llm.components import smallest_reachable
 
 COLUMNS = "doc_id long, text string, source string, N_CHARS string"
@@ -76,6 +76,28 @@ def test_short_repeated_runs_stay(spark):
     assert got == {0: texts[0], 1: texts[1], 2: texts[2], 3: "w"}
 
 
+def test_repeated_lines_with_null_and_repeated_ids(spark):
+    a, b = "a line that is long enough by itself to be cut", "only here: an important sentence of some length"
+    rows = [(7, f"{a}\nx"), (7, f"{b}\ny"), (8, f"z\n{a}"), (None, f"{a}\nw"), (None, b), (9, None), (9, f"{a}\n\n{a}")]
+    documents = spark.createDataFrame([(*r, "mine", 5) for r in rows], "doc_id long, text string, removed string, id int")
+    got = line_dedup.remove_repeated_lines(documents)
+    # null ids come first, so their copies stay
+    want = [(7, "x"), (7, "y"), (8, "z"), (None, f"{a}\nw"), (None, b), (9, None), (9, "")]
+    assert Counter((r.doc_id, r.text) for r in got.collect()) == Counter(want)
+    assert {(r.removed, r.id) for r in got.collect()} == {("mine", 5)}
+
+
+def test_columns_of_the_caller_are_kept(spark):
+    rows = [(i, f"some words of document {i} " * 9, "s", 5, "a", "b", "c", "d", "e") for i in range(9)] * 2
+    names = "size int, shares string, stretches string, row_key string, equal_row string, input string"
+    documents = spark.createDataFrame(rows, f"doc_id long, text string, source string, {names}")
+    for kept in (mixing.mixed_documents(documents), near_dedup.keep_one_of_each_group(documents)):
+        assert kept.columns == documents.columns
+        assert {tuple(r)[3:] for r in kept.collect()} == {(5, "a", "b", "c", "d", "e")}
+    benchmark = documents.limit(3)
+    assert {tuple(r)[3:] for r in resampling.resample(documents, benchmark).collect()} == {(5, "a", "b", "c", "d", "e")}
+
+
 def test_near_duplicate_groups(spark):
     texts = made_up_texts(3)
     prints = np.array([near_dedup.fingerprint(t) for t in texts]).view(np.uint64)

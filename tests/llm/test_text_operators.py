@@ -52,6 +52,34 @@ def test_byte_bpe_round_trip(spark):
     assert [t for p in byte_bpe.safe_pieces(text, 5) for t in encoder.encode_ordinary(p)] == encoder.encode_ordinary(text)
 
 
+def test_very_long_white_space(monkeypatch):
+    library = tiktoken.Encoding("x", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.encoding(RANKS)._mergeable_ranks, special_tokens={})
+    for gap in (" " * 20_000, "\n" * 12_000, " \n\t\u3000" * 5_000):
+        for text in (gap, f"a{gap}b", f"a{gap}\nb", f"{gap}.{gap}", f"a {gap}"):
+            assert byte_bpe.encode(text, RANKS) == library.encode_ordinary(text)
+    for gap in (" " * 1_000_000, "\n" * 1_000_000):  # too long for the library's split pattern
+        for text in (gap, f"some{gap}words"):
+            assert byte_bpe.encoding(RANKS).decode(byte_bpe.encode(text, RANKS)) == text
+
+
+@pytest.mark.parametrize(
+    "html, runs",
+    [
+        ("<article><p>Text<div class='comments'><p>I liked this.</div>More</article>", [("p", "Text"), ("p", "I liked this."), ("article", "More")]),
+        ("<ul><li>One<ul><li>Two<li>Three</ul><li>Four</ul>", [("li", "One"), ("li", "Two"), ("li", "Three"), ("li", "Four")]),
+        ("<table><tr><td>A<table><tr><td>B</table><td>C<tr><td>D</table>", [("td", "A"), ("td", "B"), ("td", "C"), ("td", "D")]),
+        ("<div><table><tr><td>A</div></p>B</table>C</div>", [("td", "AB"), ("div", "C")]),
+        ("<dl><dt>A<dd>B<dt>C</dl>", [("dt", "A"), ("dd", "B"), ("dt", "C")]),
+    ],
+)
+def test_elements_end_without_their_end_tags(html, runs):
+    nodes = PageTree(html).nodes
+    assert [(nodes[n.parent].tag, n.text) for n in nodes if n.tag == "#text"] == runs
+    depth = lambda i: 0 if i <= 0 else 1 + depth(nodes[i].parent)
+    items = [i for i, n in enumerate(nodes) if n.tag == "li"]
+    assert [depth(i) for i in items] == ([2, 4, 4, 2] if items else [])
+
+
 def test_text_stats_by_brute_force():
     rng = random.Random(2)
     for _ in range(200):

@@ -18,6 +18,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: No match of the split pattern runs from a visible character into a space, so cutting there changes nothing.
 SAFE_CUT = re.compile(r"(?<=\S) ")
 PIECE_CHARS = 100_000
+#: White space too long for the split pattern, which looks ahead from each of its places.
+LONG_GAP = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 @functools.cache
@@ -38,9 +40,21 @@ def safe_pieces(text: str, chars: int = PIECE_CHARS) -> Iterator[str]:
 
 
 def encode(text: str | None, ranks_path: str) -> list[int]:
-    """Token ids of a text; none for null and empty texts."""
-    encoder = encoding(ranks_path)
-    return [token for piece in safe_pieces(text or "") for token in encoder.encode_ordinary(piece)]
+    """Token ids of a text; none for null and empty texts.
+
+    The split pattern takes white space before a word as one piece, less its last
+    character, and white space at the end as a whole. Very long white space is cut
+    out by that rule and encoded without the pattern.
+    """
+    encoder, text, start, ids = encoding(ranks_path), text or "", 0, []
+    for gap in LONG_GAP.finditer(text):
+        for piece in safe_pieces(text[start : gap.start()]):
+            ids += encoder.encode_ordinary(piece)
+        start = gap.end() - (gap.end() < len(text))
+        ids += encoder._encode_single_piece(text[gap.start() : start])
+    for piece in safe_pieces(text[start:]):
+        ids += encoder.encode_ordinary(piece)
+    return ids
 
 
 def with_token_ids(df: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:

@@ -21,11 +21,15 @@ def name_by_first_place(places: DataFrame, keys: list[str]) -> DataFrame:
     """``places`` whose ``keys`` occur more than once, with ``name``, the first place that has them.
 
     Counting and finding the first place start within each task, so a line that
-    a third of all documents share costs one row per task.
+    a third of all documents share costs one row per task. The keys of the names
+    are turned over and back, so that Spark deals out both sides of the join for
+    it alone; it can then split the places of a very common line over many tasks.
     """
-    place = F.struct("doc_id", "line_no")
+    place = F.struct("doc_id", "row", "line_no")
     repeated = places.groupBy(*keys).agg(F.min(place).alias("name"), F.count("*").alias("copies")).where("copies > 1")
-    return places.drop("name").join(repeated.drop("copies"), keys)
+    names = repeated.select("name", *[F.bitwise_not(key).alias(f"{key}_over") for key in keys])
+    same = [F.col(key) == F.bitwise_not(f"{key}_over") for key in keys]
+    return places.join(names, same).drop(*[f"{key}_over" for key in keys])
 
 
 def shortest_stretches(lines: Column, min_lines: int, min_chars: int) -> Column:
@@ -67,13 +71,14 @@ def shortest_stretches(lines: Column, min_lines: int, min_chars: int) -> Column:
 
 
 def later_copies(documents: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``(doc_id, line_no)`` of every line in a repeated run, other than the run's first copy.
+    """``(doc_id, row, line_no)`` of every line in a repeated run, other than the run's first copy.
 
     A run counts if it holds ``min_chars`` characters, white space at the ends
     of lines left out, in a single line or in ``min_lines`` or more. Blank lines
     count neither as lines nor as text: they go with a run that has text on both
     sides of them, and stay at its ends. The first copy is the one with the
-    smallest document id.
+    smallest document id, null before all others. ``row``, a hash of the text,
+    tells documents with the same id apart.
     """
     chars = lambda line: F.length(F.btrim(line, F.lit(WHITE_SPACE)))
     line = lambda line, n: F.struct(
@@ -82,9 +87,9 @@ def later_copies(documents: DataFrame, min_lines: int = MIN_LINES, min_chars: in
     lines = F.filter(F.transform(F.split("text", "\n"), line), lambda x: x["chars"] > 0)
     # as a variable of the outer function, the lines are hashed once
     found = F.flatten(F.transform(F.array(lines), lambda x: shortest_stretches(x, min_lines, min_chars)))
-    named = name_by_first_place(documents.select("doc_id", F.inline(found)), ["id", "id2"])
-    later = named.where(F.col("name") != F.struct("doc_id", "line_no"))
-    return later.select("doc_id", F.explode(F.sequence("line_no", "until")).alias("line_no")).distinct()
+    places = documents.select("doc_id", F.xxhash64("text").alias("row"), F.inline(found))
+    later = name_by_first_place(places, ["id", "id2"]).where(~F.col("name").eqNullSafe(F.struct("doc_id", "row", "line_no")))
+    return later.select("doc_id", "row", F.explode(F.sequence("line_no", "until")).alias("line_no")).distinct()
 
 
 def without(lines: Column, removed: Column) -> Column:
@@ -99,16 +104,18 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, min_
     """``documents`` with later copies of repeated line runs cut from ``text``.
 
     Adds ``n_lines`` (of the input), ``n_removed`` and ``n_runs`` (maximal runs
-    of removed lines). A document that only repeats others keeps its row with an
-    empty text; null texts stay null. Documents that share an id are read as
-    copies of one place, and lose the same lines.
+    of removed lines), in place of columns that have these names. A document that
+    only repeats others keeps its row with an empty text; null texts stay null.
+    Rows with the same id and text are one document, and lose the same lines.
     """
-    removed = later_copies(documents, min_lines, min_chars).groupBy("doc_id")
-    removed = removed.agg(F.array_sort(F.collect_list("line_no")).alias("removed"))
-    joined = documents.drop("removed", "n_lines", "n_removed", "n_runs").join(removed, "doc_id", "left")
+    removed = later_copies(documents, min_lines, min_chars).groupBy("doc_id", "row")
+    removed = removed.agg(F.array_sort(F.collect_list("line_no")).alias("removed")).withColumnRenamed("doc_id", "id")
+    rows = documents.select(F.struct(*documents.columns).alias("input"), "doc_id", "text")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("row"))
     lines, places = F.split("text", "\n"), F.coalesce("removed", F.array().cast("array<int>"))
     runs = F.size(F.filter(places, lambda p, i: (i == 0) | (F.get("removed", i - 1) < p - 1)))
     cut = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(without(lines, places), "\n"))
-    return joined.withColumns(
-        {"n_lines": F.coalesce(F.size(lines), F.lit(0)), "n_removed": F.size(places), "n_runs": runs, "text": cut}
-    ).drop("removed")
+    added = {"n_lines": F.coalesce(F.size(lines), F.lit(0)), "n_removed": F.size(places), "n_runs": runs}
+    done = rows.join(removed, same, "left").select("input", cut.alias("text"), *[v.alias(name) for name, v in added.items()])
+    kept = [name for name in documents.columns if name.lower() not in added]
+    return done.select(*["text" if name == "text" else F.col("input")[name].alias(name) for name in kept], *added)

@@ -177,8 +177,13 @@ def training_page(prose: list[str], rng: random.Random) -> str:
 
 
 def train(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> BoostedTrees:
-    """Fit on made-up layouts around the prose of at most ``sample_pages`` pages, picked by a hash of the page."""
-    picked = pages.where("html IS NOT NULL").select("html").orderBy(F.xxhash64("html")).limit(sample_pages)
+    """Fit on made-up layouts around the prose of at most ``sample_pages`` pages, picked by a hash of the page.
+
+    Only the hashes are sorted; then just the picked pages are read, each once.
+    """
+    hashed = pages.where("html IS NOT NULL").select(F.xxhash64("html").alias("hash"), "html")
+    lowest = [row["hash"] for row in hashed.select("hash").distinct().orderBy("hash").limit(sample_pages).collect()]
+    picked = hashed.where(F.col("hash").isin(lowest)).groupBy("hash").agg(F.first("html").alias("html")).orderBy("hash")
     runs = [node.text for row in picked.collect() for node in PageTree(row["html"]).nodes]
     prose = [text for text in runs if len(text) > 40] or ["Some text, to fit layouts without any page at hand."]
     rng, rows, labels = random.Random(5), [], []

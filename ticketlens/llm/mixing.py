@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlens.llm.rows import ROW_KEY, with_row_key
+from ticketlens.llm.rows import ROW_KEY, row_key, with_row_key
 
 BLOCK_WORDS = 1024
 SHARDS = 256
@@ -178,7 +178,8 @@ def mixed_documents(documents: DataFrame, block_words: int = BLOCK_WORDS) -> Dat
     # equal rows share a key; each takes one of the shares
     shares = shares.groupBy(*ROW_KEY).agg(F.first("size").alias("size"), F.collect_list("stretches").alias("shares"))
     order = Window.partitionBy(*ROW_KEY).orderBy(ROW_KEY[0])
-    rows = with_row_key(documents).withColumn("equal_row", F.row_number().over(order)).join(shares, list(ROW_KEY))
+    keyed = documents.select(F.struct(*documents.columns).alias("input"), "text", *row_key(documents))
+    rows = keyed.withColumn("equal_row", F.row_number().over(order)).join(shares, list(ROW_KEY))
     own = F.get("shares", F.col("equal_row") - 1)
     rows = rows.withColumn("stretches", own).where("stretches IS NOT NULL")
     is_whole = lambda s: (s["first"] == 0) & (s["until"] == F.col("size"))
@@ -193,4 +194,6 @@ def mixed_documents(documents: DataFrame, block_words: int = BLOCK_WORDS) -> Dat
 
     # as a variable of the outer function, the words are split once for all stretches
     texts = F.flatten(F.transform(F.array(words), lambda w: F.transform("stretches", lambda s: part(w, s))))
-    return rows.withColumn("text", F.explode(texts)).withColumn("n_chars", F.char_length("text").cast("bigint")).select(*documents.columns)
+    drawn = rows.select("input", F.explode(texts).alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("bigint")}
+    return drawn.select(*[new.get(name, F.col("input")[name]).alias(name) for name in documents.columns])

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.llm.components import smallest_reachable
-from ticketlens.llm.rows import ROW_KEY, add_columns, saved, ship_package, with_row_key
+from ticketlens.llm.rows import ROW_KEY, add_columns, saved, ship_package, row_key
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -221,11 +221,11 @@ def keep_one_of_each_group(df: DataFrame, shingle_words: int = SHINGLE_WORDS, di
 
     Of rows that share this id, the content decides; of equal rows one is kept.
     """
-    keyed = with_row_key(df)
+    keyed = df.select(F.struct(*df.columns).alias("input"), "doc_id", "text", *row_key(df))
     prints = with_fingerprints(keyed, ["doc_id", *ROW_KEY], shingle_words)
     first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *ROW_KEY)
     rooted = with_roots(prints.groupBy("f").agg(F.min(first).alias("first")), distance)
     kept = rooted.groupBy("root").agg(F.min("first").alias("first")).select(*[f"first.{name}" for name in ROW_KEY])
     equal_row = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(ROW_KEY[0]))
     rows = keyed.withColumn("equal_row", equal_row).where("equal_row = 1")
-    return rows.join(kept, list(ROW_KEY), "left_semi").select(*df.columns)
+    return rows.join(kept, list(ROW_KEY), "left_semi").select("input.*")

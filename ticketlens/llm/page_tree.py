@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Set
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -16,8 +17,24 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HIDDEN = frozenset("head noscript script style svg template title".split())
 #: What a head can hold; anything else ends it, since its end tag may be left out.
 IN_HEAD = frozenset("base basefont bgsound head link meta noscript script style template title".split())
-#: An element of these kinds ends an open one of the same kind.
-SELF_CLOSING = frozenset("dd dt li option p td th tr".split())
+#: Elements that end an open paragraph, whose end tag may be left out.
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 "
+    "h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+#: What an element ends if its end tag was left out, and the elements that bound the search for it.
+ENDS = {
+    "li": ("li", "ul ol menu"),
+    "dt": ("dt dd", "dl"),
+    "dd": ("dt dd", "dl"),
+    "option": ("option", "select"),
+    "td": ("td th", "tr"),
+    "th": ("td th", "tr"),
+    "tr": ("tr", "table"),
+}
+#: A tag inside one of these never ends an element around it, unless it belongs to the table itself.
+CELLS = frozenset("caption table td th".split())
+OF_TABLE = frozenset("caption col colgroup table tbody td tfoot th thead tr".split())
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -69,8 +86,11 @@ class PageTree(HTMLParser):
             self._run.append(" ")
         if tag in ("input", "button", "select", "textarea"):
             self.nodes[self._block()].controls += 1
-        if tag in SELF_CLOSING and any(name == tag for name, _ in self._open):
-            self.handle_endtag(tag)
+        if tag in ENDS_PARAGRAPH:
+            self._end(self._find({"p"}, CELLS))
+        if tag in ENDS:
+            ended, bounds = ENDS[tag]
+            self._end(self._find(set(ended.split()), {"table", *bounds.split()} if tag in OF_TABLE else CELLS.union(bounds.split())))
         if tag in VOID:
             return
         if tag in INLINE:
@@ -86,8 +106,20 @@ class PageTree(HTMLParser):
         self.nodes.append(node)
         self._open.append((tag, len(self.nodes) - 1))
 
+    def _find(self, tags: set[str], bounds: Set[str]) -> int | None:
+        """Place of the innermost open element with one of the ``tags``, if no bound lies within it."""
+        for place in range(len(self._open) - 1, -1, -1):
+            if self._open[place][0] in tags:
+                return place
+            if self._open[place][0] in bounds:
+                return None
+        return None
+
     def handle_endtag(self, tag: str) -> None:
-        place = next((i for i in range(len(self._open) - 1, -1, -1) if self._open[i][0] == tag), None)
+        self._end(self._find({tag}, {"table"} if tag in OF_TABLE else CELLS))
+
+    def _end(self, place: int | None) -> None:
+        """End the open element at ``place``, and all within it."""
         if place is None:
             return
         closed = [name for name, _ in self._open[place:]]

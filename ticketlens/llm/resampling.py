@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.rows import ROW_KEY, saved, ship_package, with_row_key
+from ticketlens.llm.rows import ROW_KEY, row_key, saved, ship_package
 
 BUCKETS = 10_000
 MIN_WORDS = 20
@@ -162,7 +162,7 @@ def rank_by_importance(documents: DataFrame, target: DataFrame, key: str = "doc_
     get the same noise.
     """
     gains = bucket_gains(count_buckets(documents), count_buckets(target))
-    keyed = with_row_key(documents).select("text", F.col(key).alias("key"), *ROW_KEY)
+    keyed = documents.select("text", F.col(key).alias("key"), *row_key(documents))
     scored = saved(with_weights(keyed, gains).withColumn("score", F.col("weight") + noise(F.col("key"))))
     enough = F.col("n_features") >= MIN_WORDS
     most = scored.where(enough).count() * percent // 100
@@ -174,6 +174,5 @@ def rank_by_importance(documents: DataFrame, target: DataFrame, key: str = "doc_
 def resample(documents: DataFrame, target: DataFrame, key: str = "doc_id", percent: int = PERCENT) -> DataFrame:
     """The documents drawn towards the ``target``, whole. Rows equal in all columns are drawn together."""
     drawn = rank_by_importance(documents, target, key, percent).where("rank IS NOT NULL").select(*ROW_KEY)
-    mine = F.struct(*documents.columns).alias("document")
-    rows = with_row_key(documents).select(mine, *ROW_KEY).join(drawn, list(ROW_KEY), "left_semi")
-    return rows.select("document.*")
+    rows = documents.select(F.struct(*documents.columns).alias("input"), *row_key(documents))
+    return rows.join(drawn, list(ROW_KEY), "left_semi").select("input.*")

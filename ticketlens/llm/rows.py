@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,14 +19,19 @@ ROWS_AT_ONCE = 64
 ROW_KEY = ("row_key", "row_key2")
 
 
-def with_row_key(df: DataFrame) -> DataFrame:
-    """``df`` with the columns ``ROW_KEY``, a 128-bit hash of the whole row.
+def row_key(df: DataFrame) -> list[Column]:
+    """Columns named ``ROW_KEY``: a 128-bit hash of the whole row of ``df``.
 
     It finds a row again whatever its id, in any partitioning. Only rows that
     are equal in all columns share it.
     """
     columns = [F.struct(F.col(name).isNull(), F.col(name)) for name in df.columns]
-    return df.withColumns({name: F.xxhash64(F.lit(i), *columns) for i, name in enumerate(ROW_KEY)})
+    return [F.xxhash64(F.lit(i), *columns).alias(name) for i, name in enumerate(ROW_KEY)]
+
+
+def with_row_key(df: DataFrame) -> DataFrame:
+    """``df`` with the columns ``ROW_KEY``; columns that have these names are replaced."""
+    return df.withColumns(dict(zip(ROW_KEY, row_key(df))))
 
 
 @functools.cache
