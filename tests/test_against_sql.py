@@ -55,6 +55,8 @@ CASES = {
     "offenders": (vehicles.habitual_offenders, vehicles.HABITUAL_OFFENDERS_SQL),
     "streets": (enforcement.hot_streets, enforcement.HOT_STREETS_SQL),
     "fines": (enforcement.fine_totals_per_year, enforcement.FINE_TOTALS_SQL),
+    "patrols": (enforcement.patrol_sessions, enforcement.PATROL_SESSIONS_SQL),
+    "misreads": (vehicles.plate_misreads, vehicles.PLATE_MISREADS_SQL),
     "unified": (unified.unify_tickets, unified.UNIFIED_TICKETS_SQL),
     "feed_deduplicated": (feed.feed_tickets_deduplicated, feed.DEDUPLICATED_FEED_TICKETS_SQL),
 }

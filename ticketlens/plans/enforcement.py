@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketlens.functions.parsing import normalize_code
+from ticketlens.functions.parsing import VIOLATION_TIME_PATTERN, normalize_code, parse_issue_date, violation_hour
 from ticketlens.operators.cleaning import clean_violations, type_violations
 from ticketlens.operators.counting import count_by
 from ticketlens.plans import duckdb_sql
@@ -76,6 +76,39 @@ def fine_totals_per_year(spark: SparkSession, folder: str) -> DataFrame:
     return fine_totals(clean, tables.read_table(spark, folder, "violation_code_rows"))
 
 
+def ticket_moment(date_text: str, time_text: str) -> Column:
+    """When a ticket was written, as clock time: its issue date at its ``hhmmA`` or ``hhmmP`` time, or null."""
+    minute = F.regexp_extract(time_text, VIOLATION_TIME_PATTERN, 2).try_cast("int")
+    day = F.to_date(parse_issue_date(date_text)).cast("timestamp_ntz")
+    return day + F.make_dt_interval(hours=violation_hour(time_text), mins=minute)
+
+
+def patrol_sessions_of(typed: DataFrame, gap: int = 240) -> DataFrame:
+    """``(issuerCode, started, ended, tickets)``: each issuer's patrols, split where no ticket follows within ``gap`` minutes.
+
+    An issuer's rows with the same number and moment are one ticket; rows without
+    a readable date or time are left out. Tickets are counted per issuer and minute
+    before they are put in order, so an issuer code that a third of all rows share
+    has no more rows to order than there are minutes.
+    """
+    known = typed.filter("summonsNumber IS NOT NULL AND issuerCode IS NOT NULL")
+    tickets = known.select("issuerCode", ticket_moment("issueDate", "violationTime").alias("moment"), "summonsNumber")
+    distinct = tickets.filter("moment IS NOT NULL").repartition("issuerCode", "moment").distinct()
+    minutes = distinct.groupBy("issuerCode", "moment").agg(F.count(F.lit(1)).alias("tickets"))
+    in_order = Window.partitionBy("issuerCode").orderBy("moment")
+    before = F.lag("moment").over(in_order)
+    starts = before.isNull() | (F.col("moment") - before > F.make_dt_interval(mins=F.lit(int(gap))))
+    begun = minutes.withColumn("start", F.when(starts, F.col("moment")))
+    begun = begun.withColumn("started", F.last("start", ignorenulls=True).over(in_order))
+    patrols = begun.groupBy("issuerCode", "started")
+    return patrols.agg(F.max("moment").alias("ended"), F.sum("tickets").alias("tickets"))
+
+
+def patrol_sessions(spark: SparkSession, folder: str, gap: int = 240) -> DataFrame:
+    """Each issuer's patrols: how long they last and how many tickets they yield."""
+    return patrol_sessions_of(type_violations(tables.read_raw_violations(spark, folder)), gap)
+
+
 HOT_STREETS_SQL = f"""
 WITH typed AS ({duckdb_sql.TYPED_VIOLATIONS_SQL}),
 named AS (SELECT violationPrecinct AS precinct, upper(trim(regexp_replace(streetName, ' +', ' ', 'g'))) AS street FROM typed),
@@ -92,3 +125,17 @@ bounds AS (SELECT code, min(fine) AS low, max(fine) AS high FROM fines WHERE fin
 SELECT issueYear, count(*) AS tickets, count(*) - count(low) AS unpriced,
   CAST(coalesce(sum(low), 0) AS BIGINT) AS lowTotal, CAST(coalesce(sum(high), 0) AS BIGINT) AS highTotal
 FROM clean LEFT JOIN bounds ON violationCode = bounds.code GROUP BY issueYear""")
+
+
+PATROL_SESSIONS_SQL = f"""
+WITH typed AS ({duckdb_sql.TYPED_VIOLATIONS_SQL}),
+timed AS (SELECT issuerCode, summonsNumber, upper(trim(violationTime)) AS t,
+    try_strptime(regexp_extract(issueDate, '{duckdb_sql.ISSUE_DATE_RE}', 1), '%m/%d/%Y') AS d FROM typed WHERE issuerCode IS NOT NULL),
+tickets AS (SELECT DISTINCT issuerCode, summonsNumber, d + to_minutes(60 * (CAST(t[1:2] AS INTEGER) % 12)
+    + CAST(t[3:4] AS INTEGER) + CASE WHEN t[5] = 'P' THEN 720 ELSE 0 END) AS moment
+  FROM timed WHERE d IS NOT NULL AND regexp_full_match(t, '(0[0-9]|1[0-2])[0-5][0-9][AP]')),
+marked AS (SELECT *, coalesce(moment - lag(moment) OVER (PARTITION BY issuerCode ORDER BY moment) > INTERVAL 240 MINUTES, true) AS first
+  FROM tickets),
+numbered AS (SELECT *, sum(CAST(first AS INTEGER)) OVER (PARTITION BY issuerCode ORDER BY moment ROWS UNBOUNDED PRECEDING) AS patrol
+  FROM marked)
+SELECT issuerCode, min(moment) AS started, max(moment) AS ended, count(*) AS tickets FROM numbered GROUP BY issuerCode, patrol"""
