@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from ticketlens.plans import batch, duckdb_sql, enforcement, feed, quality, reports, unified, vehicles
+from ticketlens.plans import batch, duckdb_sql, enforcement, feed, profiles, quality, reports, unified, vehicles
 
 TABLES = ["violation_rows", "feed_payloads", "plate_codes", "state_codes", "violation_code_rows"]
 
@@ -57,6 +57,9 @@ CASES = {
     "fines": (enforcement.fine_totals_per_year, enforcement.FINE_TOTALS_SQL),
     "patrols": (enforcement.patrol_sessions, enforcement.PATROL_SESSIONS_SQL),
     "misreads": (vehicles.plate_misreads, vehicles.PLATE_MISREADS_SQL),
+    "file_profiles": (profiles.profile_violation_files, profiles.PROFILE_FILES_SQL),
+    "field_agreement": (profiles.feed_field_agreement, profiles.FIELD_AGREEMENT_SQL),
+    "unusual_days": (profiles.unusual_days, profiles.UNUSUAL_DAYS_SQL),
     "unified": (unified.unify_tickets, unified.UNIFIED_TICKETS_SQL),
     "feed_deduplicated": (feed.feed_tickets_deduplicated, feed.DEDUPLICATED_FEED_TICKETS_SQL),
 }
