@@ -163,8 +163,10 @@ def test_near_copies_by_brute_force(spark):
     assert {r.i: r.has_near for r in got.collect()} == want
 
 
+@pytest.mark.parametrize("part", [fingerprints.PART, 7])
 @pytest.mark.parametrize("radius, blocks", [(4, 6), (fingerprints.MAX_DISTANCE, fingerprints.BLOCKS)])
-def test_links_by_brute_force(spark, radius, blocks):
+def test_links_by_brute_force(spark, monkeypatch, radius, blocks, part):
+    monkeypatch.setattr(fingerprints, "PART", part)
     rng = random.Random(8)
     centres = [rng.getrandbits(128) for _ in range(6)]
     values = [rng.choice(centres) ^ sum(1 << b for b in rng.sample(range(128), rng.randint(0, 9))) for _ in range(90)]

@@ -8,6 +8,7 @@ few bits. The 64-bit sums hold texts of up to 29 million long words.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +24,8 @@ LONGEST = 12
 #: replaced; within 4 bits 36% and 10%.
 MAX_DISTANCE = 10
 BLOCKS = 12
+#: Fingerprints with a common key are compared so many at a time.
+PART = 256
 WORD_GAP = r"[\x20\x09-\x0D]+"
 #: Two votes fit one 64-bit sum: a bit and the one 32 places further up.
 LOW = (1 << 32) | 1
@@ -66,9 +69,13 @@ def fingerprint_texts(df: DataFrame, key: list[str], text: str = "text") -> Data
     return votes.withColumns(halves).select(*key, "h1", "h2")
 
 
-def distance(a: tuple[str, str], b: tuple[str, str]) -> Column:
+def distance(a: tuple[Column, Column], b: tuple[Column, Column]) -> Column:
     """Number of bits in which two fingerprints differ."""
-    return sum((F.bit_count(F.col(x).bitwiseXOR(F.col(y))) for x, y in zip(a, b)), F.lit(0))
+    return F.bit_count(a[0].bitwiseXOR(b[0])) + F.bit_count(a[1].bitwiseXOR(b[1]))
+
+
+def halves(row: Column) -> tuple[Column, Column]:
+    return row["h1"], row["h2"]
 
 
 def block_masks(blocks: int) -> list[tuple[int, int]]:
@@ -95,23 +102,80 @@ def block_keys(blocks: int, radius: int) -> Column:
     return F.array(*tables)
 
 
-def near_links(distinct: DataFrame, radius: int, blocks: int) -> DataFrame:
-    """Every pair ``(a, b)`` of distinct fingerprints within ``radius`` bits, once; each named by its hash."""
+def bounded_cells(distinct: DataFrame, radius: int, blocks: int) -> DataFrame:
+    """Fingerprints that share a key, as arrays ``members`` of bounded size; ``key`` and ``within`` describe the cell.
+
+    The fingerprints of a frequent key are dealt into parts of about ``PART``. Each
+    pair of parts makes a cell, and each part one of its own (``within``), so every
+    two fingerprints with a common key meet.
+    """
+    member = F.struct("h1", "h2", F.xxhash64("h1", "h2").alias("node"))
+    keyed = distinct.select(member.alias("f"), F.explode(block_keys(blocks, radius)).alias("key"))
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    parts = F.ceil(F.col("n") / PART).cast("int")
+    shared = keyed.join(sizes, "key").select("key", "f", parts.alias("parts"), F.pmod("f.node", parts).cast("int").alias("part"))
+    shared = shared.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    cells = shared.groupBy("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    members = cells.agg(F.collect_list(F.struct("f.*", "part")).alias("members"))
+    return members.where(F.size("members") > 1).select("key", (F.col("low") == F.col("high")).alias("within"), "members")
+
+
+def first_common_key(x: Column, y: Column, key: Column, blocks: int) -> Column:
+    """Whether no earlier choice of blocks has a key that ``x`` and ``y`` share.
+
+    So it is unless they agree on a block before the last chosen one that isn't chosen.
+    """
+    chosen, first = key.bitwiseAND(F.lit((1 << blocks) - 1)), F.lit(True)
+    for i, masks in enumerate(block_masks(blocks)):
+        differs = lambda half, mask: x[half].bitwiseXOR(y[half]).bitwiseAND(F.lit(mask)) != 0
+        told = [differs(half, mask) for half, mask in zip(("h1", "h2"), masks) if mask]
+        first = first & ((chosen < (1 << i)) | (chosen.bitwiseAND(F.lit(1 << i)) != 0) | reduce(Column.__or__, told))
+    return first
+
+
+def linked_members(members: Column, radius: int) -> Column:
+    """``node`` and ``root`` of all members: those linked directly or through others have the smallest node as root."""
+    kind = "array<struct<h1:bigint,h2:bigint,node:bigint,root:bigint>>"
+
+    def add(done: Column, x: Column) -> Column:
+        near = F.filter(done, lambda d: distance(halves(d), halves(x)) <= radius)
+        roots = F.array_distinct(F.transform(near, lambda d: d["root"]))
+        row = lambda d, root: F.struct(d["h1"], d["h2"], d["node"], root.alias("root"))
+
+        def merge(found: Column) -> Column:
+            root = F.least(x["node"], F.array_min(found["roots"]))
+            moved = F.transform(done, lambda d: row(d, F.when(F.array_contains(found["roots"], d["root"]), root).otherwise(d["root"])))
+            return F.concat(F.when(F.size(found["roots"]) == 0, done).otherwise(moved), F.array(row(x, root)))
+
+        # as a variable of the outer function, the roots are looked for once
+        return F.element_at(F.transform(F.array(F.struct(roots.alias("roots"))), merge), 1)
+
+    return F.aggregate(members, F.array().cast(kind), add)
+
+
+def near_members(distinct: DataFrame, radius: int, blocks: int) -> DataFrame:
+    """``node``, ``n`` and ``root`` for the fingerprints that have others within ``radius`` bits, once for each cell.
+
+    The ``n`` of a node add up to its number of links, and the roots lead to all
+    that it is linked with. The rows grow with the fingerprints, not with the
+    number of links: near copies of one text are compared inside their cells.
+    """
     if blocks <= radius:
         raise ValueError("blocks must exceed the radius")
-    table = distinct.select("h1", "h2", F.explode(block_keys(blocks, radius)).alias("key"))
-    apart = distance(("a.h1", "a.h2"), ("b.h1", "b.h2"))
-    in_order = F.struct("a.h1", "a.h2") < F.struct("b.h1", "b.h2")
-    pairs = table.alias("a").join(table.alias("b"), (F.col("a.key") == F.col("b.key")) & (apart <= radius) & in_order)
-    # a pair that shares several keys counts where the first blocks it agrees on are chosen
-    differs = lambda half, mask: F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}")).bitwiseAND(F.lit(mask)) != 0
-    agreed = F.lit(0).cast("bigint")
-    for i, (low, high) in enumerate(block_masks(blocks)):
-        agreed += F.when(differs("h1", low) | differs("h2", high), 0).otherwise(1 << i)
-    chosen = F.col("a.key").bitwiseAND(F.lit((1 << blocks) - 1))
-    others = agreed - chosen
-    first = (others == 0) | (others.bitwiseAND(-others) > chosen)
-    return pairs.where(first).select(F.xxhash64("a.h1", "a.h2").alias("a"), F.xxhash64("b.h1", "b.h2").alias("b"))
+
+    def count(x: Column) -> Column:
+        counts = lambda y: (
+            (distance(halves(x), halves(y)) <= radius)
+            & (x["node"] != y["node"])
+            & (F.col("within") | (x["part"] != y["part"]))
+            & first_common_key(x, y, F.col("key"), blocks)
+        )
+        return F.size(F.filter("members", counts))
+
+    counts = F.transform("members", lambda x: F.struct(x["node"].alias("node"), count(x).alias("n"), F.lit(None).cast("bigint").alias("root")))
+    roots = F.transform(linked_members(F.col("members"), radius), lambda x: F.struct(x["node"].alias("node"), F.lit(0).alias("n"), x["root"].alias("root")))
+    told = F.filter(F.concat(counts, roots), lambda x: (x["n"] > 0) | (x["root"] != x["node"]))
+    return bounded_cells(distinct, radius, blocks).select(F.inline(told))
 
 
 def with_near_copies(fingerprints: DataFrame, radius: int = 4, blocks: int = 6) -> DataFrame:
@@ -123,9 +187,9 @@ def with_near_copies(fingerprints: DataFrame, radius: int = 4, blocks: int = 6)
     not compared.
     """
     distinct = fingerprints.groupBy("h1", "h2").agg(F.count("*").alias("copies"))
-    links = saved(near_links(distinct, radius, blocks))
-    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    nodes = ends.join(smallest_reachable(links), "node")
+    near = saved(near_members(distinct, radius, blocks))
+    links = near.where("root IS NOT NULL").select(F.col("node").alias("a"), F.col("root").alias("b"))
+    nodes = near.groupBy("node").agg(F.sum("n").alias("n_links")).join(smallest_reachable(links), "node")
     found = distinct.withColumn("node", F.xxhash64("h1", "h2")).join(nodes, "node", "left")
     found = found.withColumn("n_links", F.coalesce("n_links", F.lit(0).cast("bigint")))
     has_near = (F.col("copies") > 1) | (F.col("n_links") > 0)
@@ -159,7 +223,7 @@ def with_next_text(documents: DataFrame, parts: int) -> DataFrame:
 
 def likeness(a: tuple[str, str], b: tuple[str, str]) -> Column:
     """Share of equal bits: 1 for equal texts, about 0.5 for unrelated ones."""
-    return 1 - distance(a, b) / BITS
+    return 1 - distance(tuple(map(F.col, a)), tuple(map(F.col, b))) / BITS
 
 
 def compare_with_edits(documents: DataFrame, parts: int) -> DataFrame:
