@@ -158,13 +158,13 @@ def test_near_copies_by_brute_force(spark):
     values = [centre ^ sum(1 << b for b in rng.sample(range(128), rng.randint(0, 9))) for _ in range(80)] + [centre, centre]
     signed = lambda n: n - (1 << 64) if n >> 63 else n
     halves = [(i, signed(v & (2**64 - 1)), signed(v >> 64)) for i, v in enumerate(values)]
-    got = fingerprints.with_near_copies(spark.createDataFrame(halves, "i int, h1 long, h2 long"))
+    got = fingerprints.with_near_copies(spark.createDataFrame(halves, "i int, h1 long, h2 long"), 4)
     want = {i: any(i != j and (v ^ w).bit_count() <= 4 for j, w in enumerate(values)) for i, v in enumerate(values)}
     assert {r.i: r.has_near for r in got.collect()} == want
 
 
 @pytest.mark.parametrize("part", [fingerprints.PART, 7])
-@pytest.mark.parametrize("radius, blocks", [(4, 6), (fingerprints.MAX_DISTANCE, fingerprints.BLOCKS)])
+@pytest.mark.parametrize("radius, blocks", [(4, 6), (fingerprints.MAX_DISTANCE, None)])
 def test_links_by_brute_force(spark, monkeypatch, radius, blocks, part):
     monkeypatch.setattr(fingerprints, "PART", part)
     rng = random.Random(8)
@@ -182,6 +182,11 @@ def test_links_by_brute_force(spark, monkeypatch, radius, blocks, part):
     assert len({(got[i].near_group, g) for i, g in enumerate(group)}) == len(set(group)) == len({r.near_group for r in got.values()})
 
 
+def test_keys_grow_with_the_table():
+    blocks = [fingerprints.number_of_blocks(n, 10) for n in (0, 1, 10**6, 10**7, 10**9, 10**11)]
+    assert blocks == [12, 12, 12, 12, 13, 14]
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(7)
     sizes = [rng.choice([0, 3, 40, 900]) for _ in range(200)]

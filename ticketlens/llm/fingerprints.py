@@ -8,6 +8,7 @@ few bits. The 64-bit sums hold texts of up to 29 million long words.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from itertools import combinations
 
@@ -23,7 +24,8 @@ LONGEST = 12
 #: Of copies of texts of 100 to 600 words with 2% of their words replaced, 79% lie within 10 bits, and 42% with 5%
 #: replaced; within 4 bits 36% and 10%.
 MAX_DISTANCE = 10
-BLOCKS = 12
+#: Unrelated fingerprints share a key by chance. The keys are long enough for so few to do so, on average.
+BY_CHANCE = 8
 #: Fingerprints with a common key are compared so many at a time.
 PART = 256
 WORD_GAP = r"[\x20\x09-\x0D]+"
@@ -78,6 +80,17 @@ def halves(row: Column) -> tuple[Column, Column]:
     return row["h1"], row["h2"]
 
 
+def number_of_blocks(fingerprints: int, radius: int) -> int:
+    """The fewest blocks whose keys tell so many unrelated fingerprints apart.
+
+    Each further block makes all keys longer, and adds block tables.
+    """
+    blocks = radius + 1
+    while (blocks - radius) * BITS / blocks < math.log2(max(fingerprints, 1) / BY_CHANCE):
+        blocks += 1
+    return max(blocks, radius + 2)
+
+
 def block_masks(blocks: int) -> list[tuple[int, int]]:
     """The bits of each block in ``h1`` and ``h2``, as signed integers."""
     edges = [BITS * i // blocks for i in range(blocks + 1)]
@@ -109,14 +122,14 @@ def bounded_cells(distinct: DataFrame, radius: int, blocks: int) -> DataFrame:
     pair of parts makes a cell, and each part one of its own (``within``), so every
     two fingerprints with a common key meet.
     """
-    member = F.struct("h1", "h2", F.xxhash64("h1", "h2").alias("node"))
-    keyed = distinct.select(member.alias("f"), F.explode(block_keys(blocks, radius)).alias("key"))
+    keyed = distinct.select("h1", "h2", F.explode(block_keys(blocks, radius)).alias("key"))
     sizes = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / PART).cast("int")
-    shared = keyed.join(sizes, "key").select("key", "f", parts.alias("parts"), F.pmod("f.node", parts).cast("int").alias("part"))
+    shared = keyed.join(sizes, "key").select("key", "h1", "h2", F.xxhash64("h1", "h2").alias("node"), parts.alias("parts"))
+    shared = shared.withColumn("part", F.pmod("node", "parts").cast("int"))
     shared = shared.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     cells = shared.groupBy("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-    members = cells.agg(F.collect_list(F.struct("f.*", "part")).alias("members"))
+    members = cells.agg(F.collect_list(F.struct("h1", "h2", "node", "part")).alias("members"))
     return members.where(F.size("members") > 1).select("key", (F.col("low") == F.col("high")).alias("within"), "members")
 
 
@@ -178,15 +191,16 @@ def near_members(distinct: DataFrame, radius: int, blocks: int) -> DataFrame:
     return bounded_cells(distinct, radius, blocks).select(F.inline(told))
 
 
-def with_near_copies(fingerprints: DataFrame, radius: int = 4, blocks: int = 6) -> DataFrame:
+def with_near_copies(fingerprints: DataFrame, radius: int = MAX_DISTANCE, blocks: int | None = None) -> DataFrame:
     """``fingerprints (h1, h2, ...)`` with their links to all others within ``radius`` bits.
 
     ``n_links`` counts the different fingerprints that near, ``has_near`` says
     whether another row's is equal or near, and ``near_group`` is one number for
     all rows linked directly or through others. Equal fingerprints are counted,
-    not compared.
+    not compared. Without ``blocks``, their number follows from that of the rows.
     """
     distinct = fingerprints.groupBy("h1", "h2").agg(F.count("*").alias("copies"))
+    blocks = blocks or number_of_blocks(fingerprints.count(), radius)
     near = saved(near_members(distinct, radius, blocks))
     links = near.where("root IS NOT NULL").select(F.col("node").alias("a"), F.col("root").alias("b"))
     nodes = near.groupBy("node").agg(F.sum("n").alias("n_links")).join(smallest_reachable(links), "node")
@@ -252,7 +266,7 @@ def compare_with_edits(documents: DataFrame, parts: int) -> DataFrame:
     order = Window.partitionBy("part").orderBy("place")
     prints = prints.withColumns({"n1": F.lead("h1").over(order), "n2": F.lead("h2").over(order)}).where(~F.col("borrowed"))
     digits = lambda a, b: F.lower(F.concat(F.lpad(F.hex(a), 16, "0"), F.lpad(F.hex(b), 16, "0")))
-    return with_near_copies(saved(prints), MAX_DISTANCE, BLOCKS).select(
+    return with_near_copies(saved(prints)).select(
         "doc_id",
         "n_chars",
         "edited_sha256",
