@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from ticketlens.llm import packing, resampling, whitening
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def vectors(spark, rows):
@@ -107,16 +108,14 @@ def test_importance_of_empty_tables_and_repeated_ids(spark):
     assert len(got) == 20 and sorted(r.rank for r in got if r.rank) == [1, 2]
 
 
-def test_parts_are_tokenised_like_whole_texts(monkeypatch):
-    rng = random.Random(4)
-    encoder, library = packing.Encoder(TOKENIZER), Tokenizer.from_file(TOKENIZER)
-    signs = ["a", "Bc", "é", "7", " ", "  ", "\n", "\t", ".", "'s", "<", "　", "\x85", "\x1c", "漢", "😀", "<|endoftext|>", "_", " "]
-    monkeypatch.setattr(packing, "SPAN_CHARS", 20)
-    monkeypatch.setattr(packing, "KEPT_CHARS", 500)
-    for _ in range(3000):
-        text = "".join(rng.choices(signs, k=rng.randint(0, 40)))
-        ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
-        assert ids == library.encode(text, add_special_tokens=False).ids, repr(text)
+def test_token_ids_equal_those_of_another_library():
+    rng, library = random.Random(4), Tokenizer.from_file(TOKENIZER)
+    signs = ["a", "Bc", "é", "7", " ", "  ", "\n", "\t", ".", "'s", "<", "　", "\x85", "\x1c", "漢", "😀", "<|endoftext|>", "_", " "]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 40))) for _ in range(3000)]
+    points = [chr(c) for c in range(0x30000) if not 0xD800 <= c < 0xE000]
+    texts += [f"a{c}b {c}1 {c}{c}. '{c}  {c}" for c in points]
+    for text, found in zip(texts, library.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+        assert np.frombuffer(packing.token_ids(text, RANKS), "<u4").tolist() == found.ids, repr(text)
 
 
 def test_packing_by_brute_force(spark):
@@ -131,7 +130,7 @@ def test_packing_by_brute_force(spark):
         starts = [0, *range(len(ids) % 32 or 32, len(ids), 32)]
         want.update((i, k, a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])))
         tokens += len(ids)
-    pieces = packing.saved(packing.token_pieces(documents, TOKENIZER, capacity=32))
+    pieces = packing.saved(packing.token_pieces(documents, RANKS, capacity=32))
     got = packing.with_sequences(pieces, 32).collect()
     assert Counter((r.doc_id, r.piece, r.start, bytes(r.ids)) for r in got) == want and {r.source for r in got} == {"old"}
     sequences = defaultdict(list)
@@ -139,9 +138,9 @@ def test_packing_by_brute_force(spark):
         sequences[r.sequence_id].append((r.offset, r.length))
     for held in map(sorted, sequences.values()):
         assert [a for a, _ in held] == [sum(n for _, n in held[:k]) for k in range(len(held))] and sum(n for _, n in held) <= 32
-    packed = packing.pack(documents, TOKENIZER, capacity=32).collect()
+    packed = packing.pack(documents, RANKS, capacity=32).collect()
     assert len(packed) == len(sequences) and sum(r.length for r in packed) == tokens
-    assert packing.pack(documents.limit(0), TOKENIZER).count() == 0
+    assert packing.pack(documents.limit(0), RANKS).count() == 0
 
 
 @pytest.mark.parametrize("seed", range(20))

@@ -98,5 +98,5 @@ def rank_documents(spark: SparkSession, tables: str) -> DataFrame:
 def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Where the tokens of every document lie in training sequences of 1024."""
     documents = read(spark, tables, "documents").select("doc_id", "text")
-    pieces = packing.token_pieces(documents, tokenizer("byte_bpe_50k.json"))
+    pieces = packing.token_pieces(documents, tokenizer("byte_bpe_50k.tiktoken"))
     return packing.with_sequences(saved(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")))

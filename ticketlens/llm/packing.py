@@ -8,9 +8,6 @@ finds its place by its rank among the pieces of its length.
 
 from __future__ import annotations
 
-import functools
-import os
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -22,59 +19,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
+from ticketlens.llm.byte_bpe import encode
 from ticketlens.llm.rows import ROWS_AT_ONCE, add_columns, saved, ship_package
 
 CAPACITY = 1024
 #: Token that ends every document.
 END_ID = 2
-#: No token crosses a space before a word or an ASCII sign. "<" is left out: it may begin a special token.
-SAFE_CUT = re.compile(r"(?= [!-;=-~\w])")
-#: Text is cut into parts, and tokenised, so many characters at a time.
-SPAN_CHARS = 1 << 20
-#: The tokens of parts seen before are kept, up to about so many characters of text.
-KEPT_CHARS = 1 << 24
-
-
-class Encoder:
-    """Token ids of whole texts, as little-endian 32-bit numbers; every different part is tokenised once."""
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already fill the cores
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-        self.chars = 0
-
-    def encode_parts(self, parts: list[str]) -> bytes:
-        new = list(set(parts).difference(self.known))
-        if new:
-            if self.chars > KEPT_CHARS:
-                self.known, self.chars, new = {}, 0, list(set(parts))
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((part, np.array(tokens.ids, "<u4").tobytes()) for part, tokens in zip(new, found))
-            self.chars += sum(map(len, new))
-        return b"".join(map(self.known.__getitem__, parts))
-
-    def encode(self, text: str | None) -> bytes:
-        text, start, ids = text or "", 0, []
-        while start < len(text):
-            cut = SAFE_CUT.search(text, start + SPAN_CHARS)
-            end = cut.start() if cut else len(text)
-            ids.append(self.encode_parts(SAFE_CUT.split(text[start:end])))
-            start = end
-        return b"".join(ids)
-
-
-@functools.cache
-def shared_encoder(path: str) -> Encoder:
-    """The encoder of a tokenizer file. Tasks that share a Python process share it and what it knows."""
-    return Encoder(path)
-
-
-def token_pieces(documents: DataFrame, tokenizer: str, text: str = "text", capacity: int = CAPACITY) -> DataFrame:
+#: Text that stands for a token of its own, and the token.
+SPECIAL_TEXT, SPECIAL_ID = "<|endoftext|>", 50256
+
+
+def token_ids(text: str | None, ranks_path: str) -> bytes:
+    """Ids of the whole text as little-endian 32-bit numbers, none for null."""
+    first, *others = [encode(part, ranks_path) for part in (text or "").split(SPECIAL_TEXT)]
+    for ids in others:
+        first += [SPECIAL_ID, *ids]
+    return np.array(first, "<u4").tobytes()
+
+
+def token_pieces(documents: DataFrame, ranks_path: str, text: str = "text", capacity: int = CAPACITY) -> DataFrame:
     """Each document's tokens in pieces of at most ``capacity``, the last one ending with ``END_ID``.
 
     In place of ``text`` come ``piece`` (from 0), ``start`` (tokens of the document
@@ -89,12 +53,12 @@ def token_pieces(documents: DataFrame, tokenizer: str, text: str = "text", capac
     end = np.array([END_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen, part = shared_encoder(tokenizer), defaultdict(int), TaskContext.get().partitionId()
+        seen, part = defaultdict(int), TaskContext.get().partitionId()
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows, new = batch.slice(at, ROWS_AT_ONCE), []
                 for row, value in enumerate(rows.column(0).to_pylist()):
-                    ids = encoder.encode(value) + end
+                    ids = token_ids(value, ranks_path) + end
                     total = len(ids) // 4
                     starts = [0, *range(total % capacity or capacity, total, capacity)]
                     for piece, (a, b) in enumerate(zip(starts, [*starts[1:], total])):
@@ -192,9 +156,9 @@ def with_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return placed.select(*[name for name in pieces.columns if name not in ("part", "nth")], "sequence_id", "offset")
 
 
-def pack(documents: DataFrame, tokenizer: str, text: str = "text", capacity: int = CAPACITY) -> DataFrame:
+def pack(documents: DataFrame, ranks_path: str, text: str = "text", capacity: int = CAPACITY) -> DataFrame:
     """Packed sequences of all documents: ``sequence_id``, ``length``, ``ids``, and the ``starts`` of the pieces in them."""
-    pieces = saved(token_pieces(documents.select(text), tokenizer, text, capacity))
+    pieces = saved(token_pieces(documents.select(text), ranks_path, text, capacity))
     placed = with_sequences(pieces, capacity).groupBy("sequence_id")
     inside = placed.agg(F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("pieces"))
     ids = F.aggregate("pieces", F.lit(b""), lambda all_ids, piece: F.concat(all_ids, piece["ids"]))
