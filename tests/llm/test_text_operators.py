@@ -34,7 +34,7 @@ def test_token_counts_equal_the_library(spark):
 
 
 def test_token_counts_don_t_depend_on_chunks():
-    rng, counter = random.Random(1), token_counts.TokenTransducer(PIECES)
+    rng, counter = random.Random(1), token_counts.TokenCounter(PIECES)
     model = SentencePieceProcessor(model_file=PIECES)
     for _ in range(300):
         text = "".join(rng.choice("ab  ▁<\né9") for _ in range(rng.randrange(40)))

@@ -2,13 +2,10 @@
 
 The model never merges across the point where a space follows another
 character, so a text is a sequence of units (spaces and the word after them)
-that are tokenized independently. The tokenizer is compiled, as texts are met,
-into a deterministic transducer that reads one unit per transition and is
-annotated with the number of tokens the transition emits. A chunk of text is
-then a map on the transducer's state: the text before its first boundary, the
-tokens emitted between its first and last boundary, and the text after it.
-These maps compose associatively, so chunks of a very long text are summarised
-independently and combined pairwise.
+that are tokenized independently. Each different unit goes through the model
+once, and its number of tokens is remembered. A chunk of a very long text is
+summarised by the text before its first boundary, the tokens between its first
+and last boundary, and the text after it; such summaries combine pairwise.
 """
 
 from __future__ import annotations
@@ -28,24 +25,24 @@ BOUNDARY = re.compile("(?<=[^ ]) ")
 SPACE_MARK = "▁"
 
 
-class StateMap(NamedTuple):
-    """What a chunk does to the transducer: open text, emitted tokens, open text.
+class ChunkCount(NamedTuple):
+    """Summary of a chunk: open text, tokens counted, open text.
 
-    ``emitted`` is None for a chunk without a boundary; all of it is in ``head``.
+    ``counted`` is None for a chunk without a boundary; all of it is in ``head``.
     """
 
     head: str
-    emitted: int | None
+    counted: int | None
     tail: str
 
 
-class TokenTransducer:
-    """Counts tokens by transitions over units; the compiled transitions are kept up to ``most`` of them."""
+class TokenCounter:
+    """Counts tokens unit by unit; the counts of up to ``most`` units are remembered."""
 
     def __init__(self, model_path: str, most: int = 400_000):
         self._model = SentencePieceProcessor(model_file=model_path)
         self._most = most
-        self._emitted: dict[str, int] = {}
+        self._counted: dict[str, int] = {}
 
     def count(self, text: str | None, chunk_chars: int = CHUNK_CHARS) -> int:
         """Number of tokens of the whole text; 0 for null and empty texts."""
@@ -54,26 +51,26 @@ class TokenTransducer:
         text = " " + text.replace(SPACE_MARK, " ")
         if len(text) <= chunk_chars:
             return self._closed(text)
-        maps = [self.state_map(text[i : i + chunk_chars]) for i in range(0, len(text), chunk_chars)]
+        maps = [self.count_chunk(text[i : i + chunk_chars]) for i in range(0, len(text), chunk_chars)]
         while len(maps) > 1:
             pairs = [self.compose(a, b) for a, b in zip(maps[::2], maps[1::2])]
             maps = pairs + maps[len(pairs) * 2 :]
-        return self._closed(maps[0].head) + (maps[0].emitted or 0) + self._closed(maps[0].tail)
+        return self._closed(maps[0].head) + (maps[0].counted or 0) + self._closed(maps[0].tail)
 
-    def state_map(self, chunk: str) -> StateMap:
+    def count_chunk(self, chunk: str) -> ChunkCount:
         first = BOUNDARY.search(chunk)
         if not first:
-            return StateMap(chunk, None, "")
+            return ChunkCount(chunk, None, "")
         visible = len(chunk.rstrip(" "))
         last = visible if visible < len(chunk) else len(chunk[: chunk.rindex(" ")].rstrip(" "))
-        return StateMap(chunk[: first.start()], self._closed(chunk[first.start() : last]), chunk[last:])
+        return ChunkCount(chunk[: first.start()], self._closed(chunk[first.start() : last]), chunk[last:])
 
-    def compose(self, a: StateMap, b: StateMap) -> StateMap:
-        if a.emitted is None:
-            return StateMap(a.head + b.head, b.emitted, b.tail)
-        if b.emitted is None:
-            return StateMap(a.head, a.emitted, a.tail + b.head)
-        return StateMap(a.head, a.emitted + self._closed(a.tail + b.head) + b.emitted, b.tail)
+    def compose(self, a: ChunkCount, b: ChunkCount) -> ChunkCount:
+        if a.counted is None:
+            return ChunkCount(a.head + b.head, b.counted, b.tail)
+        if b.counted is None:
+            return ChunkCount(a.head, a.counted, a.tail + b.head)
+        return ChunkCount(a.head, a.counted + self._closed(a.tail + b.head) + b.counted, b.tail)
 
     def _closed(self, text: str) -> int:
         """Tokens of a stretch of complete units, each led by its spaces."""
@@ -82,14 +79,14 @@ class TokenTransducer:
         units = text.split(" ")[1:]
         if "" in units:
             units = [unit[1:] for unit in UNITS.findall(text)]
-        if len(self._emitted) > self._most:
-            self._emitted.clear()
-        emitted, total = self._emitted, 0
+        if len(self._counted) > self._most:
+            self._counted.clear()
+        counted, total = self._counted, 0
         for unit in units:
-            n = emitted.get(unit)
+            n = counted.get(unit)
             if n is None:
                 # the model puts one space before any text it is given
-                n = emitted[unit] = len(self._model.encode(unit)) if unit else self._lone_space()
+                n = counted[unit] = len(self._model.encode(unit)) if unit else self._lone_space()
             total += n
         return total
 
@@ -107,10 +104,10 @@ def with_token_counts(df: DataFrame, model_path: str, limit: int = 4096, text: s
     """
 
     def make():
-        transducer = TokenTransducer(model_path)
+        counter = TokenCounter(model_path)
 
         def count(value: str | None) -> tuple[int, int, bool]:
-            n = transducer.count(value)
+            n = counter.count(value)
             return len((value or "").encode()), n, n > limit
 
         return count
