@@ -99,19 +99,20 @@ def test_binomial_bound():
     assert 0.1 < quality_rules.upper_bound(10, 100, 0.05) < 0.2
 
 
-def test_rules_reject_faults_and_keep_good_texts(spark):
+@pytest.mark.parametrize("count", [3000, 1000])
+def test_rules_reject_faults_and_keep_good_texts(spark, count):
     rng = random.Random(3)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
-    good = [" ".join(word() for _ in range(30)) for _ in range(3000)]
+    good = [" ".join(word() for _ in range(30)) for _ in range(count)]
     bad = [" ".join(word() + "###" for _ in range(30)) for _ in range(300)]
     texts = good + bad + [None, "", "a " * 50]
     documents = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
-    labels = [(i, int(i < 3000)) for i in range(3300)] + [(1, None)]
+    labels = [(i, int(i < count)) for i in range(count + 300)] + [(1, None)]
     judged = quality_rules.judge_documents(documents, spark.createDataFrame(labels, "doc_id long, quality int"))
     kept = {r.doc_id for r in judged.where("kept").collect()}
-    assert judged.count() == len(texts) and len(kept & set(range(3000))) > 2940 and not kept - set(range(3000))
+    assert judged.count() == len(texts) and len(kept & set(range(count))) > 0.98 * count and not kept - set(range(count))
     nothing = quality_rules.judge_documents(documents, spark.createDataFrame([], "doc_id long, quality int"))
-    assert nothing.where("kept").count() == 3300  # without labels only the base rules apply
+    assert nothing.where("kept").count() == count + 300  # without labels only the base rules apply
 
 
 def test_quality_scores_on_held_out_texts(spark):

@@ -102,9 +102,11 @@ def choose_cutoffs(
     """Cutoff per (stratum, fault) for rows with text stats and a boolean ``good`` label.
 
     The risk is shared evenly by the faults, so that all rules together reject
-    at most ``max_false_rejection`` of a stratum's good texts. Of the proven
-    cutoffs, the one that best separates bad from good texts is taken. Only
-    counts per cutoff reach the driver.
+    at most ``max_false_rejection`` of a stratum's good texts. The cutoffs of a
+    fault are tested from the loosest on, up to the first that isn't proven. This
+    fixed order needs no correction between them, so ``alpha`` is only shared by
+    the strata and faults. Of the proven cutoffs, the one that best separates bad
+    from good texts is taken. Only counts per cutoff reach the driver.
     """
     places = F.array(
         *[
@@ -125,16 +127,18 @@ def choose_cutoffs(
     tallies: dict = defaultdict(lambda: np.zeros((2, 25), np.int64))
     for row in counts:
         tallies[row["stratum"], row["fault"]][int(row["good"]), row["above"]] += row["count"]
-    risk, tries = max_false_rejection / len(FAULTS), 24 * max(1, len(tallies))
+    risk, level = max_false_rejection / len(FAULTS), alpha / max(1, len(tallies))
     cutoffs = {}
     for (value, fault), tally in tallies.items():
-        bad_total, good_total = tally.sum(axis=1)
+        bad_total, good_total = (int(x) for x in tally.sum(axis=1))
         best = 0.0
-        for i, cutoff in enumerate(FAULTS[fault][1]):
+        for i, cutoff in reversed(list(enumerate(FAULTS[fault][1]))):
             bad, fine = (int(x) for x in tally[:, i + 1 :].sum(axis=1))
-            gain = bad / max(1, bad_total) - fine / max(1, good_total)
             # a rejection rate already over the risk can't have a bound under it
-            if gain > best and fine <= risk * good_total and upper_bound(fine, int(good_total), alpha / tries) <= risk:
+            if fine > risk * good_total or upper_bound(fine, good_total, level) > risk:
+                break
+            gain = bad / max(1, bad_total) - fine / max(1, good_total)
+            if gain > 0 and gain >= best:  # of equally good cutoffs the strictest
                 best, cutoffs[value, fault] = gain, cutoff
     return cutoffs
 
