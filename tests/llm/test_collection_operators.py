@@ -1,10 +1,12 @@
 """Operators that compare documents with each other, against brute force. All texts are made up."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from ticketlens.llm import fingerprints, jobs, line_dedup, mixing, near_dedup, repeated_bytes, resampling
 from ticketlens.llm.components import smallest_reachable
@@ -48,6 +50,9 @@ def test_crowded_anchors_are_compared_by_hash(spark, monkeypatch):
 def test_repeated_lines(spark):
     texts = made_up_texts(2)
     texts += ["\n\n".join(t.split("\n")) + "\n" for t in texts[:9] + texts[3:12] if t]  # with blank lines
+    rng = random.Random(9)
+    short = [rng.choice(["a", "b", "cd", ""]) for _ in range(120)]  # only long runs of these hold enough text
+    texts += ["\n".join(short[a:b]) for a, b in ((0, 70), (20, 90), (50, 120), (65, 85), (20, 90))] + ["a\n" * 99]
     lines = [t.split("\n") if t is not None else [] for t in texts]
     first = {}
     for i, own in enumerate(lines):
@@ -98,6 +103,15 @@ def test_columns_of_the_caller_are_kept(spark):
     assert {tuple(r)[3:] for r in resampling.resample(documents, benchmark).collect()} == {(5, "a", "b", "c", "d", "e")}
 
 
+def test_near_duplicate_fingerprint_by_brute_force():
+    for text in made_up_texts(10) + ["One two THREE", "Ärger ÄRGER a b c\x0bd", "one\u00a0word \x1c still"]:
+        words = [w for w in re.split("[ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
+        shingles = [" ".join(words[i : i + 4]) for i in range(max(len(words) - 3, min(len(words), 1)))]
+        hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
+        want = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert near_dedup.fingerprint(text) % 2**64 == want
+
+
 def test_near_duplicate_groups(spark):
     texts = made_up_texts(3)
     prints = np.array([near_dedup.fingerprint(t) for t in texts]).view(np.uint64)
@@ -187,6 +201,24 @@ def test_keys_grow_with_the_table():
     assert blocks == [12, 12, 12, 12, 13, 14]
 
 
+@pytest.mark.parametrize("sizes", [{"a": 10, "b": 900, "é": 50, "z": 7, None: 33}, {"a": 5, None: 5}, {"b": 0, "c": 8}])
+def test_source_targets_by_brute_force(spark, sizes):
+    weights = {s: i % 3 + 1 for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    target, full = {}, set()
+    while True:  # sources at three times their size are full, the others share what is left
+        left = sum(sizes.values()) - sum(3 * sizes[s] for s in full)
+        shares = sum(w for s, w in weights.items() if s not in full)
+        target = {s: 3 * n if s in full else left * weights[s] / shares for s, n in sizes.items()}
+        above = {s for s, n in sizes.items() if target[s] > 3 * n}
+        if not above:
+            break
+        full |= above
+    rows = [(s, n) for s, size in sizes.items() for n in (size - size // 3, size // 3)]
+    got = {r.source: r for r in mixing.source_targets(spark.createDataFrame(rows, "source string, size long")).collect()}
+    assert {s: r.source_size for s, r in got.items()} == sizes
+    assert {s: r.target for s, r in got.items()} == pytest.approx(target)
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(7)
     sizes = [rng.choice([0, 3, 40, 900]) for _ in range(200)]
