@@ -196,6 +196,13 @@ def test_links_by_brute_force(spark, monkeypatch, radius, blocks, part):
     assert len({(got[i].near_group, g) for i, g in enumerate(group)}) == len(set(group)) == len({r.near_group for r in got.values()})
 
 
+def test_pairs_that_share_a_key_by_chance_are_left_out(spark):
+    radius, blocks = fingerprints.MAX_DISTANCE, 12
+    far = ~sum(low for low, _ in fingerprints.block_masks(blocks)[:2])  # differs in all blocks but the first two
+    cells = lambda *pair: fingerprints.bounded_cells(spark.createDataFrame(pair, "h1 long, h2 long"), radius, blocks).count()
+    assert cells((5, 7), (5 ^ far, ~7)) == 0 < cells((5, 7), (5, 3))
+
+
 def test_keys_grow_with_the_table():
     blocks = [fingerprints.number_of_blocks(n, 10) for n in (0, 1, 10**6, 10**7, 10**9, 10**11)]
     assert blocks == [12, 12, 12, 12, 13, 14]

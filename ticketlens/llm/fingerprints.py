@@ -118,17 +118,25 @@ def block_keys(blocks: int, radius: int) -> Column:
 def bounded_cells(distinct: DataFrame, radius: int, blocks: int) -> DataFrame:
     """Fingerprints that share a key, as arrays ``members`` of bounded size; ``key`` and ``within`` describe the cell.
 
-    The fingerprints of a frequent key are dealt into parts of about ``PART``. Each
-    pair of parts makes a cell, and each part one of its own (``within``), so every
-    two fingerprints with a common key meet.
+    Most keys that two fingerprints share, they share by chance. Such a pair is
+    known by its differing bits and left out at once. The fingerprints of a
+    frequent key are dealt into parts of about ``PART``. Each pair of parts makes a
+    cell, and each part one of its own (``within``), so every two fingerprints with
+    a common key meet.
     """
     keyed = distinct.select("h1", "h2", F.explode(block_keys(blocks, radius)).alias("key"))
-    sizes = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    same = Window.partitionBy("key")
+    # of two fingerprints, this is their distance
+    apart = F.bit_count(F.bit_xor("h1").over(same)) + F.bit_count(F.bit_xor("h2").over(same))
+    shared = keyed.withColumns({"n": F.count("*").over(same), "apart": apart})
+    shared = shared.where((F.col("n") > 2) | ((F.col("n") == 2) & (F.col("apart") <= radius)))
     parts = F.ceil(F.col("n") / PART).cast("int")
-    shared = keyed.join(sizes, "key").select("key", "h1", "h2", F.xxhash64("h1", "h2").alias("node"), parts.alias("parts"))
+    shared = shared.select("key", "h1", "h2", F.xxhash64("h1", "h2").alias("node"), parts.alias("parts"))
     shared = shared.withColumn("part", F.pmod("node", "parts").cast("int"))
     shared = shared.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    cells = shared.groupBy("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    shared = shared.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+    # the cells of a frequent key are spread over all tasks
+    cells = shared.repartition("key", "low", "high").groupBy("key", "low", "high")
     members = cells.agg(F.collect_list(F.struct("h1", "h2", "node", "part")).alias("members"))
     return members.where(F.size("members") > 1).select("key", (F.col("low") == F.col("high")).alias("within"), "members")
 
