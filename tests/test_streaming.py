@@ -71,6 +71,21 @@ def test_report_streams_equal_batch(spark, source, scratch):
     assert suite.exceptAll(want).count() == 0 and want.exceptAll(suite).count() == 0
 
 
+def test_report_rows_are_computed_before_reports_are_written(spark, source, scratch, monkeypatch):
+    folder, rows, files = source
+    lookups = tables.read_plate_types(spark, folder), tables.read_states(spark, folder), tables.read_violation_codes(spark, folder)
+    computed = []
+
+    def write(saved, *args, **kwargs):
+        cache = saved.select("*")._jdf.queryExecution().withCachedData().collectLeaves().head()
+        computed.append(cache.cacheBuilder().isCachedColumnBuffersLoaded())
+
+    monkeypatch.setattr(stream, "write_report_rows", write)
+    _arrive(rows, files[:1], f"{scratch}/in")
+    stream.start_report_suite(spark, f"{scratch}/in", *lookups, f"{scratch}/reports", f"{scratch}/ck").awaitTermination()
+    assert computed == [True]
+
+
 def test_month_counts_are_complete_in_any_order(spark, source, scratch):
     folder, rows, files = source
     _arrive(rows, files, f"{scratch}/in/wave-0")

@@ -262,7 +262,9 @@ def save_shared(df: DataFrame) -> DataFrame:
     if sc.getCheckpointDir():
         return df.checkpoint(eager=True)
     log.warning("no checkpoint folder set; caching a shared intermediate instead")
-    return df.persist()
+    cached = df.persist()
+    cached.count()  # computed by many tasks; else the one task that writes a report would compute all parts
+    return cached
 
 
 def write_report_rows(
