@@ -115,6 +115,15 @@ def test_rules_reject_faults_and_keep_good_texts(spark, count):
     assert nothing.where("kept").count() == count + 300  # without labels only the base rules apply
 
 
+def test_texts_without_words_fail_where_several_languages_have_cutoffs(spark):
+    words = " ".join(f"w{i}" for i in range(30))
+    rows = [(i, "en" if i % 2 else "fr", words + " #####" * 9 * (i % 3 == 0)) for i in range(9000)]
+    documents = spark.createDataFrame(rows + [(9000, "en", ""), (9001, "fr", None), (9002, None, " \n")], "doc_id long, lang string, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(9000)], "doc_id long, quality int")
+    kept = {r.doc_id: r.kept for r in quality_rules.judge_documents(documents, labels).collect()}
+    assert kept == {i: i % 3 > 0 and i < 9000 for i in range(9003)}
+
+
 def test_quality_scores_on_held_out_texts(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))

@@ -24,12 +24,12 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 STATS = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
-#: Faults measured per word, and the cutoffs tried for each.
+#: Faults measured per word (null without words), and the cutoffs tried for each.
 FAULTS = {
-    "symbols": ("n_symbols / n_words", [round(0.02 * 1.25**i, 4) for i in range(24)]),
-    "word_length": ("word_chars / n_words", [round(6 * 1.08**i, 3) for i in range(24)]),
-    "dup_lines": ("n_dup_lines / n_words", [round(0.002 * 1.25**i, 5) for i in range(24)]),
-    "repeats": ("n_repeat_words / n_words", [round(0.01 * 1.16**i, 4) for i in range(24)]),
+    "symbols": ("try_divide(n_symbols, n_words)", [round(0.02 * 1.25**i, 4) for i in range(24)]),
+    "word_length": ("try_divide(word_chars, n_words)", [round(6 * 1.08**i, 3) for i in range(24)]),
+    "dup_lines": ("try_divide(n_dup_lines, n_words)", [round(0.002 * 1.25**i, 5) for i in range(24)]),
+    "repeats": ("try_divide(n_repeat_words, n_words)", [round(0.01 * 1.16**i, 4) for i in range(24)]),
 }
 
 
