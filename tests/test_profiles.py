@@ -32,6 +32,15 @@ def test_file_profiles(spark):
         assert found == (len(own), own.count(None), invalid, len(counts), *top), (file, name)
 
 
+def test_more_rows_are_profiled_by_more_tasks(spark):
+    rows = [{"source_file": "a", "plate_id": str(i % 150), "violation_code": "21"} for i in range(300)]
+    raw = frame(spark, rows, [*RAW_NAMES, "source_file"]).coalesce(1)
+    profile = profiles.profile_files(raw, rows_per_task=10)
+    assert profile._jdf.queryExecution().toString().count(", 30), REPARTITION_BY_NUM") >= 2
+    found = {r.field: (r.distinctValues, r.topValue, r.topCount) for r in profile.collect()}
+    assert (found["plate_id"], found["violation_code"]) == ((150, "0", 2), (1, "21", 300))
+
+
 def test_field_agreement(spark):
     rng = random.Random(2)
     csv_values = {"violation_code": ["21", "021", "x", None], "issue_date": ["1/2/2018", "01/03/2018", "?"], "plate_id": ["A", "a", "", None]}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,13 @@ KINDS = {f.source: "date" if f.source == "issue_date" else f.kind for f in VIOLA
 # ---------------------------------------------------------------------------
 
 
-def profile_files(rows: DataFrame) -> DataFrame:
+#: Rows whose values one task counts at a time, and how many tasks may share out the raw rows. Up to 200 a task
+#: passes its rows on without holding them in memory (``spark.shuffle.sort.bypassMergeThreshold``).
+ROWS_PER_TASK = 100_000
+MAX_DEALT = 200
+
+
+def profile_files(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """A row for each ``source_file`` and field of the raw ``rows``: how many values are missing, invalid and different.
 
     ``topValue`` is the most frequent value, by code point the first of equally
@@ -30,11 +38,19 @@ def profile_files(rows: DataFrame) -> DataFrame:
 
     All fields are counted in one pass, as (file, field, value). What follows works
     on different values only, and starts where they lie, so a file or a value that
-    many rows share is spread over all tasks.
+    many rows share is spread over all tasks. A task holds the different values of
+    its rows in memory, so ``rows`` are counted first and dealt out to more tasks
+    the more there are, however the source is split.
     """
     names = list(KINDS)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / rows_per_task))
+    dealt = min(tasks, MAX_DEALT)
+    part = F.expr(f"cast(monotonically_increasing_id() div 1000 % {dealt} AS int)")
+    rows = rows.select("source_file", *names, part.alias("part")).repartitionById(dealt, F.col("part"))
     entries = ", ".join(f"named_struct('field', {i}, 'value', nullif({quoted(name)}, ''))" for i, name in enumerate(names))
-    values = count_by(rows.selectExpr("source_file", f"inline(array({entries}))"), "source_file", "field", "value")
+    value = ["source_file", "field", "value"]
+    counted = count_by(rows.selectExpr("part", "source_file", f"inline(array({entries}))"), "part", *value)
+    values = counted.repartition(tasks, *value).groupBy(*value).agg(F.sum("count").alias("count"))
     places = lambda kind: ", ".join(str(i) for i, name in enumerate(names) if KINDS[name] == kind)
     unreadable = (
         f"CASE WHEN field IN ({places('int')}) THEN {unreadable_number_sql('value', 'int')}"
