@@ -6,6 +6,7 @@ import statistics
 from collections import Counter, defaultdict
 
 from fixture_rows import raw_rows
+from pyspark.sql import functions as F
 from ticketlens.plans import profiles
 from ticketlens.schemas import CLEAN_VIOLATION_SCHEMA, FEED_FIELDS, RAW_NAMES
 
@@ -41,6 +42,26 @@ def test_more_rows_are_profiled_by_more_tasks(spark):
     assert (found["plate_id"], found["violation_code"]) == ((150, "0", 2), (1, "21", 300))
 
 
+def test_small_files_go_to_few_tasks_and_large_ones_to_many(spark):
+    rows = spark.range(100_000).selectExpr("if(id % 2 = 0, 'large', string(id % 40)) AS source_file")
+    dealt = profiles.deal_by_file(rows, profiles.rows_per_file_group(rows), 10)
+    found = dealt.groupBy("source_file", F.spark_partition_id().alias("task")).count().collect()
+    tasks, sizes = Counter(r.source_file for r in found), Counter()
+    for r in found:
+        sizes[r.task] += r["count"]
+    assert len(sizes) == 10 and sum(sizes.values()) == 100_000 and max(sizes.values()) < 14_000
+    assert tasks.pop("large") >= 5
+    assert len(tasks) == 20 and max(tasks.values()) <= 2
+
+
+def test_profile_without_file_names_or_rows(spark):
+    rows = [{"source_file": file, "plate_id": plate} for file, plate in [(None, "A"), (None, "A"), (None, ""), ("", "B"), ("", None)]]
+    raw = frame(spark, rows, [*RAW_NAMES, "source_file"])
+    found = {r.source_file: tuple(r)[2:] for r in profiles.profile_files(raw).filter("field = 'plate_id'").collect()}
+    assert found == {None: (3, 1, 0, 1, "A", 2), "": (2, 1, 0, 1, "B", 1)}
+    assert profiles.profile_files(raw.limit(0)).collect() == []
+
+
 def test_field_agreement(spark):
     rng = random.Random(2)
     csv_values = {"violation_code": ["21", "021", "x", None], "issue_date": ["1/2/2018", "01/03/2018", "?"], "plate_id": ["A", "a", "", None]}

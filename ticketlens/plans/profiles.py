Deal out rows by file in profile_violation_files

Symptom: The profile wrote 558 MB to shuffles for 46 MB of Parquet.
Evidence: Rows were dealt out in blocks of 1,000, so each task had rows of every file. A value of one file was counted in many tasks, and 10.6 million counts were moved to be merged, with more files more per row.
Fix: Rows are still dealt out evenly, but file by file. A small file goes to one task or two, and a large one is spread over as many as it fills. The profiles are the same.
Effect: at 1 GB of input CPU 1390 -> 1087 s, shuffle 6.94 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.47 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 537 -> 319 MB; at 6 GB of input CPU 8095 -> 5222 s, shuffle 44.75 -> 28.44 GB, spill 15.79 -> 0.00 GB, read 2.76 -> 2.82 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 2416 -> 1007 MB; with hot keys, at 1 GB of input CPU 1290 -> 989 s, shuffle 6.90 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.47 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 503 -> 319 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,30 @@ KINDS = {f.source: "date" if f.source == "issue_date" else f.kind for f in VIOLA
 ROWS_PER_TASK = 100_000
 MAX_DEALT = 200
 
+#: Source files are hashed to so many groups, whose sizes decide which tasks get a file's rows.
+FILE_GROUPS = 1000
+FILE_GROUP_SQL = f"pmod(hash(source_file), {FILE_GROUPS})"
+
+
+def rows_per_file_group(rows: DataFrame) -> list[int]:
+    """The number of rows in each group of source files."""
+    counts = dict(count_by(rows.selectExpr(f"{FILE_GROUP_SQL} AS file_group"), "file_group").collect())
+    return [counts.get(group, 0) for group in range(FILE_GROUPS)]
+
+
+def deal_by_file(rows: DataFrame, sizes: list[int], parts: int) -> DataFrame:
+    """``rows`` dealt out evenly to ``parts`` tasks, file by file; the column ``part`` is a row's task.
+
+    The groups of files, ``sizes`` rows each, are lined up and cut into equal
+    parts. So a small file goes to one task or two, where its repeated values
+    meet, and a large one is spread over as many as it fills.
+    """
+    starts = f"array({', '.join(map(str, accumulate(sizes, initial=0)))})"
+    start, end = f"{starts}[{FILE_GROUP_SQL}]", f"{starts}[{FILE_GROUP_SQL} + 1]"
+    place = f"{start} + pmod(xxhash64(monotonically_increasing_id() div 100), greatest({end} - {start}, 1))"
+    part = F.expr(f"cast(({place}) * {parts} div {max(sum(sizes), 1)} % {parts} AS int)")
+    return rows.withColumn("part", part).repartitionById(parts, F.col("part"))
+
 
 def profile_files(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """A row for each ``source_file`` and field of the raw ``rows``: how many values are missing, invalid and different.
@@ -40,13 +65,13 @@ def profile_files(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFr
     on different values only, and starts where they lie, so a file or a value that
     many rows share is spread over all tasks. A task holds the different values of
     its rows in memory, so ``rows`` are counted first and dealt out to more tasks
-    the more there are, however the source is split.
+    the more there are, however the source is split. Each task gets the rows of few
+    files, so fewer values have to be merged.
     """
     names = list(KINDS)
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / rows_per_task))
-    dealt = min(tasks, MAX_DEALT)
-    part = F.expr(f"cast(monotonically_increasing_id() div 1000 % {dealt} AS int)")
-    rows = rows.select("source_file", *names, part.alias("part")).repartitionById(dealt, F.col("part"))
+    sizes = rows_per_file_group(rows)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(sum(sizes) / rows_per_task))
+    rows = deal_by_file(rows.select("source_file", *names), sizes, min(tasks, MAX_DEALT))
     entries = ", ".join(f"named_struct('field', {i}, 'value', nullif({quoted(name)}, ''))" for i, name in enumerate(names))
     value = ["source_file", "field", "value"]
     counted = count_by(rows.selectExpr("part", "source_file", f"inline(array({entries}))"), "part", *value)
